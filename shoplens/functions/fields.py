@@ -25,7 +25,7 @@ def comma_fields(line: Column | str = "line") -> Column:
 def comma_fields_trimmed(line: Column | str = "line") -> Column:
     """Split at every comma after dropping trailing empty fields, the way a Java
     ``String.split`` does (``'1,u1,,'`` gives 2 fields)."""
-    return F.split(F.regexp_replace(_col(line), ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(_col(line), r",+\z", ""), ",", -1)
 
 
 def field(fields: Column, position: int) -> Column:
@@ -37,8 +37,8 @@ def field(fields: Column, position: int) -> Column:
 # else any run of non-commas.  The look-behind anchors every match at the start of
 # the line or right after a separating comma.
 _QUOTED = r'"(?:[^"]|"")*"'
-CSV_FIELD_PATTERN = r'(?<![^,])(' + _QUOTED + r'(?=,|$)|[^,]*)'
-_QUOTED_WHOLE = r'^"((?:[^"]|"")*)"$'
+CSV_FIELD_PATTERN = r'(?<![^,])(' + _QUOTED + r'(?=,|\z)|[^,]*)'
+_QUOTED_WHOLE = r'^"((?:[^"]|"")*)"\z'
 
 
 def csv_tokens(line: Column | str = "line") -> Column:

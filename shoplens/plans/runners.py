@@ -158,3 +158,50 @@ def late_activity_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def late_transaction_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_transaction_rows(t.shop_transactions(spark, root))
+
+
+# ------------------------------------------------------------- raw feed lines
+
+def read_user_activity(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources import feeds
+    return feeds.read_user_activity(t.landing_lines(spark, root))
+
+
+def activity_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources import feeds
+    return feeds.activity_feed_rejects(t.landing_lines(spark, root))
+
+
+def read_transactions(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources import feeds
+    return feeds.read_transactions(t.landing_lines(spark, root))
+
+
+def transaction_validation_errors(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources import feeds
+    return feeds.transaction_validation_errors(t.landing_lines(spark, root))
+
+
+def transaction_timestamp_rejects(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources import feeds
+    return feeds.transaction_timestamp_rejects(t.landing_lines(spark, root))
+
+
+def read_products(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources import feeds
+    return feeds.read_products(t.landing_lines(spark, root))
+
+
+def catalog_validation_errors(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources import feeds
+    return feeds.catalog_validation_errors(t.landing_lines(spark, root))
+
+
+def read_mixed_records(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources import feeds
+    return feeds.read_mixed_records(t.landing_lines(spark, root))
+
+
+def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources import feeds
+    return feeds.landing_file_audit(t.landing_lines(spark, root))
