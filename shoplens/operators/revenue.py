@@ -68,12 +68,20 @@ def category_revenue_report(sales: DataFrame, catalog: DataFrame, k: int = 3) ->
     """One nested row per category: every product's total and average revenue by
     product id, and the ``k`` most profitable products.
 
-    One exchange by category feeds one aggregation; the lists are sorted inside
-    the row.  A row holds all products of its category, so its size grows with
-    the catalog, not with the sales table; the flat :func:`product_profit` and
+    A row holds all products of its category, so its size grows with the catalog,
+    not with the sales table; the flat :func:`product_profit` and
     :func:`top_profit_products` are the outputs to use when categories are huge.
     """
-    profit = product_profit(sales, catalog)
+    return nest_revenue_report(product_profit(sales, catalog), k)
+
+
+def nest_revenue_report(profit: DataFrame, k: int = 3) -> DataFrame:
+    """Nest per-(category, product) profit rows into one report row per category.
+
+    One exchange by category feeds one aggregation; the product lists are sorted
+    inside the row (by product id, and by profit descending then product id for
+    the top ``k``).
+    """
     items = F.sort_array(F.collect_list(F.struct(
         "product_id", "total_revenue", "avg_revenue", "profit")))
     ranked = F.sort_array(F.collect_list(F.struct(

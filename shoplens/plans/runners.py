@@ -205,3 +205,90 @@ def read_mixed_records(spark: SparkSession, root: str) -> DataFrame:
 def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
     from shoplens.sources import feeds
     return feeds.landing_file_audit(t.landing_lines(spark, root))
+
+
+# ---------------------------------------------------------- whole report jobs
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return t.landing_lines(spark, root)
+
+
+def engaged_users_job(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans import jobs
+    from shoplens.session import fresh_dir
+    return jobs.engaged_users_job(_lines(spark, root), fresh_dir(spark, "engaged-users"))
+
+
+def conversion_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans import jobs
+    from shoplens.session import fresh_dir
+    return jobs.conversion_rate_job(_lines(spark, root), fresh_dir(spark, "conversion-rate"))
+
+
+def hourly_purchases_job(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans import jobs
+    from shoplens.session import fresh_dir
+    counts, _rejects = jobs.hourly_purchases_job(_lines(spark, root), fresh_dir(spark, "hourly-purchases"))
+    return counts
+
+
+def peak_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans import jobs
+    from shoplens.session import fresh_dir
+    return jobs.peak_hours_job(_lines(spark, root), fresh_dir(spark, "peak-hours"))
+
+
+def revenue_report_job(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans import jobs
+    from shoplens.session import fresh_dir
+    out = fresh_dir(spark, "revenue-report")
+    return jobs.revenue_report_job(_lines(spark, root), f"{out}/report", f"{out}/quarantine")
+
+
+# ------------------------------------------------------------ report text lines
+
+def hourly_counts_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly histogram as ``Category@HH<TAB>count`` lines, also written as text."""
+    from pyspark.sql import functions as F
+    from shoplens.session import fresh_dir
+    from shoplens.sources.writers import category_hour_key, count_line, write_lines
+    counts = hourly.purchases_by_category_hour(t.shop_transactions(spark, root))
+    lines = counts.select(count_line(category_hour_key(F.col("product_category"), F.col("hour")),
+                                     F.col("purchases")).alias("line"), "product_category", "hour")
+    write_lines(lines, fresh_dir(spark, "hourly-counts"), ["product_category", "hour"])
+    return lines.orderBy("product_category", "hour").select("line")
+
+
+def engaged_users_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The top engaged users as ``user<TAB>count`` lines with their rank."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from shoplens.session import fresh_dir
+    from shoplens.sources.writers import count_line, write_lines
+    top = eng.top_engaged_users(t.activity_log(spark, root))
+    order = [F.desc("interactions"), F.asc("user_id")]
+    # The top list holds at most n rows, so a global window over it is bounded.
+    lines = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                       count_line(F.col("user_id"), F.col("interactions")).alias("line"))
+    write_lines(lines, fresh_dir(spark, "engaged-users-lines"), ["rank"])
+    return lines
+
+
+def conversion_rate_json_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The conversion rates as keyed JSON lines after one label row."""
+    from shoplens.session import fresh_dir
+    from shoplens.sources.writers import conversion_rate_lines, write_conversion_rate_lines
+    rates = conv.category_conversion_rate(t.activity_log(spark, root), t.shop_transactions(spark, root))
+    lines = conversion_rate_lines(rates)
+    write_conversion_rate_lines(lines, fresh_dir(spark, "conversion-lines"))
+    return lines
+
+
+def revenue_report_json_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The nested revenue report as ``JSON category<TAB>JSON report`` lines."""
+    from shoplens.session import fresh_dir
+    from shoplens.sources.writers import revenue_report_lines, write_lines
+    report = revenue.category_revenue_report(t.shop_transactions(spark, root), t.products(spark, root))
+    lines = revenue_report_lines(report)
+    write_lines(lines, fresh_dir(spark, "revenue-lines"), ["product_category"])
+    return lines
