@@ -292,3 +292,40 @@ def revenue_report_json_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = revenue_report_lines(report)
     write_lines(lines, fresh_dir(spark, "revenue-lines"), ["product_category"])
     return lines
+
+
+# ------------------------------------------------------------ combined reports
+
+def category_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans import reports
+    return reports.category_dashboard(t.activity_log(spark, root), t.shop_transactions(spark, root),
+                                      t.products(spark, root))
+
+
+def product_funnel(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans import reports
+    return reports.product_funnel(t.activity_log(spark, root), t.shop_transactions(spark, root),
+                                  t.products(spark, root))
+
+
+# ----------------------------------------------------------------- estimates
+
+def approx_distinct_users_per_category(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators import approx
+    return approx.approx_distinct_users_per_category(t.activity_log(spark, root),
+                                                     t.shop_transactions(spark, root))
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators import approx
+    return approx.approx_distinct_buyers_per_product(t.shop_transactions(spark, root))
+
+
+def approx_top_engaged_users(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators import approx
+    return approx.approx_top_engaged_users(t.activity_log(spark, root))
+
+
+def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators import approx
+    return approx.approx_revenue_quantiles(t.shop_transactions(spark, root))
