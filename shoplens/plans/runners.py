@@ -329,3 +329,71 @@ def approx_top_engaged_users(spark: SparkSession, root: str) -> DataFrame:
 def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
     from shoplens.operators import approx
     return approx.approx_revenue_quantiles(t.shop_transactions(spark, root))
+
+
+# ----------------------------------------------------------------- streaming
+
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return t.stream_table(spark, t.table_path(root, name), name)
+
+
+def _await(queries) -> None:
+    for q in (queries if isinstance(queries, list) else [queries]):
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def streaming_user_interaction_counts(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.session import fresh_dir
+    from shoplens.streaming import counts
+    out = fresh_dir(spark, "stream-user-counts")
+    _await(counts.start_user_interaction_counts(_stream(spark, root, "activity_log"), f"{out}/sink",
+                                                f"{out}/checkpoint"))
+    return counts.user_interaction_counts_table(spark, f"{out}/sink")
+
+
+def streaming_category_hour_counts(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.session import fresh_dir
+    from shoplens.streaming import counts
+    out = fresh_dir(spark, "stream-category-hours")
+    _await(counts.start_category_hour_counts(_stream(spark, root, "shop_transactions"), f"{out}/sink",
+                                             f"{out}/checkpoint"))
+    return counts.category_hour_counts_table(spark, f"{out}/sink")
+
+
+def streaming_top_engaged_users(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.session import fresh_dir
+    from shoplens.streaming import counts
+    out = fresh_dir(spark, "stream-top-users")
+    _await(counts.start_top_engaged_users(_stream(spark, root, "activity_log"), f"{out}/counts",
+                                          f"{out}/top", f"{out}/checkpoint"))
+    return counts.top_engaged_users_table(spark, f"{out}/top")
+
+
+def streaming_conversion_rate(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.session import fresh_dir
+    from shoplens.streaming import counts
+    out = fresh_dir(spark, "stream-conversion")
+    _await(counts.start_conversion_rate(_stream(spark, root, "activity_log"),
+                                        _stream(spark, root, "shop_transactions"),
+                                        f"{out}/sink", f"{out}/checkpoint"))
+    return counts.conversion_rate_table(spark, f"{out}/sink")
+
+
+def windowed_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.session import fresh_dir
+    from shoplens.streaming import windows
+    out = fresh_dir(spark, "stream-activity-windows")
+    _await(windows.start_windowed_activity_counts(_stream(spark, root, "activity_log"), f"{out}/sink",
+                                                  f"{out}/late", f"{out}/checkpoint"))
+    return windows.windowed_activity_counts_table(spark, f"{out}/sink", f"{out}/late")
+
+
+def windowed_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.session import fresh_dir
+    from shoplens.streaming import windows
+    out = fresh_dir(spark, "stream-category-windows")
+    _await(windows.start_windowed_category_sales(_stream(spark, root, "shop_transactions"),
+                                                 f"{out}/sink", f"{out}/checkpoint"))
+    return windows.windowed_category_sales_table(spark, f"{out}/sink")
