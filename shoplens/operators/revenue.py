@@ -204,3 +204,16 @@ UNION ALL
 SELECT product_category, 'top' || rank, product_id, CAST(total_revenue AS DOUBLE),
        CAST(profit AS DOUBLE)
 FROM ranked WHERE rank <= 3"""
+
+CATEGORY_REVENUE_REPORT_SQL = f"""WITH {_PROFIT_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_category ORDER BY profit DESC, product_id) AS rn
+  FROM profit)
+SELECT product_category,
+       list({{'product_id': product_id, 'total_revenue': total_revenue}} ORDER BY product_id)
+         AS total_revenue_per_product,
+       list({{'product_id': product_id, 'avg_revenue': avg_revenue}} ORDER BY product_id)
+         AS average_revenue_per_product,
+       list({{'total_revenue': total_revenue, 'product_id': product_id, 'avg_revenue': avg_revenue,
+              'profit': profit}} ORDER BY rn) FILTER (WHERE rn <= 3) AS top_products
+FROM ranked GROUP BY product_category"""

@@ -15,6 +15,7 @@ from shoplens.operators import (
     catalog as cat, conversion as conv, dedupe, engagement as eng, hourly, quality, revenue,
 )
 from shoplens.sources import tables as t
+from shoplens.schemas import TABLES
 
 
 def top_engaged_users(spark: SparkSession, root: str) -> DataFrame:
@@ -397,3 +398,66 @@ def windowed_category_sales(spark: SparkSession, root: str) -> DataFrame:
     _await(windows.start_windowed_category_sales(_stream(spark, root, "shop_transactions"),
                                                  f"{out}/sink", f"{out}/checkpoint"))
     return windows.windowed_category_sales_table(spark, f"{out}/sink")
+
+
+# ------------------------------------------------------- maintained tables
+
+def dedupe_activity_log(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicate the activity log and write it as a table; return the table."""
+    from shoplens.session import fresh_dir
+    out = fresh_dir(spark, "activity-deduplicated")
+    dedupe.dedupe_activity_log(t.activity_log(spark, root)).write.parquet(out)
+    return spark.read.schema(TABLES["activity_log"]).parquet(out)
+
+
+def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Drop identical re-delivered sales and write the result as a table."""
+    from shoplens.session import fresh_dir
+    out = fresh_dir(spark, "sales-deduplicated")
+    dedupe.dedupe_transactions(t.shop_transactions(spark, root)).write.parquet(out)
+    return spark.read.schema(TABLES["shop_transactions"]).parquet(out)
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the price history of the catalog feed as a table a later feed extends."""
+    from shoplens.plans import incremental
+    from shoplens.session import fresh_dir
+    out = fresh_dir(spark, "price-history")
+    incremental.extend_price_history(spark, out, t.products(spark, root))
+    return incremental.price_history_table(spark, out)
+
+
+def upsert_product_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the catalog feed into a freshly created current-catalog table."""
+    from shoplens.plans import incremental
+    from shoplens.session import fresh_dir
+    out = fresh_dir(spark, "catalog-current")
+    incremental.merge_catalog_batch(spark, out, t.products(spark, root))
+    return incremental.current_catalog_table(spark, out)
+
+
+def incremental_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the sales table batch by batch of arrival time into stored totals."""
+    from shoplens.plans import incremental
+    from shoplens.session import fresh_dir
+    out = fresh_dir(spark, "revenue-totals")
+    incremental.update_revenue_totals(spark, out, t.shop_transactions(spark, root))
+    return incremental.revenue_totals_table(spark, out)
+
+
+def incremental_activity_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the landed activity feed files into a fresh typed activity table."""
+    from shoplens.plans import incremental
+    from shoplens.session import fresh_dir
+    out = fresh_dir(spark, "activity-ingest")
+    incremental.ingest_activity_files(spark, t.landing_lines(spark, root), out)
+    return incremental.ingested_table(spark, out)
+
+
+def incremental_transaction_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the landed sales feed files into a fresh typed sales table."""
+    from shoplens.plans import incremental
+    from shoplens.session import fresh_dir
+    out = fresh_dir(spark, "sales-ingest")
+    incremental.ingest_sales_files(spark, t.landing_lines(spark, root), out)
+    return incremental.ingested_table(spark, out)
