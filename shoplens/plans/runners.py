@@ -461,3 +461,20 @@ def incremental_transaction_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "sales-ingest")
     incremental.ingest_sales_files(spark, t.landing_lines(spark, root), out)
     return incremental.ingested_table(spark, out)
+
+
+HOURLY_COUNTS_TSV_LINES_SQL = """
+SELECT product_category || '@' || lpad(CAST(hour(transaction_ts) AS VARCHAR), 2, '0') || chr(9)
+       || CAST(count(*) AS VARCHAR) AS line
+FROM shop_transactions
+WHERE transaction_ts IS NOT NULL AND product_category IS NOT NULL
+GROUP BY product_category, hour(transaction_ts)
+ORDER BY product_category, hour(transaction_ts)"""
+
+ENGAGED_USERS_TSV_LINES_SQL = """
+WITH top AS (
+  SELECT user_id, count(*) AS interactions FROM activity_log WHERE user_id IS NOT NULL
+  GROUP BY user_id ORDER BY interactions DESC, user_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY interactions DESC, user_id) AS INTEGER) AS rank,
+       user_id || chr(9) || CAST(interactions AS VARCHAR) AS line
+FROM top"""
