@@ -17,7 +17,7 @@ def land_files(spark: SparkSession, base: str, pattern: str = "incoming/*/*/*.cs
     ``file_name, line_no, line``, where ``file_name`` is relative to ``base``.
     Lines lose their ``\\n`` break only; a carriage return stays in the line."""
     root = base.rstrip("/")
-    raw = (spark.read.option("wholetext", "true").text(f"{root}/{pattern}")
+    raw = (spark.read.text(f"{root}/{pattern}", wholetext=True)
            .select(F.input_file_name().alias("path"), F.col("value")))
     # A final line break ends the last line rather than starting an empty one.
     body = F.regexp_replace("value", r"\n\z", "")
