@@ -228,3 +228,45 @@ PEAK_HOURS_JOB_SQL = f"""
 WITH counts AS ({HOURLY_PURCHASES_JOB_SQL})
 SELECT * FROM counts c
 WHERE purchases = (SELECT max(purchases) FROM counts d WHERE d.product_category = c.product_category)"""
+
+REVENUE_QUARANTINE_SQL = """
+WITH s AS (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM landing_lines
+           WHERE starts_with(file_name, 'incoming/transactions/') AND NOT contains(line, 'TransactionID'))
+SELECT file_name, line_no, CASE WHEN len(f) <> 7 THEN 'field_count' ELSE 'revenue' END AS reason, line
+FROM s WHERE len(f) <> 7 OR NOT regexp_full_match(f[6], '-?\\d+(\\.\\d+)?')
+UNION ALL
+SELECT file_name, line_no, reason, line FROM (""" + feeds.CATALOG_VALIDATION_ERRORS_SQL + ") AS c"
+
+REVENUE_REPORT_JOB_SQL = f"""
+WITH s AS (
+  SELECT string_split(line, ',') AS f FROM landing_lines
+  WHERE starts_with(file_name, 'incoming/transactions/') AND NOT contains(line, 'TransactionID')),
+totals AS (
+  SELECT f[3] AS product_category, f[4] AS product_id,
+         CAST(sum(CAST(f[6] AS DECIMAL(38,10))) AS DECIMAL(28,2)) AS total_revenue, count(*) AS n
+  FROM s WHERE len(f) = 7 AND regexp_full_match(f[6], '-?\\d+(\\.\\d+)?')
+  GROUP BY 1, 2),
+entries AS (
+  SELECT file_name, line_no, {feeds._csv_field_sql(1)} AS product_id, {feeds._csv_field_sql(4)} AS price_text
+  FROM landing_lines
+  WHERE starts_with(file_name, 'incoming/products/') AND line <> '{feeds.CATALOG_HEADER}'
+    AND regexp_full_match(line, '{feeds._CSV_RECORD4_RE2[1:-1]}')),
+prices AS (
+  SELECT product_id, CAST(arg_max(CAST(price_text AS DECIMAL(38,10)), (file_name, line_no)) AS DECIMAL(18,2)) AS price
+  FROM entries WHERE regexp_full_match(price_text, '-?\\d+(\\.\\d+)?') GROUP BY 1),
+profit AS (
+  SELECT t.product_category, t.product_id, t.total_revenue,
+         CAST(t.total_revenue AS DOUBLE) / t.n AS avg_revenue,
+         CAST(t.total_revenue - coalesce(p.price, 0) AS DECIMAL(29,2)) AS profit
+  FROM totals t LEFT JOIN prices p ON t.product_id = p.product_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_category ORDER BY profit DESC, product_id) AS rn
+  FROM profit)
+SELECT product_category,
+       list({{'product_id': product_id, 'total_revenue': total_revenue}} ORDER BY product_id)
+         AS total_revenue_per_product,
+       list({{'product_id': product_id, 'avg_revenue': avg_revenue}} ORDER BY product_id)
+         AS average_revenue_per_product,
+       list({{'total_revenue': total_revenue, 'product_id': product_id, 'avg_revenue': avg_revenue,
+              'profit': profit}} ORDER BY rn) FILTER (WHERE rn <= 3) AS top_products
+FROM ranked GROUP BY product_category"""

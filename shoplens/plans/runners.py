@@ -478,3 +478,9 @@ WITH top AS (
 SELECT CAST(row_number() OVER (ORDER BY interactions DESC, user_id) AS INTEGER) AS rank,
        user_id || chr(9) || CAST(interactions AS VARCHAR) AS line
 FROM top"""
+
+
+def revenue_report_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Sale and catalog feed lines the revenue job sets aside, with the reason."""
+    from shoplens.plans import jobs
+    return jobs.revenue_quarantine(_lines(spark, root))

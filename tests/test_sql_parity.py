@@ -66,6 +66,8 @@ CASES = {
     "conversion_rate_job": jobs.CONVERSION_RATE_JOB_SQL,
     "hourly_purchases_job": jobs.HOURLY_PURCHASES_JOB_SQL,
     "peak_hours_job": jobs.PEAK_HOURS_JOB_SQL,
+    "revenue_report_job": jobs.REVENUE_REPORT_JOB_SQL,
+    "revenue_report_quarantine": jobs.REVENUE_QUARANTINE_SQL,
     "hourly_counts_tsv_lines": runners.HOURLY_COUNTS_TSV_LINES_SQL,
     "engaged_users_tsv_lines": runners.ENGAGED_USERS_TSV_LINES_SQL,
     "category_dashboard": reports.CATEGORY_DASHBOARD_SQL,
