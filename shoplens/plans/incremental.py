@@ -92,7 +92,9 @@ def merge_revenue_batch(spark: SparkSession, target: str, sales: DataFrame,
     stored sums per (category, product); the commit records ``high`` so the next
     batch starts exactly there.
     """
-    batch = (sales.where((F.col("arrived_ts") >= F.lit(low)) & (F.col("arrived_ts") < F.lit(high))
+    lo = F.lit(low.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(high.isoformat(sep=" ")).cast("timestamp_ntz")
+    batch = (sales.where((F.col("arrived_ts") >= lo) & (F.col("arrived_ts") < hi)
                          & F.col("product_category").isNotNull() & F.col("product_id").isNotNull()
                          & F.col("revenue").isNotNull())
              .groupBy("product_category", "product_id")

@@ -42,11 +42,14 @@ def write_lines(df: DataFrame, path: str, order: list | None = None, line: str =
     """Write the ``line`` column as text, in ``order`` when given.
 
     The outputs written this way are reports of bounded size (one line per user of
-    a top list, per category, or per category and hour), so they are written as a
-    single ordered file.
+    a top list, per category, or per category and hour), so they are gathered into
+    one partition after the upstream work has run in parallel, sorted there and
+    written as a single ordered file.
     """
-    out = df.orderBy(*order) if order else df
-    out.select(line).coalesce(1).write.mode("overwrite").text(path)
+    out = df.repartition(1)
+    if order:
+        out = out.sortWithinPartitions(*order)
+    out.select(line).write.mode("overwrite").text(path)
 
 
 def read_lines(spark, path: str) -> DataFrame:
