@@ -19,6 +19,15 @@ def classified_activity(activity: DataFrame) -> DataFrame:
             .where(F.col("activity_class").isNotNull()))
 
 
+classify_activity = classified_activity
+
+
+def categories_with_interactions(totals: DataFrame) -> DataFrame:
+    """Category totals with at least one interaction (purchase-only categories
+    have no rate and are left out)."""
+    return totals.where(F.col("interactions") > 0)
+
+
 def product_activity_counts(activity: DataFrame, classify=activity_class) -> DataFrame:
     """Interaction and purchase rows per product with at least one of either."""
     cls = classify(F.col("activity_type"))
@@ -57,8 +66,7 @@ def category_conversion_rate(activity: DataFrame, sales: DataFrame) -> DataFrame
     'purchase' is a purchase).  Purchases are not part of the denominator, so a
     rate may exceed 1; categories with purchases but no interactions are absent.
     """
-    return (category_activity_totals(activity, sales)
-            .where(F.col("interactions") > 0)
+    return (categories_with_interactions(category_activity_totals(activity, sales))
             .withColumn("conversion_rate",
                         F.col("purchases").cast("double") / F.col("interactions")))
 

@@ -18,6 +18,20 @@ def timed_sales(sales: DataFrame) -> DataFrame:
             .withColumn("hour", F.hour("transaction_ts").cast("int")))
 
 
+def with_purchase_hour(sales: DataFrame) -> DataFrame:
+    """Timed sales with their ``hour`` and the ``category_hour`` label
+    ``Category@HH`` (zero-padded hour)."""
+    from shoplens.sources.writers import category_hour_key
+    return timed_sales(sales).withColumn(
+        "category_hour", category_hour_key(F.col("product_category"), F.col("hour")))
+
+
+def order_by_category_hour(counts: DataFrame) -> DataFrame:
+    """Order a (category, hour) histogram by its ``Category@HH`` label."""
+    from shoplens.sources.writers import category_hour_key
+    return counts.orderBy(category_hour_key(F.col("product_category"), F.col("hour")))
+
+
 def category_hour_counts(sales: DataFrame) -> DataFrame:
     """Sales rows per (category, hour); hours without sales are absent."""
     return (timed_sales(sales).groupBy("product_category", "hour")

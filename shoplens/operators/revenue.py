@@ -20,7 +20,12 @@ def product_revenue_totals(sales: DataFrame) -> DataFrame:
             .groupBy("product_category", "product_id")
             .agg(F.sum("revenue").alias("total_revenue"),
                  F.count(F.lit(1)).alias("transactions"))
-            .withColumn("avg_revenue", F.col("total_revenue").cast("double") / F.col("transactions")))
+            .transform(product_average_revenue))
+
+
+def product_average_revenue(totals: DataFrame) -> DataFrame:
+    """Add ``avg_revenue``: revenue per sale row (not per unit), as a double."""
+    return totals.withColumn("avg_revenue", F.col("total_revenue").cast("double") / F.col("transactions"))
 
 
 def current_prices(catalog: DataFrame) -> DataFrame:
@@ -56,8 +61,14 @@ def top_profit_products(sales: DataFrame, catalog: DataFrame, k: int = 3) -> Dat
     ``row_number() <= k`` over a category window plans a window group limit that
     trims every task to ``k`` rows per category before the exchange.
     """
+    return rank_products_by_profit(product_profit(sales, catalog), k)
+
+
+def rank_products_by_profit(profit: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most profitable rows of each category from per-product profit rows,
+    ranked from 1 with ties by product id."""
     order = Window.partitionBy("product_category").orderBy(F.desc("profit"), F.asc("product_id"))
-    return (product_profit(sales, catalog)
+    return (profit
             .withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
             .select("product_category", F.col("rank").cast("int").alias("rank"), "product_id",

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.activity import INTERACTION, PURCHASE, activity_class
-from shoplens.functions.fields import comma_fields, comma_fields_trimmed, field
-from shoplens.functions.parsing import DECIMAL_PATTERN, lenient_hour
+from shoplens.functions.fields import comma_fields, field
+from shoplens.functions.parsing import DECIMAL_PATTERN
 from shoplens.operators.engagement import top_n
 from shoplens.operators.hourly import peak_hours
 from shoplens.operators.revenue import nest_revenue_report
@@ -30,8 +30,8 @@ def engaged_users_from_lines(lines: DataFrame, n: int = 10) -> DataFrame:
     """Activity feed lines per user (field 2 as written; the empty string is a
     user), keeping lines with two or more fields and no 'LogID' prefix; the ``n``
     users with the most lines."""
-    kept = feeds.feed_lines(lines, feeds.ACTIVITY_FEED).where(
-        ~F.col("line").startswith("LogID") & (F.size(comma_fields_trimmed("line")) >= 2))
+    kept = feeds.keep_rows_with_user(feeds.drop_header_rows(feeds.feed_lines(lines, feeds.ACTIVITY_FEED),
+                                                            "LogID"))
     counts = (kept.select(field(comma_fields("line"), 2).alias("user_id"))
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("interactions")))
     return top_n(counts, n)
@@ -87,11 +87,8 @@ def hourly_purchases_from_lines(lines: DataFrame) -> DataFrame:
     A line is accepted when it has seven fields once trailing empty fields are
     dropped and field 7 starts with a leniently readable time; hours roll over
     (hour 25 is hour 1) and the date is not checked."""
-    sales = feeds.hourly_sales_fields(lines)
-    hour = lenient_hour(field(F.col("fields"), 7))
-    return (sales.select(field(F.col("fields"), 3).alias("product_category"), hour.alias("hour"))
-            .where(F.col("hour").isNotNull())
-            .groupBy("product_category", "hour").agg(F.count(F.lit(1)).alias("purchases"))
+    valid, _ = feeds.split_invalid_timestamps(lines)
+    return (valid.groupBy("product_category", "hour").agg(F.count(F.lit(1)).alias("purchases"))
             .orderBy("product_category", "hour"))
 
 
@@ -152,10 +149,14 @@ def revenue_quarantine(lines: DataFrame) -> DataFrame:
     return sales.select(*cols).unionByName(catalog.select(*cols))
 
 
-def revenue_report_from_lines(lines: DataFrame, k: int = 3) -> DataFrame:
+def revenue_report_from_lines(lines: DataFrame, k: int = 3, strict: bool = False) -> DataFrame:
     """Per category: product revenue totals and averages and the ``k`` most
     profitable products, from sale and catalog feed lines.  A product's price is
-    its last valid catalog entry by (file_name, line_no), or 0."""
+    its last valid catalog entry by (file_name, line_no), or 0.  Malformed sale
+    lines are set aside (see :func:`revenue_quarantine`), or with ``strict`` make
+    the query fail."""
+    if strict:
+        feeds.validate_transactions(lines).write.format("noop").mode("overwrite").save()
     sales = revenue_sale_lines(lines).where(F.col("reason").isNull())
     f = F.col("fields")
     totals = (sales.select(field(f, 3).alias("product_category"), field(f, 4).alias("product_id"),

@@ -27,7 +27,7 @@ from shoplens.functions.fields import (
     comma_fields, comma_fields_trimmed, csv_fields, csv_tokens, field,
 )
 from shoplens.functions.parsing import (
-    DECIMAL_PATTERN, LENIENT_TS_PATTERN, parse_int, parse_money, strict_timestamp,
+    DECIMAL_PATTERN, LENIENT_TS_PATTERN, lenient_hour, parse_int, parse_money, strict_timestamp,
 )
 
 ACTIVITY_FEED = "user_activity"
@@ -59,23 +59,49 @@ def file_feed(file_name: str = "file_name"):
     return F.get(F.split(F.col(file_name), "/", -1), 1)
 
 
-# ---------------------------------------------------------------- activity feed
+# ------------------------------------------------------------------ row filters
 
-def _activity_kept():
+def drop_header_rows(lines: DataFrame, token: str, match: str = "prefix") -> DataFrame:
+    """Drop header lines anywhere in the input: lines starting with ``token``
+    (``match='prefix'``), containing it (``'contains'``) or equal to it
+    (``'equal'``)."""
     line = F.col("line")
-    return (~line.startswith("LogID")) & (F.size(comma_fields_trimmed(line)) >= 2)
+    is_header = {"prefix": line.startswith(token), "contains": line.contains(token),
+                 "equal": line == token}[match]
+    return lines.where(~is_header)
 
 
-def read_user_activity(lines: DataFrame) -> DataFrame:
-    """Typed activity rows from the activity feed, as the engagement job accepts
-    them.  Fields 1-4 are kept exactly as written (null when the line is shorter);
-    ``activity_ts`` is field 5 when it is exactly 'yyyy-MM-dd HH:mm:ss' and valid."""
+def keep_rows_with_user(lines: DataFrame) -> DataFrame:
+    """Keep lines with at least two fields once trailing empty fields are dropped;
+    the second field is the user, even when empty."""
+    return lines.where(F.size(comma_fields_trimmed("line")) >= 2)
+
+
+def keep_complete_rows(lines: DataFrame, n: int, trailing_empty: bool = True) -> DataFrame:
+    """Keep lines with exactly ``n`` comma fields, counting trailing empty fields
+    (``trailing_empty=True``) or not."""
+    parts = comma_fields("line") if trailing_empty else comma_fields_trimmed("line")
+    return lines.where(F.size(parts) == n)
+
+
+# ---------------------------------------------------------------- activity feed
+
+def parse_user_activity(lines: DataFrame) -> DataFrame:
+    """Typed activity rows from activity lines of any source, as the engagement
+    job accepts them: no 'LogID' header, two or more fields.  Fields 1-4 are kept
+    exactly as written (null when the line is shorter); ``activity_ts`` is field 5
+    when it is exactly 'yyyy-MM-dd HH:mm:ss' and valid."""
     parts = comma_fields("line")
-    return (feed_lines(lines, ACTIVITY_FEED).where(_activity_kept())
-            .select("file_name", "line_no",
-                    field(parts, 1).alias("log_id"), field(parts, 2).alias("user_id"),
-                    field(parts, 3).alias("activity_type"), field(parts, 4).alias("product_id"),
-                    strict_timestamp(field(parts, 5)).alias("activity_ts")))
+    kept = keep_rows_with_user(drop_header_rows(lines, "LogID"))
+    return kept.select("file_name", "line_no",
+                       field(parts, 1).alias("log_id"), field(parts, 2).alias("user_id"),
+                       field(parts, 3).alias("activity_type"), field(parts, 4).alias("product_id"),
+                       strict_timestamp(field(parts, 5)).alias("activity_ts"))
+
+
+def read_user_activity(lines: DataFrame) -> DataFrame:
+    """Typed activity rows from the activity feed of a landed-lines table."""
+    return parse_user_activity(feed_lines(lines, ACTIVITY_FEED))
 
 
 def activity_feed_rejects(lines: DataFrame) -> DataFrame:
@@ -95,18 +121,34 @@ def _not_sales_header():
     return ~F.col("line").contains("TransactionID")
 
 
+def parse_transactions(lines: DataFrame) -> DataFrame:
+    """Typed sale rows from sales lines of any source: lines of exactly seven comma
+    fields (empty fields kept), headers dropped, unparseable values left null."""
+    parts = comma_fields("line")
+    kept = keep_complete_rows(drop_header_rows(lines, "TransactionID", "contains"), SALES_FIELDS)
+    return kept.select("file_name", "line_no",
+                       field(parts, 1).alias("transaction_id"), field(parts, 2).alias("user_id"),
+                       field(parts, 3).alias("product_category"), field(parts, 4).alias("product_id"),
+                       parse_int(field(parts, 5)).alias("quantity"),
+                       parse_money(field(parts, 6)).alias("revenue"),
+                       strict_timestamp(field(parts, 7)).alias("transaction_ts"))
+
+
 def read_transactions(lines: DataFrame) -> DataFrame:
-    """Typed sale rows from the sales feed: lines of exactly seven comma fields
-    (empty fields kept), headers dropped, unparseable values left null."""
+    """Typed sale rows from the sales feed of a landed-lines table."""
+    return parse_transactions(feed_lines(lines, SALES_FEED))
+
+
+def validate_transactions(lines: DataFrame) -> DataFrame:
+    """Sales feed lines for a strict run: the query fails on the first non-header
+    line without seven fields or with a non-decimal revenue, naming its file and
+    line.  Use :func:`transaction_validation_errors` to list them instead."""
     parts = comma_fields("line")
-    return (feed_lines(lines, SALES_FEED)
-            .where(_not_sales_header() & (F.size(parts) == SALES_FIELDS))
-            .select("file_name", "line_no",
-                    field(parts, 1).alias("transaction_id"), field(parts, 2).alias("user_id"),
-                    field(parts, 3).alias("product_category"), field(parts, 4).alias("product_id"),
-                    parse_int(field(parts, 5)).alias("quantity"),
-                    parse_money(field(parts, 6)).alias("revenue"),
-                    strict_timestamp(field(parts, 7)).alias("transaction_ts")))
+    ok = (F.size(parts) == SALES_FIELDS) & F.coalesce(field(parts, 6).rlike(DECIMAL_PATTERN), F.lit(False))
+    message = F.concat(F.lit("invalid sales line "), F.col("file_name"), F.lit(":"),
+                       F.col("line_no").cast("string"))
+    checked = F.when(ok, F.lit(True)).otherwise(F.raise_error(message))
+    return drop_header_rows(feed_lines(lines, SALES_FEED), "TransactionID", "contains").where(checked)
 
 
 def transaction_validation_errors(lines: DataFrame) -> DataFrame:
@@ -131,39 +173,56 @@ def hourly_sales_fields(lines: DataFrame) -> DataFrame:
             .where(F.size("fields") == SALES_FIELDS))
 
 
+def split_invalid_timestamps(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Seven-field sales lines split by whether the hourly job can read their time:
+    ``(valid, rejected)``.  Valid rows carry ``product_category`` and ``hour``;
+    rejected ones ``raw_timestamp`` and the whole line (headers land there too)."""
+    raw = field(F.col("fields"), 7)
+    readable = F.coalesce(raw.rlike(LENIENT_TS_PATTERN), F.lit(False))
+    sales = hourly_sales_fields(lines)
+    valid = sales.where(readable).select(
+        "file_name", "line_no", field(F.col("fields"), 3).alias("product_category"),
+        lenient_hour(raw).alias("hour"))
+    rejected = sales.where(~readable).select("file_name", "line_no", raw.alias("raw_timestamp"), "line")
+    return valid, rejected
+
+
 def transaction_timestamp_rejects(lines: DataFrame) -> DataFrame:
     """Seven-field sales lines whose time the hourly job cannot read (headers
     included), with the raw timestamp text."""
-    raw = field(F.col("fields"), 7)
-    return (hourly_sales_fields(lines)
-            .where(~F.coalesce(raw.rlike(LENIENT_TS_PATTERN), F.lit(False)))
-            .select("file_name", "line_no", raw.alias("raw_timestamp"), "line"))
+    return split_invalid_timestamps(lines)[1]
 
 
 # ----------------------------------------------------------------- catalog feed
 
-def catalog_records(lines: DataFrame) -> DataFrame:
-    """Catalog feed lines other than the header, with their quoted-CSV ``values``."""
-    return (feed_lines(lines, CATALOG_FEED).where(F.col("line") != CATALOG_HEADER)
-            .withColumn("values", csv_fields("line")))
+def catalog_records(lines: DataFrame, feed_only: bool = True) -> DataFrame:
+    """Catalog lines other than the header, with their quoted-CSV ``values``;
+    ``feed_only`` keeps only files of the catalog feed."""
+    source = feed_lines(lines, CATALOG_FEED) if feed_only else lines
+    return drop_header_rows(source, CATALOG_HEADER, "equal").withColumn("values", csv_fields("line"))
 
 
-def read_products(lines: DataFrame) -> DataFrame:
-    """The catalog feed as quoted CSV, keeping each product's last four-field
-    record by (file_name, line_no).  ``price`` is null unless the field is money
-    text with at most two decimals."""
+def parse_products(records: DataFrame) -> DataFrame:
+    """Keep each product's last four-field catalog record by (file_name, line_no);
+    ``records`` come from :func:`catalog_records`.  ``price`` is null unless the
+    field is money text with at most two decimals."""
     v = F.col("values")
-    records = (catalog_records(lines).where(F.size(v) == CATALOG_FIELDS)
-               .select(field(v, 1).alias("product_id"), field(v, 2).alias("product_name"),
-                       field(v, 3).alias("product_category"),
-                       parse_money(field(v, 4)).alias("price"), "file_name", "line_no"))
+    kept = (records.where(F.size(v) == CATALOG_FIELDS)
+            .select(field(v, 1).alias("product_id"), field(v, 2).alias("product_name"),
+                    field(v, 3).alias("product_category"),
+                    parse_money(field(v, 4)).alias("price"), "file_name", "line_no"))
     last = F.max_by(F.struct("product_name", "product_category", "price", "file_name", "line_no"),
                     F.struct("file_name", "line_no"))
-    return (records.groupBy("product_id").agg(last.alias("r"))
+    return (kept.groupBy("product_id").agg(last.alias("r"))
             .select("product_id", "r.product_name", "r.product_category", "r.price",
                     "r.file_name", "r.line_no"))
 
 
+def read_products(lines: DataFrame) -> DataFrame:
+    """The catalog feed as quoted CSV, keeping each product's last record."""
+    return parse_products(catalog_records(lines))
+
+
 def catalog_validation_errors(lines: DataFrame) -> DataFrame:
     """Catalog feed lines the revenue job cannot use: ``field_count`` unless the
     record has exactly four fields, else ``price`` when the price is not decimal."""
@@ -177,18 +236,21 @@ def catalog_validation_errors(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- mixed records
 
-def read_mixed_records(lines: DataFrame) -> DataFrame:
-    """Activity and sales feed lines read as one input and routed by field count:
-    5 fields is ``activity``, 7 is ``transaction``, whichever file they came from;
-    other lines are dropped."""
+def route_mixed_records(lines: DataFrame) -> DataFrame:
+    """Route lines by field count: 5 fields is ``activity``, 7 is ``transaction``,
+    whichever file they came from; other lines are dropped."""
     parts = comma_fields("line")
     kind = (F.when(F.size(parts) == ACTIVITY_FIELDS, F.lit("activity"))
             .when(F.size(parts) == SALES_FIELDS, F.lit("transaction")))
-    return (feed_lines(lines, ACTIVITY_FEED, SALES_FEED)
-            .select("file_name", "line_no", kind.alias("kind"), parts.alias("fields"))
+    return (lines.select("file_name", "line_no", kind.alias("kind"), parts.alias("fields"))
             .where(F.col("kind").isNotNull()))
 
 
+def read_mixed_records(lines: DataFrame) -> DataFrame:
+    """Activity and sales feed lines read as one input and routed by field count."""
+    return route_mixed_records(feed_lines(lines, ACTIVITY_FEED, SALES_FEED))
+
+
 # -------------------------------------------------------------------- file audit
 
 def landing_file_audit(lines: DataFrame) -> DataFrame:

@@ -8,9 +8,17 @@ unit (chunks are bounded in size), split into lines, and numbered in file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.sources import feeds
+
+
+def _relative_name(path: Column) -> Column:
+    """The file's name from its ``incoming/`` folder on, or the whole path."""
+    tail = F.regexp_extract(path, r"(incoming/.*)\z", 1)
+    return F.when(tail != "", tail).otherwise(path)
+
 
 def land_files(spark: SparkSession, base: str, pattern: str = "incoming/*/*/*.csv") -> DataFrame:
     """Read the files matching ``pattern`` below ``base`` into
@@ -22,6 +30,36 @@ def land_files(spark: SparkSession, base: str, pattern: str = "incoming/*/*/*.cs
     # A final line break ends the last line rather than starting an empty one.
     body = F.regexp_replace("value", r"\n\z", "")
     lines = raw.select(
-        F.regexp_extract("path", r"(incoming/.*)$", 1).alias("file_name"),
+        _relative_name(F.col("path")).alias("file_name"),
         F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def land_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Line table of the given CSV files (paths or globs)."""
+    raw = (spark.read.text(paths, wholetext=True)
+           .select(F.input_file_name().alias("path"), F.col("value")))
+    body = F.regexp_replace("value", r"\n\z", "")
+    lines = raw.select(_relative_name(F.col("path")).alias("file_name"),
+                       F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_user_activity_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed activity rows from activity CSV files, as the engagement job accepts them."""
+    return feeds.parse_user_activity(land_paths(spark, paths))
+
+
+def read_transactions_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed sale rows from sales CSV files with a fixed schema; bad values null."""
+    return feeds.parse_transactions(land_paths(spark, paths))
+
+
+def read_products_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The last entry of each product from catalog CSV files (quoted CSV)."""
+    return feeds.parse_products(feeds.catalog_records(land_paths(spark, paths), feed_only=False))
+
+
+def read_mixed_record_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Activity and sales CSV files read as one input, lines routed by field count."""
+    return feeds.route_mixed_records(land_paths(spark, paths))

@@ -95,3 +95,22 @@ def conversion_rate_lines(rates: DataFrame) -> DataFrame:
 def write_conversion_rate_lines(lines: DataFrame, path: str) -> None:
     """Write the label row first, then the category lines by category."""
     write_lines(lines, path, [F.col("product_category").asc_nulls_first()])
+
+
+def write_tsv(df: DataFrame, path: str, key: str, value: str, order: list | None = None) -> None:
+    """Write headerless ``key<TAB>value`` lines, in ``order`` when given."""
+    write_lines(df.withColumn("line", count_line(F.col(key), F.col(value))), path, order)
+
+
+def write_keyed_json(df: DataFrame, path: str, key: str, value: Column,
+                     header: tuple[str, str] | None = None, order: list | None = None) -> None:
+    """Write ``JSON key<TAB>JSON value`` lines; ``value`` is a column holding the
+    value's JSON text.  An optional ``header`` label pair is written first."""
+    body = df.select(F.lit(1).alias("_section"), F.col(key).alias("_key"),
+                     keyed_json_line(F.col(key), value).alias("line"))
+    if header is not None:
+        head = df.sparkSession.range(1).select(
+            F.lit(0).alias("_section"), F.lit(None).cast("string").alias("_key"),
+            F.concat(json_value(F.lit(header[0])), F.lit("\t"), json_value(F.lit(header[1]))).alias("line"))
+        body = head.unionByName(body)
+    write_lines(body, path, ["_section", *(order or ["_key"])])
