@@ -9,13 +9,22 @@ write tables or keep streaming state do so below the session's shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shoplens.operators import (
-    catalog as cat, conversion as conv, dedupe, engagement as eng, hourly, quality, revenue,
+    approx, catalog as cat, conversion as conv, dedupe, engagement as eng, hourly, quality, revenue,
 )
-from shoplens.sources import tables as t
+from shoplens.operators.categories import product_category_map as build_category_map
+from shoplens.plans import incremental, jobs, reports
 from shoplens.schemas import TABLES
+from shoplens.session import fresh_dir
+from shoplens.sources import feeds, tables as t
+from shoplens.sources.writers import (
+    category_hour_key, conversion_rate_lines, count_line, revenue_report_lines,
+    write_conversion_rate_lines, write_lines,
+)
+from shoplens.streaming import counts, windows
 
 
 def top_engaged_users(spark: SparkSession, root: str) -> DataFrame:
@@ -39,8 +48,7 @@ def top_users_per_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_category_map(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.operators.categories import product_category_map as build
-    return build(t.shop_transactions(spark, root))
+    return build_category_map(t.shop_transactions(spark, root))
 
 
 def classified_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -164,47 +172,38 @@ def late_transaction_rows(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- raw feed lines
 
 def read_user_activity(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.sources import feeds
     return feeds.read_user_activity(t.landing_lines(spark, root))
 
 
 def activity_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.sources import feeds
     return feeds.activity_feed_rejects(t.landing_lines(spark, root))
 
 
 def read_transactions(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.sources import feeds
     return feeds.read_transactions(t.landing_lines(spark, root))
 
 
 def transaction_validation_errors(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.sources import feeds
     return feeds.transaction_validation_errors(t.landing_lines(spark, root))
 
 
 def transaction_timestamp_rejects(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.sources import feeds
     return feeds.transaction_timestamp_rejects(t.landing_lines(spark, root))
 
 
 def read_products(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.sources import feeds
     return feeds.read_products(t.landing_lines(spark, root))
 
 
 def catalog_validation_errors(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.sources import feeds
     return feeds.catalog_validation_errors(t.landing_lines(spark, root))
 
 
 def read_mixed_records(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.sources import feeds
     return feeds.read_mixed_records(t.landing_lines(spark, root))
 
 
 def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.sources import feeds
     return feeds.landing_file_audit(t.landing_lines(spark, root))
 
 
@@ -215,33 +214,23 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def engaged_users_job(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.plans import jobs
-    from shoplens.session import fresh_dir
     return jobs.engaged_users_job(_lines(spark, root), fresh_dir(spark, "engaged-users"))
 
 
 def conversion_rate_job(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.plans import jobs
-    from shoplens.session import fresh_dir
     return jobs.conversion_rate_job(_lines(spark, root), fresh_dir(spark, "conversion-rate"))
 
 
 def hourly_purchases_job(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.plans import jobs
-    from shoplens.session import fresh_dir
     counts, _rejects = jobs.hourly_purchases_job(_lines(spark, root), fresh_dir(spark, "hourly-purchases"))
     return counts
 
 
 def peak_hours_job(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.plans import jobs
-    from shoplens.session import fresh_dir
     return jobs.peak_hours_job(_lines(spark, root), fresh_dir(spark, "peak-hours"))
 
 
 def revenue_report_job(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.plans import jobs
-    from shoplens.session import fresh_dir
     out = fresh_dir(spark, "revenue-report")
     return jobs.revenue_report_job(_lines(spark, root), f"{out}/report", f"{out}/quarantine")
 
@@ -250,9 +239,6 @@ def revenue_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_counts_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The hourly histogram as ``Category@HH<TAB>count`` lines, also written as text."""
-    from pyspark.sql import functions as F
-    from shoplens.session import fresh_dir
-    from shoplens.sources.writers import category_hour_key, count_line, write_lines
     counts = hourly.purchases_by_category_hour(t.shop_transactions(spark, root))
     lines = counts.select(count_line(category_hour_key(F.col("product_category"), F.col("hour")),
                                      F.col("purchases")).alias("line"), "product_category", "hour")
@@ -262,10 +248,6 @@ def hourly_counts_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def engaged_users_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The top engaged users as ``user<TAB>count`` lines with their rank."""
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-    from shoplens.session import fresh_dir
-    from shoplens.sources.writers import count_line, write_lines
     top = eng.top_engaged_users(t.activity_log(spark, root))
     order = [F.desc("interactions"), F.asc("user_id")]
     # The top list holds at most n rows, so a global window over it is bounded.
@@ -277,8 +259,6 @@ def engaged_users_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_rate_json_lines(spark: SparkSession, root: str) -> DataFrame:
     """The conversion rates as keyed JSON lines after one label row."""
-    from shoplens.session import fresh_dir
-    from shoplens.sources.writers import conversion_rate_lines, write_conversion_rate_lines
     rates = conv.category_conversion_rate(t.activity_log(spark, root), t.shop_transactions(spark, root))
     lines = conversion_rate_lines(rates)
     write_conversion_rate_lines(lines, fresh_dir(spark, "conversion-lines"))
@@ -287,8 +267,6 @@ def conversion_rate_json_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_report_json_lines(spark: SparkSession, root: str) -> DataFrame:
     """The nested revenue report as ``JSON category<TAB>JSON report`` lines."""
-    from shoplens.session import fresh_dir
-    from shoplens.sources.writers import revenue_report_lines, write_lines
     report = revenue.category_revenue_report(t.shop_transactions(spark, root), t.products(spark, root))
     lines = revenue_report_lines(report)
     write_lines(lines, fresh_dir(spark, "revenue-lines"), ["product_category"])
@@ -298,13 +276,11 @@ def revenue_report_json_lines(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ combined reports
 
 def category_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.plans import reports
     return reports.category_dashboard(t.activity_log(spark, root), t.shop_transactions(spark, root),
                                       t.products(spark, root))
 
 
 def product_funnel(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.plans import reports
     return reports.product_funnel(t.activity_log(spark, root), t.shop_transactions(spark, root),
                                   t.products(spark, root))
 
@@ -312,23 +288,19 @@ def product_funnel(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- estimates
 
 def approx_distinct_users_per_category(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.operators import approx
     return approx.approx_distinct_users_per_category(t.activity_log(spark, root),
                                                      t.shop_transactions(spark, root))
 
 
 def approx_distinct_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.operators import approx
     return approx.approx_distinct_buyers_per_product(t.shop_transactions(spark, root))
 
 
 def approx_top_engaged_users(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.operators import approx
     return approx.approx_top_engaged_users(t.activity_log(spark, root))
 
 
 def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.operators import approx
     return approx.approx_revenue_quantiles(t.shop_transactions(spark, root))
 
 
@@ -346,8 +318,6 @@ def _await(queries) -> None:
 
 
 def streaming_user_interaction_counts(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.session import fresh_dir
-    from shoplens.streaming import counts
     out = fresh_dir(spark, "stream-user-counts")
     _await(counts.start_user_interaction_counts(_stream(spark, root, "activity_log"), f"{out}/sink",
                                                 f"{out}/checkpoint"))
@@ -355,8 +325,6 @@ def streaming_user_interaction_counts(spark: SparkSession, root: str) -> DataFra
 
 
 def streaming_category_hour_counts(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.session import fresh_dir
-    from shoplens.streaming import counts
     out = fresh_dir(spark, "stream-category-hours")
     _await(counts.start_category_hour_counts(_stream(spark, root, "shop_transactions"), f"{out}/sink",
                                              f"{out}/checkpoint"))
@@ -364,8 +332,6 @@ def streaming_category_hour_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_top_engaged_users(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.session import fresh_dir
-    from shoplens.streaming import counts
     out = fresh_dir(spark, "stream-top-users")
     _await(counts.start_top_engaged_users(_stream(spark, root, "activity_log"), f"{out}/counts",
                                           f"{out}/top", f"{out}/checkpoint"))
@@ -373,8 +339,6 @@ def streaming_top_engaged_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_conversion_rate(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.session import fresh_dir
-    from shoplens.streaming import counts
     out = fresh_dir(spark, "stream-conversion")
     _await(counts.start_conversion_rate(_stream(spark, root, "activity_log"),
                                         _stream(spark, root, "shop_transactions"),
@@ -383,8 +347,6 @@ def streaming_conversion_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_activity_counts(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.session import fresh_dir
-    from shoplens.streaming import windows
     out = fresh_dir(spark, "stream-activity-windows")
     _await(windows.start_windowed_activity_counts(_stream(spark, root, "activity_log"), f"{out}/sink",
                                                   f"{out}/late", f"{out}/checkpoint"))
@@ -392,8 +354,6 @@ def windowed_activity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_category_sales(spark: SparkSession, root: str) -> DataFrame:
-    from shoplens.session import fresh_dir
-    from shoplens.streaming import windows
     out = fresh_dir(spark, "stream-category-windows")
     _await(windows.start_windowed_category_sales(_stream(spark, root, "shop_transactions"),
                                                  f"{out}/sink", f"{out}/checkpoint"))
@@ -404,7 +364,6 @@ def windowed_category_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_activity_log(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicate the activity log and write it as a table; return the table."""
-    from shoplens.session import fresh_dir
     out = fresh_dir(spark, "activity-deduplicated")
     dedupe.dedupe_activity_log(t.activity_log(spark, root)).write.parquet(out)
     return spark.read.schema(TABLES["activity_log"]).parquet(out)
@@ -412,7 +371,6 @@ def dedupe_activity_log(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Drop identical re-delivered sales and write the result as a table."""
-    from shoplens.session import fresh_dir
     out = fresh_dir(spark, "sales-deduplicated")
     dedupe.dedupe_transactions(t.shop_transactions(spark, root)).write.parquet(out)
     return spark.read.schema(TABLES["shop_transactions"]).parquet(out)
@@ -420,8 +378,6 @@ def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Write the price history of the catalog feed as a table a later feed extends."""
-    from shoplens.plans import incremental
-    from shoplens.session import fresh_dir
     out = fresh_dir(spark, "price-history")
     incremental.extend_price_history(spark, out, t.products(spark, root))
     return incremental.price_history_table(spark, out)
@@ -429,8 +385,6 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_product_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Merge the catalog feed into a freshly created current-catalog table."""
-    from shoplens.plans import incremental
-    from shoplens.session import fresh_dir
     out = fresh_dir(spark, "catalog-current")
     incremental.merge_catalog_batch(spark, out, t.products(spark, root))
     return incremental.current_catalog_table(spark, out)
@@ -438,8 +392,6 @@ def upsert_product_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
     """Merge the sales table batch by batch of arrival time into stored totals."""
-    from shoplens.plans import incremental
-    from shoplens.session import fresh_dir
     out = fresh_dir(spark, "revenue-totals")
     incremental.update_revenue_totals(spark, out, t.shop_transactions(spark, root))
     return incremental.revenue_totals_table(spark, out)
@@ -447,8 +399,6 @@ def incremental_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_activity_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed activity feed files into a fresh typed activity table."""
-    from shoplens.plans import incremental
-    from shoplens.session import fresh_dir
     out = fresh_dir(spark, "activity-ingest")
     incremental.ingest_activity_files(spark, t.landing_lines(spark, root), out)
     return incremental.ingested_table(spark, out)
@@ -456,8 +406,6 @@ def incremental_activity_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_transaction_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed sales feed files into a fresh typed sales table."""
-    from shoplens.plans import incremental
-    from shoplens.session import fresh_dir
     out = fresh_dir(spark, "sales-ingest")
     incremental.ingest_sales_files(spark, t.landing_lines(spark, root), out)
     return incremental.ingested_table(spark, out)
@@ -482,5 +430,4 @@ FROM top"""
 
 def revenue_report_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Sale and catalog feed lines the revenue job sets aside, with the reason."""
-    from shoplens.plans import jobs
     return jobs.revenue_quarantine(_lines(spark, root))
