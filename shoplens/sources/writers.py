@@ -38,17 +38,22 @@ def keyed_json_line(key: Column, value_json: Column) -> Column:
     return F.concat(json_value(key), F.lit("\t"), value_json)
 
 
-def write_lines(df: DataFrame, path: str, order: list | None = None, line: str = "line") -> None:
+def write_lines(df: DataFrame, path: str, order: list | None = None, line: str = "line",
+                single_file: bool = True) -> None:
     """Write the ``line`` column as text, in ``order`` when given.
 
-    The outputs written this way are reports of bounded size (one line per user of
-    a top list, per category, or per category and hour), so they are gathered into
-    one partition after the upstream work has run in parallel, sorted there and
-    written as a single ordered file.
+    The job reports are of bounded size (one line per user of a top list, per
+    category, or per category and hour), so by default they are gathered into one
+    partition after the upstream work has run in parallel, sorted there and written
+    as a single ordered file.  With ``single_file=False`` the lines are range
+    partitioned and sorted in parallel, and the part files follow the order.
     """
-    out = df.repartition(1)
-    if order:
-        out = out.sortWithinPartitions(*order)
+    if single_file:
+        out = df.repartition(1)
+        if order:
+            out = out.sortWithinPartitions(*order)
+    else:
+        out = df.orderBy(*order) if order else df
     out.select(line).write.mode("overwrite").text(path)
 
 
@@ -97,13 +102,16 @@ def write_conversion_rate_lines(lines: DataFrame, path: str) -> None:
     write_lines(lines, path, [F.col("product_category").asc_nulls_first()])
 
 
-def write_tsv(df: DataFrame, path: str, key: str, value: str, order: list | None = None) -> None:
+def write_tsv(df: DataFrame, path: str, key: str, value: str, order: list | None = None,
+              single_file: bool = True) -> None:
     """Write headerless ``key<TAB>value`` lines, in ``order`` when given."""
-    write_lines(df.withColumn("line", count_line(F.col(key), F.col(value))), path, order)
+    write_lines(df.withColumn("line", count_line(F.col(key), F.col(value))), path, order,
+                single_file=single_file)
 
 
 def write_keyed_json(df: DataFrame, path: str, key: str, value: Column,
-                     header: tuple[str, str] | None = None, order: list | None = None) -> None:
+                     header: tuple[str, str] | None = None, order: list | None = None,
+                     single_file: bool = True) -> None:
     """Write ``JSON key<TAB>JSON value`` lines; ``value`` is a column holding the
     value's JSON text.  An optional ``header`` label pair is written first."""
     body = df.select(F.lit(1).alias("_section"), F.col(key).alias("_key"),
@@ -113,4 +121,4 @@ def write_keyed_json(df: DataFrame, path: str, key: str, value: Column,
             F.lit(0).alias("_section"), F.lit(None).cast("string").alias("_key"),
             F.concat(json_value(F.lit(header[0])), F.lit("\t"), json_value(F.lit(header[1]))).alias("line"))
         body = head.unionByName(body)
-    write_lines(body, path, ["_section", *(order or ["_key"])])
+    write_lines(body, path, ["_section", *(order or ["_key"])], single_file=single_file)

@@ -138,3 +138,20 @@ def test_generic_writers_round_trip(spark, files, scratch):
     assert text[0] == '"Category"\t"Revenue"'
     parsed = {json.loads(k): json.loads(v)[0] for k, v in (x.split("\t") for x in text[1:])}
     assert parsed == {"Books": 790, "Garden": 15, "Sports": 20, "Toys": 60}
+
+
+def test_parallel_writer_keeps_order_across_part_files(spark, scratch):
+    df = spark.range(0, 5000, numPartitions=7).select(
+        F.format_string("k%05d", "id").alias("key"), (F.col("id") % 13).alias("n"))
+    # Keep the range partitions apart so that the order across part files is exercised.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_tsv(df, f"{scratch}/big", "key", "n", ["key"], single_file=False)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(n for n in os.listdir(f"{scratch}/big") if n.startswith("part-"))
+    assert len(parts) > 1
+    text = []
+    for name in parts:
+        text.extend(open(os.path.join(f"{scratch}/big", name)).read().splitlines())
+    assert text == [f"k{i:05d}\t{i % 13}" for i in range(5000)]
