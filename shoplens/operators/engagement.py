@@ -23,7 +23,9 @@ def top_n(counts: DataFrame, n: int = 10, value: str = "interactions", key: str
     """The ``n`` rows with the largest ``value``, ties broken by ``key`` ascending.
 
     ``orderBy(...).limit(n)`` plans as TakeOrderedAndProject: every task keeps its
-    own top ``n`` and only those reach the final merge.
+    own top ``n`` and only those reach the final merge.  ``n`` is a report size;
+    each task holds ``n`` rows in memory, so use the full counts, not a huge ``n``,
+    to rank everything.
     """
     return counts.orderBy(F.desc(value), F.asc(key)).limit(n)
 

@@ -26,15 +26,18 @@ from shoplens.sources.writers import (
 
 # ------------------------------------------------------------------ engagement
 
-def engaged_users_from_lines(lines: DataFrame, n: int = 10) -> DataFrame:
+def engaged_user_counts_from_lines(lines: DataFrame) -> DataFrame:
     """Activity feed lines per user (field 2 as written; the empty string is a
-    user), keeping lines with two or more fields and no 'LogID' prefix; the ``n``
-    users with the most lines."""
+    user), keeping lines with two or more fields and no 'LogID' prefix."""
     kept = feeds.keep_rows_with_user(feeds.drop_header_rows(feeds.feed_lines(lines, feeds.ACTIVITY_FEED),
                                                             "LogID"))
-    counts = (kept.select(field(comma_fields("line"), 2).alias("user_id"))
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("interactions")))
-    return top_n(counts, n)
+    return (kept.select(field(comma_fields("line"), 2).alias("user_id"))
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("interactions")))
+
+
+def engaged_users_from_lines(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` users with the most activity feed lines."""
+    return top_n(engaged_user_counts_from_lines(lines), n)
 
 
 def engaged_users_job(lines: DataFrame, out_path: str, n: int = 10) -> DataFrame:
