@@ -130,3 +130,23 @@ def test_landing_raw_files_round_trip(spark, scratch):
 def test_date_only_text_is_rejected(spark):
     assert spark.range(1).select(strict_timestamp(F.lit("2024-01-01")).alias("t")).first().t is None
     assert dt.datetime(2024, 1, 1) is not None
+
+
+def test_conversion_job_routes_odd_lines(spark):
+    # Made-up activity and sales lines covering each routing rule of the conversion job.
+    acts = lines(spark, ACT, [
+        "LogID,UserID,ActivityType,ProductID,ActivityTimestamp",
+        "1,u1", "1,,browse,p1,2024-01-01 00:00:00", "2,u1, browse,p1,2024-01-01 00:00:00",
+        "3,u1,purchase,p1,", "4,u1,browse,p1,2024-01-01 00:00:00,x,y"])
+    sales = lines(spark, TX, [
+        "TransactionID,UserID,ProductCategory,ProductID,QuantitySold,RevenueGenerated,TransactionTimestamp",
+        "1,u1,Books,p1,1,5.00,2024-01-01 09:00:00", "2,u1,Books,p1,1,5.00,2024-01-01 09:00:00,",
+        '3,u1,"Home, Garden",p1,1,5.00,2024-01-01 09:00:00'])
+    got = {r.product_category: (r.interactions, r.purchases)
+           for r in jobs.conversion_rates_from_lines(acts.unionByName(sales)).collect()}
+    # p1's last sale line is the 7-field activity line, whose category field is 'browse'.
+    assert got == {"browse": (1, 1)}
+    only_sales = {r.product_category: (r.interactions, r.purchases)
+                  for r in jobs.conversion_rates_from_lines(
+                      acts.where(F.col("line_no") != 6).unionByName(sales)).collect()}
+    assert only_sales == {"Books": (1, 1)}
