@@ -6,32 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.catalog import current_product_catalog
-from shoplens.operators.conversion import category_conversion_rate
-from shoplens.operators.hourly import category_hour_counts, peak_hours
-from shoplens.operators.revenue import top_profit_products
+from shoplens.session import shared_dir
+from shoplens.operators.conversion import (
+    attach_category, categories_with_interactions, product_activity_counts,
+)
+from shoplens.operators.hourly import peak_hours
+from shoplens.operators.revenue import attach_price, product_average_revenue, rank_products_by_profit
 
 
 def category_dashboard(activity: DataFrame, sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per sales category: sales rows, revenue, earliest peak hour,
     conversion rate and the most profitable product with its profit.
 
-    Every part is aggregated to one row per category before the joins, so the
-    joins only meet category-sized tables.
+    The sales table is read once: it is reduced to one row per (category, product,
+    hour of day) holding row counts, revenue and the latest sale time, which is
+    checkpointed to the shared folder; every part of the dashboard -- totals,
+    hourly peaks, the product category map and product profits -- is derived from
+    that small table, and every join meets category- or product-sized tables only.
+    Building the dashboard therefore runs that aggregation eagerly.
     """
-    base = (sales.where(F.col("product_category").isNotNull())
-            .groupBy("product_category")
-            .agg(F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue")))
-    peak = (peak_hours(category_hour_counts(sales)).groupBy("product_category")
+    shared_dir(activity.sparkSession)
+    cells = (sales.where(F.col("product_category").isNotNull())
+             .groupBy("product_category", "product_id", F.hour("transaction_ts").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"),
+                  F.count("revenue").alias("revenue_rows"), F.max("transaction_ts").alias("last_ts"))
+             .checkpoint())
+    base = (cells.groupBy("product_category")
+            .agg(F.sum("rows").alias("sales"), F.sum("revenue").alias("revenue")))
+    hourly = (cells.where(F.col("hour").isNotNull())
+              .groupBy("product_category", "hour").agg(F.sum("rows").alias("purchases")))
+    peak = (peak_hours(hourly).groupBy("product_category")
             .agg(F.min("hour").cast("int").alias("peak_hour")))
-    rate = category_conversion_rate(activity, sales).select("product_category", "conversion_rate")
-    top = (top_profit_products(sales, catalog, k=1)
+    pairs = (cells.where(F.col("product_id").isNotNull())
+             .groupBy("product_id", "product_category")
+             .agg(F.max("last_ts").alias("last_ts"), F.sum("revenue").alias("total_revenue"),
+                  F.sum("revenue_rows").alias("transactions")))
+    category_map = (pairs.groupBy("product_id")
+                    .agg(F.max(F.struct("last_ts", "product_category")).alias("latest"))
+                    .select("product_id", F.col("latest.product_category").alias("product_category")))
+    rate = (categories_with_interactions(
+        attach_category(product_activity_counts(activity), category_map)
+        .groupBy("product_category")
+        .agg(F.sum("interactions").alias("interactions"), F.sum("purchases").alias("purchases")))
+        .select("product_category",
+                (F.col("purchases").cast("double") / F.col("interactions")).alias("conversion_rate")))
+    profit = (attach_price(pairs.where(F.col("transactions") > 0).transform(product_average_revenue), catalog)
+              .withColumn("profit", F.col("total_revenue") - F.col("price")))
+    top = (rank_products_by_profit(profit, k=1)
            .select("product_category", F.col("product_id").alias("top_product"),
                    F.col("profit").alias("top_profit")))
     return (base.join(peak, "product_category", "left")
             .join(rate, "product_category", "left")
             .join(top, "product_category", "left")
-            .select("product_category", "sales", "revenue", "peak_hour", "conversion_rate",
-                    "top_product", "top_profit"))
+            .select("product_category", F.col("sales").cast("bigint").alias("sales"),
+                    F.col("revenue").cast("decimal(28,2)").alias("revenue"), "peak_hour",
+                    "conversion_rate", "top_product",
+                    F.col("top_profit").cast("decimal(29,2)").alias("top_profit")))
 
 
 def product_funnel(activity: DataFrame, sales: DataFrame, catalog: DataFrame) -> DataFrame:
