@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.activity import label_variant_class
 from shoplens.functions.text import label_normal_form
+from shoplens.functions.times import later_than, parse_duration_micros, seconds_between
 from shoplens.schemas import ACTIVITY_LOG, SHOP_TRANSACTIONS
 
 ACTIVITY_COLUMNS = ACTIVITY_LOG.fieldNames()
@@ -82,10 +83,9 @@ def duplicate_activity_rows(activity: DataFrame) -> DataFrame:
 
 
 def _late_rows(df: DataFrame, event_ts: str, lateness: str) -> DataFrame:
-    bound = F.col(event_ts) + F.expr(f"INTERVAL {lateness}")
-    return (df.where(F.col(event_ts).isNotNull() & (F.col("arrived_ts") > bound))
-            .withColumn("delay_seconds",
-                        F.timestamp_diff("SECOND", F.col(event_ts), F.col("arrived_ts")).cast("bigint")))
+    late = later_than("arrived_ts", event_ts, parse_duration_micros(lateness))
+    return (df.where(F.col(event_ts).isNotNull() & late)
+            .withColumn("delay_seconds", seconds_between(event_ts, "arrived_ts")))
 
 
 def late_activity_rows(activity: DataFrame, lateness: str = "1 HOUR") -> DataFrame:

@@ -14,24 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.activity import is_interaction, is_purchase
+from shoplens.functions.times import as_instant, hour_start, later_than, parse_duration_micros
 from shoplens.streaming.sinks import latest_values, write_batch
 
 
+HOUR_MICROS = 3600 * 1_000_000
+
+
 def _window_start(ts: str):
-    return F.date_trunc("hour", F.col(ts))
+    return hour_start(ts)
 
 
 def event_instant(ts: str):
     """The zone-less time read as UTC, as a zoned timestamp.  Watermarks need a
     zoned timestamp; reading the wall time as UTC keeps the result independent of
     the session time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(ts)))
+    return as_instant(ts)
 
 
 def _is_late(ts: str, lateness: str):
-    end = _window_start(ts) + F.expr("INTERVAL 1 HOUR")
-    return F.col("arrived_ts") > end + F.expr(f"INTERVAL {lateness}")
+    """Arrived more than ``lateness`` after the end of the row's one-hour window."""
+    return later_than("arrived_ts", _window_start(ts), HOUR_MICROS + parse_duration_micros(lateness))
 
 
 def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, mode: str = "update"):
@@ -108,12 +111,8 @@ def windowed_category_sales_table(spark: SparkSession, sink_path: str) -> DataFr
 def _delay(lateness: str, margin: str) -> str:
     """Watermark delay: the lateness bound plus a margin, so that no row the
     lateness rule counts is ever behind the watermark."""
-    amount, unit = lateness.split()
-    extra, extra_unit = margin.split()
-    to_minutes = {"second": 1 / 60, "minute": 1, "hour": 60, "day": 1440}
-    minutes = (float(amount) * to_minutes[unit.lower().rstrip("s")]
-               + float(extra) * to_minutes[extra_unit.lower().rstrip("s")])
-    return f"{int(round(minutes))} minutes"
+    seconds = (parse_duration_micros(lateness) + parse_duration_micros(margin)) // 1_000_000
+    return f"{seconds} seconds"
 
 
 WINDOWED_ACTIVITY_COUNTS_SQL = """
