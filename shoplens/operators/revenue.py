@@ -133,17 +133,15 @@ def unpriced_sold_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def category_revenue_share(sales: DataFrame) -> DataFrame:
     """Each category's revenue and its share of all revenue (refunds included).
 
-    The grand total is a one-row aggregate broadcast to the per-category rows, so
-    the category table is never gathered into one partition.
+    The grand total is a scalar subquery over the per-category rows: Spark computes
+    it once and uses it as a value, so there is no join and the category table is
+    never gathered into one partition.
     """
     per_category = (sales.where(F.col("product_category").isNotNull() & F.col("revenue").isNotNull())
                     .groupBy("product_category").agg(F.sum("revenue").alias("revenue")))
-    total = per_category.agg(F.sum("revenue").alias("_total")).withColumn("_k", F.lit(1))
-    return (per_category.withColumn("_k", F.lit(1))
-            .join(F.broadcast(total), "_k")
-            .select("product_category", "revenue",
-                    F.try_divide(F.col("revenue").cast("double"),
-                                 F.col("_total").cast("double")).alias("share")))
+    total = per_category.agg(F.sum("revenue").cast("double")).scalar()
+    return per_category.select("product_category", "revenue",
+                               F.try_divide(F.col("revenue").cast("double"), total).alias("share"))
 
 
 _TOTALS_CTE = """totals AS (

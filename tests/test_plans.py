@@ -46,3 +46,11 @@ def test_no_python_in_relational_queries(spark):
                  "revenue_report_job", "hourly_purchases_job", "read_products", "landing_file_audit"]:
         text = plan(getattr(runners, name)(spark, root))
         assert "EvalPython" not in text and "PythonUDF" not in text, name
+
+
+def test_grand_totals_are_scalar_subqueries_not_joins(spark):
+    root = data_dir("sf0.001")
+    for name in ["category_revenue_share", "approx_top_engaged_users"]:
+        text = plan(getattr(runners, name)(spark, root))
+        assert "NestedLoopJoin" not in text and "Cartesian" not in text, name
+        assert "Subquery" in text, name
