@@ -65,15 +65,13 @@ def _previous_top(spark: SparkSession, top_path: str, batch_id: int) -> DataFram
     if not path_exists(spark, top_path):
         return None
     log = read_changelog(spark, top_path).where(F.col("batch_id") < batch_id)
-    last = log.agg(F.max("batch_id").alias("b"))
-    return log.join(F.broadcast(last), log["batch_id"] == last["b"]).select("user_id", "interactions")
+    return log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar()).select("user_id", "interactions")
 
 
 def top_engaged_users_table(spark: SparkSession, top_path: str) -> DataFrame:
     """The top list written by the latest batch."""
     log = read_changelog(spark, top_path)
-    last = log.agg(F.max("batch_id").alias("b"))
-    return (log.join(F.broadcast(last), log["batch_id"] == last["b"])
+    return (log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar())
             .select("user_id", "interactions").distinct()
             .orderBy(F.desc("interactions"), F.asc("user_id")))
 
