@@ -185,10 +185,11 @@ def ingest_landed_files(spark: SparkSession, lines: DataFrame, target: str, feed
 
 
 def ingested_table(spark: SparkSession, target: str, part: str = "rows") -> DataFrame:
-    """Rows of committed runs only."""
+    """Rows of committed runs only.  The run list grows by one row per run;
+    adaptive execution broadcasts it while it is small."""
     rows = spark.read.option("basePath", f"{target}/{part}").parquet(f"{target}/{part}/run=*")
     runs = _ledger(spark, target).select("run").distinct()
-    return rows.join(F.broadcast(runs), "run", "left_semi").drop("run")
+    return rows.join(runs, "run", "left_semi").drop("run")
 
 
 def ingest_activity_files(spark: SparkSession, lines: DataFrame, target: str) -> str | None:
