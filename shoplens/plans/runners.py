@@ -431,3 +431,11 @@ FROM top"""
 def revenue_report_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Sale and catalog feed lines the revenue job sets aside, with the reason."""
     return jobs.revenue_quarantine(_lines(spark, root))
+
+
+def streaming_late_transaction_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine late sale rows continuously from the sales stream."""
+    out = fresh_dir(spark, "stream-late-sales")
+    _await(windows.start_late_sale_quarantine(_stream(spark, root, "shop_transactions"), f"{out}/late",
+                                              f"{out}/checkpoint"))
+    return windows.late_sale_quarantine_table(spark, f"{out}/late")

@@ -134,3 +134,26 @@ FROM shop_transactions
 WHERE transaction_ts IS NOT NULL AND product_category IS NOT NULL
   AND arrived_ts <= date_trunc('hour', transaction_ts) + INTERVAL 3 HOUR
 GROUP BY 1, 2"""
+
+
+def late_sale_rows(sales_stream: DataFrame, lateness: str = "1 HOUR") -> DataFrame:
+    """Sale rows that reached the table more than ``lateness`` after the sale, with
+    the whole seconds of delay.  Each row is judged on its own, so no state is kept."""
+    from shoplens.functions.times import seconds_between
+    late = later_than("arrived_ts", "transaction_ts", parse_duration_micros(lateness))
+    return (sales_stream.where(F.col("transaction_ts").isNotNull() & late)
+            .withColumn("delay_seconds", seconds_between("transaction_ts", "arrived_ts")))
+
+
+def start_late_sale_quarantine(sales_stream: DataFrame, sink_path: str, checkpoint: str,
+                               lateness: str = "1 HOUR", available_now: bool = True) -> StreamingQuery:
+    """Append late sale rows to a Parquet quarantine table as they arrive.  The
+    file sink records its commits, so each row is written exactly once."""
+    return _start(late_sale_rows(sales_stream, lateness), sink_path, checkpoint, available_now, mode="append")
+
+
+def late_sale_quarantine_table(spark: SparkSession, sink_path: str) -> DataFrame:
+    from pyspark.sql.types import LongType, StructField, StructType
+    from shoplens.schemas import SHOP_TRANSACTIONS
+    schema = StructType(SHOP_TRANSACTIONS.fields + [StructField("delay_seconds", LongType())])
+    return spark.read.schema(schema).parquet(sink_path)

@@ -78,6 +78,7 @@ CASES = {
     "streaming_conversion_rate": conversion.CATEGORY_CONVERSION_RATE_SQL,
     "windowed_activity_counts": windows.WINDOWED_ACTIVITY_COUNTS_SQL,
     "windowed_category_sales": windows.WINDOWED_CATEGORY_SALES_SQL,
+    "streaming_late_transaction_rows": quality.LATE_TRANSACTION_ROWS_SQL,
     "incremental_revenue_totals": revenue.PRODUCT_REVENUE_TOTALS_SQL,
     "incremental_activity_ingest": feeds.READ_USER_ACTIVITY_SQL,
     "incremental_transaction_ingest": feeds.READ_TRANSACTIONS_SQL,

@@ -101,3 +101,17 @@ def test_windows_match_the_lateness_rule(spark, chunks, scratch):
     got = windows.windowed_category_sales_table(spark, f"{scratch}/sales")
     expected = duck(data_dir("odd")).execute(windows.WINDOWED_CATEGORY_SALES_SQL).fetchall()
     assert bag(got.collect()) == bag(expected)
+
+
+def test_late_sale_quarantine_is_exactly_once_across_restarts(spark, chunks, scratch):
+    from shoplens.operators import quality
+    src = os.path.join(scratch, "src")
+    land(chunks["shop_transactions"][:2], src)
+    run(windows.start_late_sale_quarantine(stream_table(spark, src, "shop_transactions", 1),
+                                           f"{scratch}/late", f"{scratch}/ck"))
+    land(chunks["shop_transactions"][2:], src)
+    run(windows.start_late_sale_quarantine(stream_table(spark, src, "shop_transactions", 1),
+                                           f"{scratch}/late", f"{scratch}/ck"))
+    got = windows.late_sale_quarantine_table(spark, f"{scratch}/late")
+    expected = quality.late_transaction_rows(spark.read.parquet(*chunks["shop_transactions"]))
+    assert bag(got.collect()) == bag(expected.collect())
