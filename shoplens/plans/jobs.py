@@ -19,8 +19,8 @@ from shoplens.operators.hourly import peak_hours
 from shoplens.operators.revenue import nest_revenue_report
 from shoplens.sources import feeds
 from shoplens.sources.writers import (
-    category_hour_key, conversion_rate_lines, count_line, revenue_report_lines, write_conversion_rate_lines,
-    write_lines,
+    category_hour_key, conversion_rate_lines, count_line, read_category_hour_lines, read_count_lines,
+    read_revenue_report_lines, revenue_report_lines, write_conversion_rate_lines, write_lines,
 )
 
 
@@ -41,12 +41,13 @@ def engaged_users_from_lines(lines: DataFrame, n: int = 10) -> DataFrame:
 
 
 def engaged_users_job(lines: DataFrame, out_path: str, n: int = 10) -> DataFrame:
-    """Write ``user<TAB>count`` lines of the top ``n`` users in rank order."""
+    """Write ``user<TAB>count`` lines of the top ``n`` users in rank order and
+    return the written lines parsed back."""
     top = engaged_users_from_lines(lines, n)
     write_lines(top.select(count_line(F.col("user_id"), F.col("interactions")).alias("line"),
                            "interactions", "user_id"),
                 out_path, [F.desc("interactions"), F.asc("user_id")])
-    return top
+    return read_count_lines(lines.sparkSession, out_path, "user_id", "interactions")
 
 
 # ------------------------------------------------------------------ conversion
@@ -76,7 +77,9 @@ def conversion_rates_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def conversion_rate_job(lines: DataFrame, out_path: str) -> DataFrame:
-    """Write the label row, then ``JSON category<TAB>JSON rate`` per category."""
+    """Write the label row, then ``JSON category<TAB>JSON rate`` per category.
+    The written lines hold no counts, so the rates are returned as computed;
+    :func:`read_conversion_rate_lines` parses the written file."""
     rates = conversion_rates_from_lines(lines)
     write_conversion_rate_lines(conversion_rate_lines(rates), out_path)
     return rates
@@ -103,11 +106,11 @@ def _write_category_hours(counts: DataFrame, out_path: str) -> None:
 
 
 def hourly_purchases_job(lines: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``Category@HH<TAB>count`` lines; return the counts and, as a side
-    output, the seven-field lines whose time could not be read."""
-    counts = hourly_purchases_from_lines(lines)
-    _write_category_hours(counts, out_path)
-    return counts, feeds.transaction_timestamp_rejects(lines)
+    """Write ``Category@HH<TAB>count`` lines; return the written counts parsed
+    back and, as a side output, the seven-field lines whose time could not be read."""
+    _write_category_hours(hourly_purchases_from_lines(lines), out_path)
+    written = read_category_hour_lines(lines.sparkSession, out_path).orderBy("product_category", "hour")
+    return written, feeds.transaction_timestamp_rejects(lines)
 
 
 def peak_hours_from_lines(lines: DataFrame) -> DataFrame:
@@ -116,10 +119,10 @@ def peak_hours_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def peak_hours_job(lines: DataFrame, out_path: str) -> DataFrame:
-    """Write ``Category@HH<TAB>count`` lines of every category's peak hours."""
-    peaks = peak_hours_from_lines(lines)
-    _write_category_hours(peaks, out_path)
-    return peaks
+    """Write ``Category@HH<TAB>count`` lines of every category's peak hours and
+    return them parsed back."""
+    _write_category_hours(peak_hours_from_lines(lines), out_path)
+    return read_category_hour_lines(lines.sparkSession, out_path)
 
 
 # --------------------------------------------------------------------- revenue
@@ -181,11 +184,12 @@ def revenue_report_from_lines(lines: DataFrame, k: int = 3, strict: bool = False
 
 def revenue_report_job(lines: DataFrame, out_path: str, quarantine_path: str,
                        k: int = 3) -> DataFrame:
-    """Write ``JSON category<TAB>JSON report`` lines and the quarantined lines."""
+    """Write ``JSON category<TAB>JSON report`` lines and the quarantined lines;
+    return the written report parsed back."""
     report = revenue_report_from_lines(lines, k)
     write_lines(revenue_report_lines(report), out_path, ["product_category"])
     revenue_quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
-    return report
+    return read_revenue_report_lines(lines.sparkSession, out_path)
 
 
 ENGAGED_USERS_JOB_SQL = """

@@ -122,3 +122,67 @@ def write_keyed_json(df: DataFrame, path: str, key: str, value: Column,
             F.concat(json_value(F.lit(header[0])), F.lit("\t"), json_value(F.lit(header[1]))).alias("line"))
         body = head.unionByName(body)
     write_lines(body, path, ["_section", *(order or ["_key"])], single_file=single_file)
+
+
+# ------------------------------------------------------------ reading back
+
+_COUNT_LINE = r"^(.*)\t(-?[0-9]+)\z"
+_CATEGORY_HOUR = r"^(.*)@([0-9]{2})\z"
+_KEYED_JSON = r"^(.*?)\t(.*)\z"
+
+
+def read_count_lines(spark, path: str, key: str, value: str) -> DataFrame:
+    """Parse ``key<TAB>count`` lines; the key is everything before the last tab."""
+    line = F.col("line")
+    return read_lines(spark, path).select(
+        F.regexp_extract(line, _COUNT_LINE, 1).alias(key),
+        F.regexp_extract(line, _COUNT_LINE, 2).cast("bigint").alias(value))
+
+
+def read_category_hour_lines(spark, path: str, value: str = "purchases") -> DataFrame:
+    """Parse ``Category@HH<TAB>count`` lines into category, hour and count."""
+    counts = read_count_lines(spark, path, "_key", value)
+    return counts.select(F.regexp_extract("_key", _CATEGORY_HOUR, 1).alias("product_category"),
+                         F.regexp_extract("_key", _CATEGORY_HOUR, 2).cast("int").alias("hour"), value)
+
+
+def _json_string(text: Column) -> Column:
+    return F.get_json_object(F.concat(F.lit('{"v":'), text, F.lit("}")), "$.v")
+
+
+def read_keyed_json_lines(spark, path: str, key: str = "key") -> DataFrame:
+    """Parse ``JSON key<TAB>JSON value`` lines into the key's text and the value's
+    JSON text.  JSON strings escape tabs, so the first tab separates the two."""
+    line = F.col("line")
+    return read_lines(spark, path).select(
+        _json_string(F.regexp_extract(line, _KEYED_JSON, 1)).alias(key),
+        F.regexp_extract(line, _KEYED_JSON, 2).alias("value"))
+
+
+def read_conversion_rate_lines(spark, path: str) -> DataFrame:
+    """Categories and rates from conversion lines, the label row left out."""
+    rows = read_keyed_json_lines(spark, path, "product_category")
+    return (rows.where(F.col("product_category") != CONVERSION_LABELS[0])
+            .select("product_category", F.col("value").cast("double").alias("conversion_rate")))
+
+
+_REPORT_JSON = (f"struct<{REPORT_KEYS[0]}:array<array<string>>,{REPORT_KEYS[1]}:array<array<string>>,"
+                f"{REPORT_KEYS[2]}:array<array<string>>>")
+
+
+def read_revenue_report_lines(spark, path: str) -> DataFrame:
+    """The nested revenue report from its JSON lines."""
+    rows = read_keyed_json_lines(spark, path, "product_category")
+    doc = F.from_json(F.col("value"), _REPORT_JSON)
+    return rows.select(
+        "product_category",
+        F.transform(doc[REPORT_KEYS[0]], lambda x: F.struct(
+            x[0].alias("product_id"), x[1].cast("decimal(28,2)").alias("total_revenue")))
+        .alias("total_revenue_per_product"),
+        F.transform(doc[REPORT_KEYS[1]], lambda x: F.struct(
+            x[0].alias("product_id"), x[1].cast("double").alias("avg_revenue")))
+        .alias("average_revenue_per_product"),
+        F.transform(doc[REPORT_KEYS[2]], lambda x: F.struct(
+            x[0].cast("decimal(28,2)").alias("total_revenue"), x[1].alias("product_id"),
+            x[2].cast("double").alias("avg_revenue"), x[3].cast("decimal(29,2)").alias("profit")))
+        .alias("top_products"))

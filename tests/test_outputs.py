@@ -52,6 +52,9 @@ def test_conversion_lines_parse_back(spark, scratch):
     expected = {r.product_category: r.conversion_rate for r in rates.collect()}
     assert parsed.keys() == expected.keys()
     assert all(abs(parsed[k] - v) <= 1e-12 * abs(v) for k, v in expected.items())
+    from shoplens.sources.writers import read_conversion_rate_lines
+    back = {r.product_category: r.conversion_rate for r in read_conversion_rate_lines(spark, f"{scratch}/rates").collect()}
+    assert back == expected
 
 
 def test_revenue_report_lines_parse_back(spark, scratch):
