@@ -55,9 +55,32 @@ def read_transactions_files(spark: SparkSession, paths: str | list[str]) -> Data
     return feeds.parse_transactions(land_paths(spark, paths))
 
 
-def read_products_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The last entry of each product from catalog CSV files (quoted CSV)."""
-    return feeds.parse_products(feeds.catalog_records(land_paths(spark, paths), feed_only=False))
+# Catalog columns, as named in a catalog file's header line.
+CATALOG_HEADER_NAMES = ("ProductID", "ProductName", "ProductCategory", "Price")
+
+
+def read_products_files(spark: SparkSession, paths: str | list[str], by_header: bool = True) -> DataFrame:
+    """The last entry of each product from catalog CSV files (quoted CSV).
+
+    With ``by_header`` the columns are found by the names in each file's first
+    line, so files may order them differently; a file whose header lacks a column
+    gives null for it.  Otherwise the fields are taken in the standard order.
+    """
+    lines = land_paths(spark, paths)
+    if not by_header:
+        return feeds.parse_products(feeds.catalog_records(lines, feed_only=False))
+    from shoplens.functions.fields import csv_fields
+    headers = lines.where(F.col("line_no") == 1).select(
+        "file_name", *[F.array_position(csv_fields("line"), name).cast("int").alias(f"_pos{i}")
+                       for i, name in enumerate(CATALOG_HEADER_NAMES)])
+    values = F.col("values")
+    rows = (lines.where(F.col("line_no") > 1).join(headers, "file_name")
+            .withColumn("values", csv_fields("line"))
+            .where(F.size(values) == len(CATALOG_HEADER_NAMES)))
+    ordered = rows.select("file_name", "line_no", F.array(*[
+        F.when(F.col(f"_pos{i}") > 0, F.get(values, F.col(f"_pos{i}") - 1))
+        for i in range(len(CATALOG_HEADER_NAMES))]).alias("values"))
+    return feeds.parse_products(ordered)
 
 
 def read_mixed_record_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

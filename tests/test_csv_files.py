@@ -155,3 +155,12 @@ def test_parallel_writer_keeps_order_across_part_files(spark, scratch):
     for name in parts:
         text.extend(open(os.path.join(f"{scratch}/big", name)).read().splitlines())
     assert text == [f"k{i:05d}\t{i % 13}" for i in range(5000)]
+
+
+def test_catalog_files_bind_columns_by_header(spark, tmp_path):
+    # A made-up catalog file whose columns come in another order than usual.
+    path = tmp_path / "catalog.csv"
+    path.write_text('Price,ProductCategory,ProductID,ProductName\n12.50,Toys,p1,"Kite, red"\n3.00,Books,p2,Atlas\n')
+    got = {r.product_id: (r.product_name, r.product_category, str(r.price))
+           for r in read_products_files(spark, str(path)).collect()}
+    assert got == {"p1": ("Kite, red", "Toys", "12.50"), "p2": ("Atlas", "Books", "3.00")}
