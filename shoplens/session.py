@@ -9,8 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job here relies on: ANSI semantics with UTC as the session zone
 # (all shop timestamps are zone-less), adaptive execution to size shuffles and pick
-# broadcast joins from measured runtime sizes, and skew-join splitting for hot keys.
+# broadcast joins from measured runtime sizes, skew-join splitting for hot keys, and
+# RocksDB for streaming state, so per-user and per-product state lives off the JVM
+# heap and spills to local disk, with changelog checkpoints of only what changed.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
