@@ -54,3 +54,16 @@ def test_grand_totals_are_scalar_subqueries_not_joins(spark):
         text = plan(getattr(runners, name)(spark, root))
         assert "NestedLoopJoin" not in text and "Cartesian" not in text, name
         assert "Subquery" in text, name
+
+
+def test_small_catalog_is_broadcast_without_a_hint(spark):
+    df = runners.product_profit(spark, data_dir("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    assert "BroadcastHashJoin" in plan(df)
+
+
+def test_category_map_hashes_the_fact_table_first(spark):
+    df = runners.product_category_map(spark, data_dir("sf0.001"))
+    simple = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    nodes = [line.strip(" +-:") for line in simple.splitlines() if "partial_max(transaction_ts" in line]
+    assert nodes and all(node.startswith("HashAggregate") for node in nodes)
