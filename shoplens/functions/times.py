@@ -34,9 +34,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.floor((epoch_micros(end) - epoch_micros(start)) / MICROS_PER_SECOND).cast("long")
 
 
-def later_than(ts: Column | str, reference: Column | str, micros: int) -> Column:
-    """True when ``ts`` is more than ``micros`` microseconds after ``reference``."""
-    return (epoch_micros(ts) - epoch_micros(reference)) > F.lit(micros)
+def later_than(ts: Column | str, since: Column | str, micros: int) -> Column:
+    """True when ``ts`` is more than ``micros`` microseconds after ``since``."""
+    return (epoch_micros(ts) - epoch_micros(since)) > F.lit(micros)
 
 
 def as_instant(ts: Column | str) -> Column:

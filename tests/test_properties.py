@@ -1,4 +1,4 @@
-"""Generated inputs checked against independent Python references: the standard
+"""Generated inputs checked against independent Python implementations: the standard
 csv module for quoted records, datetime for strict times and integer arithmetic
 for lenient hours.  Each example is a batch of values evaluated in one query."""
 
@@ -67,13 +67,13 @@ lenient = st.builds(
 def test_lenient_hour_matches_arithmetic(spark, batch):
     pattern = re.compile(r"(\d{1,4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})(?!\d)", re.ASCII)
 
-    def reference(text):
+    def expected(text):
         m = pattern.match(text)
         if not m:
             return None
         h, mi, s = (int(x) for x in m.groups()[3:])
         return ((h * 3600 + mi * 60 + s) // 3600) % 24
-    assert evaluate(spark, batch, lenient_hour) == [reference(t) for t in batch]
+    assert evaluate(spark, batch, lenient_hour) == [expected(t) for t in batch]
 
 
 strict = st.builds(
@@ -85,14 +85,14 @@ strict = st.builds(
 @SETTINGS
 @given(st.lists(strict, min_size=1, max_size=60))
 def test_strict_timestamp_matches_datetime(spark, batch):
-    def reference(text):
+    def expected(text):
         if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", text, re.ASCII):
             return None
         try:
             return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
         except ValueError:
             return None
-    assert evaluate(spark, batch, strict_timestamp) == [reference(t) for t in batch]
+    assert evaluate(spark, batch, strict_timestamp) == [expected(t) for t in batch]
 
 
 # Digits are ASCII only; other Unicode digits such as "\u0660" are not amounts.
