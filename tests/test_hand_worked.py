@@ -14,6 +14,8 @@ T = dt.datetime
 
 @pytest.fixture(scope="module")
 def tables(spark):
+    # Made-up shop rows for the test, with odd ones: an unknown spelling, a
+    # null user, a product sold twice, an unsold product and a sale without time.
     a = T(2024, 1, 1)
     activity = spark.createDataFrame([
         ("1", "u1", "browse", "p1", T(2024, 1, 1, 9, 0), a),
