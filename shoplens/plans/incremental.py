@@ -56,7 +56,7 @@ def extend_price_history(spark: SparkSession, target: str, entries: DataFrame) -
     if k is None:
         history = product_price_history(new.dropDuplicates(["catalog_row"]))
     else:
-        stored = spark.read.parquet(f"{target}/generation={k:08d}")
+        stored = read_current(spark, target)
         touched = new.select("product_id").distinct()
         kept = stored.join(touched, "product_id", "left_anti")
         base = (stored.join(touched, "product_id", "left_semi")
@@ -67,8 +67,7 @@ def extend_price_history(spark: SparkSession, target: str, entries: DataFrame) -
 
 
 def price_history_table(spark: SparkSession, target: str) -> DataFrame:
-    k, _ = latest_generation(spark, target)
-    return spark.read.parquet(f"{target}/generation={k:08d}")
+    return read_current(spark, target)
 
 
 # ------------------------------------------------------ revenue totals, merged

@@ -1,16 +1,17 @@
 """Tables kept up to date across runs.
 
-A maintained table lives in a folder of *generations*: ``<path>/generation=<k>/``
-holds the complete table after the k-th change, and ``<path>/commits/<k>.json``
-marks generation k as complete, with what the change covered.  A change writes
-generation k+1 from generation k and the new input, then writes its commit
-marker.  Readers use the latest committed generation, so a run that stops half
-way leaves the table as it was and nothing is ever overwritten or deleted.
+A maintained table lives in a folder of *generations*: each change writes the
+complete new table to a folder of its own, ``<path>/generation=<k>-<attempt>/``,
+and then ``<path>/commits/<k>.json``, which names that folder and notes what the
+change covered.  Readers use the latest committed generation, so a run that stops
+half way leaves the table as it was; its folder is never committed, and a retry
+writes a fresh folder.  Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,15 +49,17 @@ def latest_generation(spark: SparkSession, path: str) -> tuple[int | None, dict]
     return k, gens[k]
 
 
-def generation_path(path: str, k: int) -> str:
-    return f"{path}/generation={k:08d}"
+def generation_path(spark: SparkSession, path: str, k: int) -> str:
+    """Folder of committed generation ``k``."""
+    return f"{path}/{committed_generations(spark, path)[k]['folder']}"
 
 
-def read_generation(spark: SparkSession, path: str, k: int, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(generation_path(path, k))
+def read_generation(spark: SparkSession, path: str, k: int, schema=None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(generation_path(spark, path, k))
 
 
-def read_current(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The latest committed generation, or None when the table has none yet."""
     k, _ = latest_generation(spark, path)
     return None if k is None else read_generation(spark, path, k, schema)
@@ -66,11 +69,12 @@ def commit_generation(spark: SparkSession, path: str, df: DataFrame, note: dict
     """Write ``df`` as the next generation and mark it committed."""
     k, _ = latest_generation(spark, path)
     nxt = 0 if k is None else k + 1
-    df.write.mode("errorifexists").parquet(generation_path(path, nxt))
+    folder = f"generation={nxt:08d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{path}/{folder}")
     fs, marker = _fs(spark, f"{path}/commits/{nxt:08d}.json")
     out = fs.create(marker, False)
     try:
-        out.write(bytearray(json.dumps(note or {}).encode("utf-8")))
+        out.write(bytearray(json.dumps({**(note or {}), "folder": folder}).encode("utf-8")))
     finally:
         out.close()
     return nxt

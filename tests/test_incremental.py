@@ -68,3 +68,16 @@ def test_activity_ingest_in_several_runs(spark, scratch):
         incremental.ingest_activity_files(spark, lines.where(F.col("file_name") < bound), scratch)
     got = incremental.ingested_table(spark, scratch)
     assert bag(got.collect()) == bag(feeds.read_user_activity(lines).collect())
+
+
+def test_a_stopped_merge_leaves_the_table_and_can_be_retried(spark, scratch):
+    products = tables.products(spark, data_dir("odd"))
+    first, second = products.randomSplit([1.0, 1.0], seed=3)
+    incremental.merge_catalog_batch(spark, scratch, first)
+    # A run that stopped after writing its data but before its commit marker.
+    first.write.parquet(f"{scratch}/generation=00000001-stopped")
+    assert bag(incremental.current_catalog_table(spark, scratch).collect()) == \
+        bag(catalog.current_product_catalog(first).collect())
+    incremental.merge_catalog_batch(spark, scratch, second)
+    assert bag(incremental.current_catalog_table(spark, scratch).collect()) == \
+        bag(catalog.current_product_catalog(products).collect())
