@@ -188,7 +188,7 @@ def revenue_report_job(lines: DataFrame, out_path: str, quarantine_path: str,
     return the written report parsed back."""
     report = revenue_report_from_lines(lines, k)
     write_lines(revenue_report_lines(report), out_path, ["product_category"])
-    revenue_quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
+    revenue_quarantine(lines).write.mode("errorifexists").parquet(quarantine_path)
     return read_revenue_report_lines(lines.sparkSession, out_path)
 
 

@@ -47,6 +47,7 @@ def write_lines(df: DataFrame, path: str, order: list | None = None, line: str =
     partition after the upstream work has run in parallel, sorted there and written
     as a single ordered file.  With ``single_file=False`` the lines are range
     partitioned and sorted in parallel, and the part files follow the order.
+    ``path`` must not exist yet: an existing output is never replaced.
     """
     if single_file:
         out = df.repartition(1)
@@ -54,7 +55,7 @@ def write_lines(df: DataFrame, path: str, order: list | None = None, line: str =
             out = out.sortWithinPartitions(*order)
     else:
         out = df.orderBy(*order) if order else df
-    out.select(line).write.mode("overwrite").text(path)
+    out.select(line).write.mode("errorifexists").text(path)
 
 
 def read_lines(spark, path: str) -> DataFrame:
