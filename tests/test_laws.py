@@ -96,3 +96,31 @@ def test_results_do_not_depend_on_partitioning(spark, odd, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_unpriced_products_have_zero_price_in_profit(spark, odd):
+    sales, catalog_rows = tables.shop_transactions(spark, odd), tables.products(spark, odd)
+    unpriced = {r.product_id for r in revenue.unpriced_sold_products(sales, catalog_rows).collect()}
+    priced = revenue.product_profit(sales, catalog_rows).collect()
+    assert unpriced and all(r.price == 0 for r in priced if r.product_id in unpriced)
+    assert all(r.profit == r.total_revenue - r.price for r in priced)
+
+
+def test_orphans_are_exactly_the_uncategorised_active_products(spark, odd):
+    from shoplens.operators import conversion
+    from shoplens.operators.categories import product_category_map
+    activity, sales = tables.activity_log(spark, odd), tables.shop_transactions(spark, odd)
+    orphans = {r.product_id for r in conversion.orphan_activity_products(
+        activity, sales, tables.products(spark, odd)).collect()}
+    mapped = {r.product_id for r in product_category_map(sales).collect()}
+    active = {r.product_id for r in activity.where("product_id IS NOT NULL").select("product_id").distinct().collect()}
+    assert orphans == active - mapped
+
+
+def test_mismatches_never_exceed_sales(spark, odd):
+    from shoplens.operators import catalog
+    sales = tables.shop_transactions(spark, odd)
+    mismatched = catalog.category_mismatch_with_catalog(sales, tables.products(spark, odd))
+    total = mismatched.agg(F.sum("sales")).first()[0] or 0
+    assert total <= sales.where("product_id IS NOT NULL AND product_category IS NOT NULL").count()
+    assert mismatched.where("sale_category = catalog_category").count() == 0
