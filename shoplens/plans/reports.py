@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.catalog import current_product_catalog
-from shoplens.session import shared_dir
+from shoplens.session import fresh_dir
 from shoplens.operators.conversion import (
     attach_category, categories_with_interactions, product_activity_counts,
 )
@@ -20,17 +20,20 @@ def category_dashboard(activity: DataFrame, sales: DataFrame, catalog: DataFrame
 
     The sales table is read once: it is reduced to one row per (category, product,
     hour of day) holding row counts, revenue and the latest sale time, which is
-    checkpointed to the shared folder; every part of the dashboard -- totals,
-    hourly peaks, the product category map and product profits -- is derived from
-    that small table, and every join meets category- or product-sized tables only.
-    Building the dashboard therefore runs that aggregation eagerly.
+    written as a Parquet table in a fresh folder below the shared folder; every
+    part of the dashboard -- totals, hourly peaks, the product category map and
+    product profits -- is read from that small table, and every join meets
+    category- or product-sized tables only.  Building the dashboard therefore runs
+    that aggregation eagerly.
     """
-    shared_dir(activity.sparkSession)
-    cells = (sales.where(F.col("product_category").isNotNull())
-             .groupBy("product_category", "product_id", F.hour("transaction_ts").alias("hour"))
-             .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"),
-                  F.count("revenue").alias("revenue_rows"), F.max("transaction_ts").alias("last_ts"))
-             .checkpoint())
+    spark = activity.sparkSession
+    folder = fresh_dir(spark, "dashboard-cells")
+    (sales.where(F.col("product_category").isNotNull())
+     .groupBy("product_category", "product_id", F.hour("transaction_ts").alias("hour"))
+     .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"),
+          F.count("revenue").alias("revenue_rows"), F.max("transaction_ts").alias("last_ts"))
+     .write.parquet(folder))
+    cells = spark.read.parquet(folder)
     base = (cells.groupBy("product_category")
             .agg(F.sum("rows").alias("sales"), F.sum("revenue").alias("revenue")))
     hourly = (cells.where(F.col("hour").isNotNull())
