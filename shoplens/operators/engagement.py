@@ -38,22 +38,23 @@ def top_engaged_users(activity: DataFrame, n: int = 10) -> DataFrame:
 def engaged_user_purchases(activity: DataFrame, sales: DataFrame, n: int = 10) -> DataFrame:
     """For the ``n`` most engaged users, their sales rows, spend and purchase events.
 
-    The top list has at most ``n`` rows, a proven bound, so it is broadcast to
-    restrict both fact tables before they are aggregated.
+    The activity log is read once: purchase events are counted in the same
+    per-user aggregate that ranks the users.  The top list has at most ``n`` rows,
+    a proven bound, so it is broadcast to restrict the sales table before that is
+    aggregated.
     """
-    top = F.broadcast(top_engaged_users(activity, n))
+    counts = (activity.where(F.col("user_id").isNotNull())
+              .groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("interactions"),
+                   F.count_if(is_purchase()).alias("purchase_events")))
+    top = F.broadcast(top_n(counts, n))
     bought = (sales.join(top.select("user_id"), "user_id", "left_semi")
               .groupBy("user_id")
               .agg(F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("spend")))
-    purchase_events = (activity.where(is_purchase())
-                       .join(top.select("user_id"), "user_id", "left_semi")
-                       .groupBy("user_id").agg(F.count(F.lit(1)).alias("purchase_events")))
     return (top.join(F.broadcast(bought), "user_id", "left")
-            .join(F.broadcast(purchase_events), "user_id", "left")
             .select("user_id", "interactions",
                     F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"),
-                    "spend",
-                    F.coalesce("purchase_events", F.lit(0)).cast("bigint").alias("purchase_events")))
+                    "spend", F.col("purchase_events").cast("bigint").alias("purchase_events")))
 
 
 def user_engagement_profile(activity: DataFrame, sales: DataFrame) -> DataFrame:
