@@ -39,6 +39,7 @@ def merge_catalog_batch(spark: SparkSession, target: str, batch: DataFrame) -> i
 
 
 def current_catalog_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current-catalog table as of its latest merge."""
     return read_current(spark, target, PRODUCTS)
 
 
@@ -67,6 +68,7 @@ def extend_price_history(spark: SparkSession, target: str, entries: DataFrame) -
 
 
 def price_history_table(spark: SparkSession, target: str) -> DataFrame:
+    """The price-history table as of its latest extension."""
     return read_current(spark, target)
 
 
@@ -137,6 +139,7 @@ def update_revenue_totals(spark: SparkSession, target: str, sales: DataFrame,
 
 
 def revenue_totals_table(spark: SparkSession, target: str) -> DataFrame:
+    """The revenue totals as of the last merged batch."""
     return read_current(spark, target, TOTALS_SCHEMA)
 
 

@@ -42,6 +42,7 @@ def committed_generations(spark: SparkSession, path: str) -> dict[int, dict]:
 
 
 def latest_generation(spark: SparkSession, path: str) -> tuple[int | None, dict]:
+    """The newest committed generation number and its note, or (None, {})."""
     gens = committed_generations(spark, path)
     if not gens:
         return None, {}
@@ -55,6 +56,7 @@ def generation_path(spark: SparkSession, path: str, k: int) -> str:
 
 
 def read_generation(spark: SparkSession, path: str, k: int, schema=None) -> DataFrame:
+    """Committed generation ``k`` of the table at ``path``."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(generation_path(spark, path, k))
 

@@ -15,6 +15,7 @@ from shoplens.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` in the folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -24,18 +25,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def activity_log(spark: SparkSession, root: str) -> DataFrame:
+    """The activity log: one row per logged user action."""
     return read_table(spark, root, "activity_log")
 
 
 def shop_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The sales table: one row per sale of one product."""
     return read_table(spark, root, "shop_transactions")
 
 
 def products(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog feed: one row per catalog entry."""
     return read_table(spark, root, "products")
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines of the landed feed files."""
     return read_table(spark, root, "landing_lines")
 
 

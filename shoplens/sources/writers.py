@@ -35,6 +35,7 @@ def category_hour_key(category: Column, hour: Column) -> Column:
 
 
 def keyed_json_line(key: Column, value_json: Column) -> Column:
+    """``JSON key<TAB>value`` where ``value_json`` is already JSON text."""
     return F.concat(json_value(key), F.lit("\t"), value_json)
 
 

@@ -34,6 +34,7 @@ def start_user_interaction_counts(activity_stream: DataFrame, sink_path: str, ch
 
 
 def user_interaction_counts_table(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Current activity count of every user from the changelog."""
     return latest_values(spark, sink_path, ["user_id"], ["interactions"])
 
 
@@ -79,6 +80,7 @@ def top_engaged_users_table(spark: SparkSession, top_path: str) -> DataFrame:
 # ------------------------------------------------------ category hour counts
 
 def category_hour_updates(sales_stream: DataFrame) -> DataFrame:
+    """Running sales per (category, hour of day), late rows included."""
     return (sales_stream.where(F.col("transaction_ts").isNotNull() & F.col("product_category").isNotNull())
             .groupBy("product_category", F.hour("transaction_ts").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("purchases")))
@@ -92,6 +94,7 @@ def start_category_hour_counts(sales_stream: DataFrame, sink_path: str, checkpoi
 
 
 def category_hour_counts_table(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Current sales count per (category, hour) from the changelog."""
     return latest_values(spark, sink_path, ["product_category", "hour"], ["purchases"])
 
 

@@ -105,6 +105,7 @@ def start_windowed_category_sales(sales_stream: DataFrame, sink_path: str, check
 
 
 def windowed_category_sales_table(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Current sales and revenue per (category, window) from the changelog."""
     return latest_values(spark, sink_path, ["product_category", "window_start"], ["sales", "revenue"])
 
 
@@ -153,6 +154,7 @@ def start_late_sale_quarantine(sales_stream: DataFrame, sink_path: str, checkpoi
 
 
 def late_sale_quarantine_table(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The late sale rows written by the quarantine stream."""
     from pyspark.sql.types import LongType, StructField, StructType
     from shoplens.schemas import SHOP_TRANSACTIONS
     schema = StructType(SHOP_TRANSACTIONS.fields + [StructField("delay_seconds", LongType())])
