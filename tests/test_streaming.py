@@ -115,3 +115,37 @@ def test_late_sale_quarantine_is_exactly_once_across_restarts(spark, chunks, scr
     got = windows.late_sale_quarantine_table(spark, f"{scratch}/late")
     expected = quality.late_transaction_rows(spark.read.parquet(*chunks["shop_transactions"]))
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_conversion_resumes_after_a_stop(spark, chunks, scratch):
+    acts, sales = os.path.join(scratch, "acts"), os.path.join(scratch, "sales")
+    land(chunks["activity_log"][:2], acts)
+    land(chunks["shop_transactions"][:1], sales)
+
+    def start():
+        return counts.start_conversion_rate(stream_table(spark, acts, "activity_log", 1),
+                                            stream_table(spark, sales, "shop_transactions", 1),
+                                            f"{scratch}/sink", f"{scratch}/ck")
+    run(start())
+    land(chunks["activity_log"][2:], acts)
+    land(chunks["shop_transactions"][1:], sales)
+    run(start())
+    got = counts.conversion_rate_table(spark, f"{scratch}/sink")
+    expected = conversion.category_conversion_rate(spark.read.parquet(*chunks["activity_log"]),
+                                                   spark.read.parquet(*chunks["shop_transactions"]))
+    assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_windows_resume_after_a_stop(spark, chunks, scratch):
+    src = os.path.join(scratch, "src")
+    land(chunks["activity_log"][:2], src)
+
+    def start():
+        return windows.start_windowed_activity_counts(stream_table(spark, src, "activity_log", 1),
+                                                      f"{scratch}/sink", f"{scratch}/late", f"{scratch}/ck")
+    run(start())
+    land(chunks["activity_log"][2:], src)
+    run(start())
+    got = windows.windowed_activity_counts_table(spark, f"{scratch}/sink", f"{scratch}/late")
+    expected = duck(data_dir("odd")).execute(windows.WINDOWED_ACTIVITY_COUNTS_SQL).fetchall()
+    assert bag(got.collect()) == bag(expected)
