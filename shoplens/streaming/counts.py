@@ -50,15 +50,20 @@ def start_top_engaged_users(activity_stream: DataFrame, counts_path: str, top_pa
     ranks at most ``n`` + changed-users rows, never the whole user table.
     """
     def sink(updates: DataFrame, batch_id: int) -> None:
+        # The batch feeds two writes; keep it for the length of this call only.
         spark = updates.sparkSession
-        write_batch(updates, batch_id, counts_path)
-        candidates = updates.select("user_id", "interactions")
-        previous = _previous_top(spark, top_path, batch_id)
-        if previous is not None:
-            candidates = candidates.unionByName(previous)
-        best = (candidates.groupBy("user_id").agg(F.max("interactions").alias("interactions"))
-                .orderBy(F.desc("interactions"), F.asc("user_id")).limit(n))
-        write_batch(best, batch_id, top_path)
+        updates.persist()
+        try:
+            write_batch(updates, batch_id, counts_path)
+            candidates = updates.select("user_id", "interactions")
+            previous = _previous_top(spark, top_path, batch_id)
+            if previous is not None:
+                candidates = candidates.unionByName(previous)
+            best = (candidates.groupBy("user_id").agg(F.max("interactions").alias("interactions"))
+                    .orderBy(F.desc("interactions"), F.asc("user_id")).limit(n))
+            write_batch(best, batch_id, top_path)
+        finally:
+            updates.unpersist()
     return _start(user_count_updates(activity_stream), sink, checkpoint, available_now)
 
 
