@@ -164,3 +164,25 @@ def test_catalog_files_bind_columns_by_header(spark, tmp_path):
     got = {r.product_id: (r.product_name, r.product_category, str(r.price))
            for r in read_products_files(spark, str(path)).collect()}
     assert got == {"p1": ("Kite, red", "Toys", "12.50"), "p2": ("Atlas", "Books", "3.00")}
+
+
+def test_landing_dirty_files_round_trips_exactly(spark, tmp_path):
+    from conftest import data_dir
+    from helpers import bag
+    from shoplens.plans import jobs
+    from shoplens.sources import tables
+    from shoplens.sources.files import land_files
+    lines = tables.landing_lines(spark, data_dir("odd"))
+    pdf = lines.toPandas().sort_values(["file_name", "line_no"])
+    for name, group in pdf.groupby("file_name"):
+        # Rows equal in file name and line number are copies; a file holds each line once.
+        texts = group.drop_duplicates("line_no").sort_values("line_no")["line"]
+        target = tmp_path / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(texts) + "\n")
+    landed = land_files(spark, str(tmp_path))
+    assert bag(landed.collect()) == bag(lines.dropDuplicates(["file_name", "line_no"]).collect())
+    from_files = jobs.engaged_users_from_lines(landed).collect()
+    from_table = jobs.engaged_users_from_lines(lines.dropDuplicates(["file_name", "line_no"])).collect()
+    assert [tuple(r) for r in from_files] == [tuple(r) for r in from_table]
