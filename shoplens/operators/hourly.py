@@ -95,6 +95,28 @@ def category_hour_reconciliation(sales: DataFrame) -> DataFrame:
             .withColumn("difference", F.col("hourly_rows") - F.col("revenue_rows")))
 
 
+def reconciliation_by_arrival_day(sales: DataFrame) -> DataFrame:
+    """The hourly-versus-revenue reconciliation per category and calendar day of
+    arrival: which days' deliveries carried sales without a time, or without a
+    product or revenue.  Arrival time is never missing, so every row has a day."""
+    hourly = F.count_if(F.col("transaction_ts").isNotNull())
+    revenue = F.count_if(F.col("product_id").isNotNull() & F.col("revenue").isNotNull())
+    return (sales.where(F.col("product_category").isNotNull())
+            .groupBy("product_category", F.to_date("arrived_ts").alias("arrival_date"))
+            .agg(F.count(F.lit(1)).alias("all_rows"), hourly.alias("hourly_rows"),
+                 revenue.alias("revenue_rows"))
+            .withColumn("difference", F.col("hourly_rows") - F.col("revenue_rows")))
+
+
+RECONCILIATION_BY_ARRIVAL_DAY_SQL = """
+SELECT product_category, CAST(arrived_ts AS DATE) AS arrival_date, count(*) AS all_rows,
+       count(*) FILTER (WHERE transaction_ts IS NOT NULL) AS hourly_rows,
+       count(*) FILTER (WHERE product_id IS NOT NULL AND revenue IS NOT NULL) AS revenue_rows,
+       count(*) FILTER (WHERE transaction_ts IS NOT NULL)
+         - count(*) FILTER (WHERE product_id IS NOT NULL AND revenue IS NOT NULL) AS difference
+FROM shop_transactions WHERE product_category IS NOT NULL
+GROUP BY 1, 2"""
+
 PURCHASES_BY_CATEGORY_HOUR_SQL = """
 SELECT product_category, CAST(hour(transaction_ts) AS INTEGER) AS hour, count(*) AS purchases
 FROM shop_transactions

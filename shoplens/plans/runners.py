@@ -129,6 +129,11 @@ def category_hour_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return hourly.category_hour_reconciliation(t.shop_transactions(spark, root))
 
 
+def category_reconciliation_by_arrival_day(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly-versus-revenue reconciliation per category and arrival day."""
+    return hourly.reconciliation_by_arrival_day(t.shop_transactions(spark, root))
+
+
 def product_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per (category, product): revenue sum, sale rows and average revenue per row."""
     return revenue.product_revenue_totals(t.shop_transactions(spark, root))

@@ -124,3 +124,11 @@ def test_mismatches_never_exceed_sales(spark, odd):
     total = mismatched.agg(F.sum("sales")).first()[0] or 0
     assert total <= sales.where("product_id IS NOT NULL AND product_category IS NOT NULL").count()
     assert mismatched.where("sale_category = catalog_category").count() == 0
+
+
+def test_arrival_day_reconciliation_sums_to_the_category_one(spark, odd):
+    sales = tables.shop_transactions(spark, odd)
+    daily = (hourly.reconciliation_by_arrival_day(sales).groupBy("product_category")
+             .agg(*[F.sum(c).alias(c) for c in ["all_rows", "hourly_rows", "revenue_rows", "difference"]]))
+    cols = ["product_category", "all_rows", "hourly_rows", "revenue_rows", "difference"]
+    assert bag(daily.select(*cols).collect()) == bag(hourly.category_hour_reconciliation(sales).select(*cols).collect())

@@ -33,6 +33,7 @@ CASES = {
     "daily_category_sales": hourly.DAILY_CATEGORY_SALES_SQL,
     "activity_by_hour": hourly.ACTIVITY_BY_HOUR_SQL,
     "category_hour_reconciliation": hourly.CATEGORY_HOUR_RECONCILIATION_SQL,
+    "category_reconciliation_by_arrival_day": hourly.RECONCILIATION_BY_ARRIVAL_DAY_SQL,
     "product_revenue_totals": revenue.PRODUCT_REVENUE_TOTALS_SQL,
     "product_profit": revenue.PRODUCT_PROFIT_SQL,
     "top_profit_products": revenue.TOP_PROFIT_PRODUCTS_SQL,
