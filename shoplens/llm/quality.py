@@ -18,7 +18,7 @@ from shoplens.llm.tokens import SAME, WORD_BYTE, Texts, covered, mixed, pieces,
 
 #: Largest share of a text's word characters inside n-grams that occur more than once.
 #: Longer repeats are rarer in ordinary prose, so less of them is allowed.
-MOST_REPEATED = {5: 0.20, 7: 0.17, 10: 0.15}
+MOST_REPEATED = {5: 0.25, 7: 0.22, 10: 0.21}
 #: Largest share of word characters on lines that repeat an earlier line.
 MOST_IN_REPEATED_LINES = 0.20
 #: Largest number of symbols per word.
@@ -26,6 +26,8 @@ MOST_SYMBOLS = 0.5
 #: Largest share of words written in capital letters only, and of words that are a lone bar.
 MOST_CAPITALS = 0.5
 MOST_BARS = 0.2
+#: Largest share of words that only say the word before them again.
+MOST_STUTTER = 0.3
 LEAST_WORDS = 10
 
 SYMBOLS = np.zeros(256, np.int64)
@@ -96,6 +98,9 @@ def measured(column: pa.Array) -> dict[str, np.ndarray]:
     failed |= _share(_sums(shouted, texts.first, texts.last), n_words) > MOST_CAPITALS
     failed |= _share(_sums(bars, texts.first, texts.last), n_words) > MOST_BARS
     failed |= _share(out["n_symbols"], n_words) > MOST_SYMBOLS
+    same = np.zeros(len(hashes), bool)
+    same[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
+    failed |= _share(_sums(same, texts.first, texts.last), n_words) > MOST_STUTTER
     out["base_failed"] = (n_words < LEAST_WORDS) | (100 * out["n_repeat_words"] > 20 * n_words)
     out["kept"] = ~(failed | out["base_failed"])
     return out
