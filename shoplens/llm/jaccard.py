@@ -1,9 +1,10 @@
 """Groups of near-duplicate texts by an n-gram Jaccard join.
 
-A text is the set of its distinct five-word shingles.  All shingles have one global order,
-rare ones first.  Two sets that are similar enough share a shingle among the first few of
-both, so only those prefixes are joined.  Sizes, positions and the spread of the remaining
-shingles rule out most pairs; the others are compared once, exactly.
+A text is the set of its distinct five-word shingles.  Texts too few of whose shingles occur
+elsewhere have no near duplicate.  The shingles of the others have one global order, rare
+ones first.  Two sets that are similar enough share a shingle among the first few of both, so
+only those prefixes are joined.  Sizes, positions and the spread of the remaining shingles
+rule out most pairs; the others are compared once, exactly.
 
 Texts with equal sets are one node from the start.  Shared prefix shingles connect the nodes
 to candidate groups, and each group is searched for links from text to text: a text already
@@ -30,8 +31,11 @@ PERCENT = 80
 #: More cells tell frequent shingles better from rare ones; the result is the same.
 COUNT_CELLS = 1 << 22
 _BLOCK = 1 << 16
-#: Prefix shingles that are matched together in one group, 24 bytes each.
+#: Prefix shingles that are matched together in one group, 24 bytes each; of all shingles, four times as many.
 GROUP_SIZE = 1_000_000
+#: Bits of a shingle's hash that count when looking for shared ones; equal bits by chance only
+#: leave a text in that has no link.
+TOKEN_BITS = 44
 #: A task sends at most so many texts of one shingle to the shingle's group.
 FEW = 8
 #: Shingles of the texts that one task compares with each other at a time.
@@ -59,26 +63,145 @@ def _least_common(n):
 
 
 def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every text, and at the end the task's shingle counts in blocks of cells."""
-    schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int64()),
-                        ("block", pa.int32()), ("counts", pa.binary())])
-    counts = np.zeros(COUNT_CELLS, np.uint32)
+    """Node and number of shingles of every text."""
     for batch in batches:
         for piece in pieces(batch, "text"):
             sets = shingle_sets(piece.column("text"))
-            cells = np.concatenate([*sets, np.zeros(0, np.uint64)]) & np.uint64(COUNT_CELLS - 1)
-            np.add.at(counts, cells.astype(np.int64), 1)
-            none = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array([node_of(x) if len(x) else None for x in sets], pa.int64()),
-                 pa.array([len(x) for x in sets], pa.int64()), *none], schema=schema)
+                 pa.array([len(x) for x in sets], pa.int64())], ["doc_id", "node", "n"])
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, compressed."""
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes(), 1)
+
+
+def _from_planes(data: bytes, kind: type, size: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(-1, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _dealt_shingles(groups: int):
+    """All shingles, packed by group; about four bytes each.
+
+    Shingles of several texts in one task are known to be shared: they are counted there, and
+    their group gets one mark instead of all the texts.
+    """
+    def packed(held: list[tuple[int, np.ndarray]]) -> Iterator[dict]:
+        nodes = np.array([node for node, _ in held], np.int64)
+        text = np.repeat(np.arange(len(held)), [len(x) for _, x in held])
+        tokens = np.concatenate([x for _, x in held]) >> np.uint64(64 - TOKEN_BITS)
+        order = np.argsort(tokens, kind="stable")
+        tokens, text = tokens[order], text[order]
+        new = np.concatenate([[True], tokens[1:] != tokens[:-1]])
+        count = np.diff(np.append(np.flatnonzero(new), len(tokens)))
+        several = np.repeat(count > 1, count)
+        shared = np.bincount(text[several], minlength=len(held))
+        found = np.flatnonzero(shared)
+        yield {"group": int(nodes[0] % groups), "nodes": nodes[found].tobytes(), "size": 0,
+               "shared": shared[found].astype(np.int64).tobytes()}
+        keep = ~several | new
+        tokens, text = tokens[keep], np.where(several, len(held), text)[keep]
+        group = (tokens % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(groups + 1))
+        for number in np.flatnonzero(np.diff(ends)):
+            at = order[ends[number]:ends[number + 1]]
+            steps = np.diff(tokens[at] // np.uint64(groups), prepend=np.uint64(0))
+            used, place = np.unique(text[at], return_inverse=True)
+            own = np.append(nodes, 0)[used]
+            yield {"group": int(number), "nodes": own.tobytes(), "tokens": _planes(steps),
+                   "texts": _planes(place.astype(np.uint32)), "size": len(at)}
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[int, np.ndarray]] = []
+        seen: set[int] = set()
+        size = 0
+
+        def flushed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist(list(packed(held)), _DEALT)
+
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                for shingles in shingle_sets(piece.column("text")):
+                    if len(shingles) and (node := node_of(shingles)) not in seen:
+                        seen.add(node)
+                        held.append((node, shingles))
+                        size += len(shingles)
+                if size > 4 * GROUP_SIZE:
+                    yield flushed()
+                    held, seen, size = [], set(), 0
+        if held:
+            yield flushed()
+
+    return dealt
+
+
+_DEALT = pa.schema([("group", pa.int32()), ("nodes", pa.binary()), ("shared", pa.binary()),
+                    ("tokens", pa.binary()), ("texts", pa.binary()), ("size", pa.int64())])
+
+
+def _group_shared(table: pa.Table) -> pa.Table:
+    """How many of each node's shingles in one group other nodes have too."""
+    tokens, nodes, known = [], [], []
+    for part in table.select(["nodes", "shared", "tokens", "texts", "size"]).to_pylist():
+        own = np.frombuffer(part["nodes"], np.int64)
+        if part["size"]:
+            tokens.append(np.cumsum(_from_planes(part["tokens"], np.uint64, part["size"])))
+            nodes.append(own[_from_planes(part["texts"], np.uint32, part["size"])])
+        else:
+            known.append(pa.table({"node": own, "shared": np.frombuffer(part["shared"], np.int64)}))
+    if tokens:
+        token, node = np.concatenate(tokens), np.concatenate(nodes)
+        order = np.argsort(token, kind="stable")
+        token, node = token[order], node[order]
+        first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+        count = np.diff(np.append(first, len(token)))
+        # Equal texts in different tasks are one node and share nothing with each other; 0 is a mark.
+        low, high = np.minimum.reduceat(node, first), np.maximum.reduceat(node, first)
+        marked = np.bitwise_or.reduceat(node == 0, first)
+        node = node[np.repeat((low != high) | marked, count)]
+        node, count = np.unique(node[node != 0], return_counts=True)
+        known.append(pa.table({"node": node, "shared": count}))
+    return pa.concat_tables(known)
+
+
+def possible_nodes(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, doc_id, n) of texts that may have a link: other texts have enough of their shingles.
+
+    A similar text has at least ``PERCENT`` of them, so no text left out has a link.
+    """
+    nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
+    total = texts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    groups = int(total // (4 * GROUP_SIZE)) + 1
+    counts = (documents.select("text").mapInArrow(
+        _dealt_shingles(groups), "group int, nodes binary, shared binary, tokens binary, texts binary, size long")
+        .groupBy("group").applyInArrow(_group_shared, "node long, shared long"))
+    enough = counts.groupBy("node").agg(F.sum("shared").alias("shared"))
+    return nodes.join(enough, "node").where(100 * F.col("shared") >= PERCENT * F.col("n")).drop("shared")
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The task's shingle counts in blocks of cells."""
+    counts = np.zeros(COUNT_CELLS, np.uint32)
+    for batch in batches:
+        for piece in _unpacked(batch):
+            cells = np.concatenate([*shingle_sets(piece), np.zeros(0, np.uint64)]) & np.uint64(COUNT_CELLS - 1)
+            np.add.at(counts, cells.astype(np.int64), 1)
     packer = zstandard.ZstdCompressor(level=1)
     for block in range(COUNT_CELLS // _BLOCK):
         part = counts[block * _BLOCK:(block + 1) * _BLOCK]
         if part.any():
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.nulls(1, pa.int64()) for _ in range(3)), pa.array([block], pa.int32()),
-                 pa.array([packer.compress(part.tobytes())], pa.binary())], schema=schema)
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([block], pa.int32()), "counts": [packer.compress(part.tobytes())]})
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.Array]:
+    """The texts of packed rows, some at a time."""
+    for at in range(0, batch.num_rows, 500):
+        yield pa.array([zstandard.decompress(x) for x in batch.column("packed").slice(at, 500).to_pylist()],
+                       pa.large_binary())
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +249,8 @@ def _prefixes(levels: np.ndarray, groups: int):
         held, size = [], 0
         seen: set[int] = set()
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                for shingles in shingle_sets(piece.column("text")):
+            for piece in _unpacked(batch):
+                for shingles in shingle_sets(piece):
                     n = len(shingles)
                     node = node_of(shingles) if n else 0
                     if not n or node in seen:
@@ -171,21 +294,23 @@ def _matched(table: pa.Table) -> pa.Table:
     return pa.table({"token": token.view(np.int64), "node": node, "n": n, "place": place})
 
 
-def prefix_matches(documents: DataFrame, profile: DataFrame) -> DataFrame:
-    """(token, node, n, place): prefix shingles that different texts share."""
-    spark = documents.sparkSession
+def prefix_matches(packed: DataFrame, total: int) -> DataFrame:
+    """(token, node, n, place): prefix shingles that different texts of ``packed`` (node, packed) share.
+
+    ``total`` is the number of all their shingles.
+    """
+    spark = packed.sparkSession
     levels = np.zeros(COUNT_CELLS, np.uint8)
-    counted = profile.where("block IS NOT NULL").select("block", "counts").repartition("block")
+    counted = packed.select("packed").mapInArrow(_counted, "block int, counts binary").repartition("block")
     for block, part in counted.mapInArrow(_summed, "block int, levels binary").collect():  # one byte a cell
         levels[block * _BLOCK:(block + 1) * _BLOCK] = np.frombuffer(part, np.uint8)
     shared_levels = spark.sparkContext.broadcast(levels)
-    size = profile.agg(F.coalesce(F.sum(F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1), F.lit(0))).first()[0]
-    groups = int(size // GROUP_SIZE) + 1
+    groups = int(total * (100 - PERCENT) // 100 // GROUP_SIZE) + 1
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _prefixes(shared_levels.value, groups)(batches)
 
-    return (documents.select("text").mapInArrow(prefixes, "group int, shared boolean, tokens binary, texts binary")
+    return (packed.select("packed").mapInArrow(prefixes, "group int, shared boolean, tokens binary, texts binary")
             .groupBy("group").applyInArrow(_matched, "token long, node long, n int, place int"))
 
 
@@ -324,16 +449,16 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     texts are in one group; further columns are ignored.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    profile = saved(rows.mapInArrow(_profiled, "doc_id long, node long, n long, block int, counts binary"), "shingles")
-    texts = profile.where("block IS NULL").select("doc_id", "node", "n")
-    matches = saved(prefix_matches(rows, profile), "prefix-matches")
-    nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    needed = nodes.join(matches.select("node").distinct(), "node")
+    texts = saved(rows.mapInArrow(_profiled, "doc_id long, node long, n long"), "shingles")
+    possible = saved(possible_nodes(rows, texts), "possible")
     packed = saved(
-        rows.alias("d").join(needed.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")))
+        rows.alias("d").join(possible.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")))
         .select("node", "text").mapInArrow(_packed_sets, "node long, packed binary").dropDuplicates(["node"]),
         "packed-texts")
-    labels = linked_nodes(matches, texts.where("node IS NOT NULL").select("node", "n").distinct(), packed)
+    total = possible.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    matches = saved(prefix_matches(packed, total), "prefix-matches")
+    labels = linked_nodes(matches, possible.select("node", "n"), packed)
+    nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     grouped = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     ids = grouped.select("node", "component").join(smallest, "component").select("node", "component_id")
