@@ -33,6 +33,11 @@ COUNT_CELLS = 1 << 22
 _BLOCK = 1 << 16
 #: Prefix shingles that are matched together in one group, 24 bytes each; of all shingles, four times as many.
 GROUP_SIZE = 1_000_000
+#: Texts whose counts of shared shingles are added up in one group.
+NODES = 50_000
+#: Bits of the filter that picks the texts to compare out of all; it takes an eighth in bytes.
+#: When it fills up, more texts than needed are moved, and none is missed.
+FILTER_BITS = 1 << 26
 #: Bits of a shingle's hash that count when looking for shared ones; equal bits by chance only
 #: leave a text in that has no link.
 TOKEN_BITS = 44
@@ -142,29 +147,51 @@ _DEALT = pa.schema([("group", pa.int32()), ("nodes", pa.binary()), ("shared", pa
                     ("tokens", pa.binary()), ("texts", pa.binary()), ("size", pa.int64())])
 
 
-def _group_shared(table: pa.Table) -> pa.Table:
-    """How many of each node's shingles in one group other nodes have too."""
-    tokens, nodes, known = [], [], []
-    for part in table.select(["nodes", "shared", "tokens", "texts", "size"]).to_pylist():
-        own = np.frombuffer(part["nodes"], np.int64)
-        if part["size"]:
-            tokens.append(np.cumsum(_from_planes(part["tokens"], np.uint64, part["size"])))
-            nodes.append(own[_from_planes(part["texts"], np.uint32, part["size"])])
-        else:
-            known.append(pa.table({"node": own, "shared": np.frombuffer(part["shared"], np.int64)}))
-    if tokens:
-        token, node = np.concatenate(tokens), np.concatenate(nodes)
-        order = np.argsort(token, kind="stable")
-        token, node = token[order], node[order]
-        first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
-        count = np.diff(np.append(first, len(token)))
-        # Equal texts in different tasks are one node and share nothing with each other; 0 is a mark.
-        low, high = np.minimum.reduceat(node, first), np.maximum.reduceat(node, first)
-        marked = np.bitwise_or.reduceat(node == 0, first)
-        node = node[np.repeat((low != high) | marked, count)]
-        node, count = np.unique(node[node != 0], return_counts=True)
-        known.append(pa.table({"node": node, "shared": count}))
-    return pa.concat_tables(known)
+def _group_shared(node_groups: int):
+    """How many of each node's shingles in one group other nodes have too, packed by groups of nodes."""
+    def counted(table: pa.Table) -> pa.Table:
+        tokens, nodes, found, counts = [], [], [], []
+        for part in table.select(["nodes", "shared", "tokens", "texts", "size"]).to_pylist():
+            own = np.frombuffer(part["nodes"], np.int64)
+            if part["size"]:
+                tokens.append(np.cumsum(_from_planes(part["tokens"], np.uint64, part["size"])))
+                nodes.append(own[_from_planes(part["texts"], np.uint32, part["size"])])
+            else:
+                found.append(own)
+                counts.append(np.frombuffer(part["shared"], np.int64))
+        if tokens:
+            token, node = np.concatenate(tokens), np.concatenate(nodes)
+            order = np.argsort(token, kind="stable")
+            token, node = token[order], node[order]
+            first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+            size = np.diff(np.append(first, len(token)))
+            # Equal texts in different tasks are one node and share nothing with each other; 0 is a mark.
+            low, high = np.minimum.reduceat(node, first), np.maximum.reduceat(node, first)
+            marked = np.bitwise_or.reduceat(node == 0, first)
+            node = node[np.repeat((low != high) | marked, size)]
+            found.append(node[node != 0])
+            counts.append(np.ones(len(found[-1]), np.int64))
+        node, place = np.unique(np.concatenate(found), return_inverse=True)
+        count = np.bincount(place, np.concatenate(counts), minlength=len(node)).astype(np.uint32)
+        rows = []
+        for group in range(node_groups):
+            own = np.flatnonzero(node % node_groups == group)
+            if len(own):
+                rows.append({"nodes": group, "ids": node[own].tobytes(), "shared": _planes(count[own])})
+        return pa.Table.from_pylist(rows, _COUNTED)
+
+    return counted
+
+
+_COUNTED = pa.schema([("nodes", pa.int32()), ("ids", pa.binary()), ("shared", pa.binary())])
+
+
+def _sums_by_node(table: pa.Table) -> pa.Table:
+    """Shared shingles of each node over all groups of shingles."""
+    ids = [np.frombuffer(x, np.int64) for x in table["ids"].to_pylist()]
+    counts = [_from_planes(x, np.uint32, len(own)) for x, own in zip(table["shared"].to_pylist(), ids)]
+    node, place = np.unique(np.concatenate(ids), return_inverse=True)
+    return pa.table({"node": node, "shared": np.bincount(place, np.concatenate(counts)).astype(np.int64)})
 
 
 def possible_nodes(documents: DataFrame, texts: DataFrame) -> DataFrame:
@@ -173,13 +200,13 @@ def possible_nodes(documents: DataFrame, texts: DataFrame) -> DataFrame:
     A similar text has at least ``PERCENT`` of them, so no text left out has a link.
     """
     nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    total = texts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    groups = int(total // (4 * GROUP_SIZE)) + 1
+    total, n_texts = texts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    groups, node_groups = int(total // (4 * GROUP_SIZE)) + 1, n_texts // NODES + 1
     counts = (documents.select("text").mapInArrow(
         _dealt_shingles(groups), "group int, nodes binary, shared binary, tokens binary, texts binary, size long")
-        .groupBy("group").applyInArrow(_group_shared, "node long, shared long"))
-    enough = counts.groupBy("node").agg(F.sum("shared").alias("shared"))
-    return nodes.join(enough, "node").where(100 * F.col("shared") >= PERCENT * F.col("n")).drop("shared")
+        .groupBy("group").applyInArrow(_group_shared(node_groups), "nodes int, ids binary, shared binary")
+        .groupBy("nodes").applyInArrow(_sums_by_node, "node long, shared long"))
+    return nodes.join(counts, "node").where(100 * F.col("shared") >= PERCENT * F.col("n")).drop("shared")
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,6 +341,29 @@ def prefix_matches(packed: DataFrame, total: int) -> DataFrame:
             .groupBy("group").applyInArrow(_matched, "token long, node long, n int, place int"))
 
 
+def _picked(documents: DataFrame, possible: DataFrame) -> DataFrame:
+    """Rows of ``documents`` whose id may be among those of ``possible``."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    blocks = (possible.select((F.bitmap_bucket_number(bit) - F.bitmap_bucket_number(F.lit(0))).alias("block"),
+                              F.bitmap_bit_position(bit).alias("at"))
+              .groupBy("block").agg(F.bitmap_construct_agg("at").alias("bits")).collect())  # FILTER_BITS at most
+    size = max([len(bits) for _, bits in blocks], default=1)
+    parts = documents.sparkSession.sparkContext.broadcast({block: bytes(bits) for block, bits in blocks})
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = np.zeros(FILTER_BITS // 8 + 2 * size, np.uint8)
+        for block, bits in parts.value.items():
+            filled[block * size:(block + 1) * size] = np.frombuffer(bits, np.uint8)
+        for batch in batches:
+            block, at = (batch.column(name).to_numpy() for name in ("block", "at"))
+            keep = filled[block * size + at // 8] >> (at % 8) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(keep.astype(bool)))
+
+    return documents.select(
+        "doc_id", "text", (F.bitmap_bucket_number(bit) - F.bitmap_bucket_number(F.lit(0))).alias("block"),
+        F.bitmap_bit_position(bit).alias("at")).mapInArrow(picked, "doc_id long, text binary")
+
+
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The compressed text of each node; rows whose id belongs to another text are left out."""
     packer = zstandard.ZstdCompressor(level=3)
@@ -452,7 +502,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     texts = saved(rows.mapInArrow(_profiled, "doc_id long, node long, n long"), "shingles")
     possible = saved(possible_nodes(rows, texts), "possible")
     packed = saved(
-        rows.alias("d").join(possible.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")))
+        _picked(rows, possible).alias("d").join(possible.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")))
         .select("node", "text").mapInArrow(_packed_sets, "node long, packed binary").dropDuplicates(["node"]),
         "packed-texts")
     total = possible.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
