@@ -36,9 +36,10 @@ def field(fields: Column, position: int) -> Column:
 # One CSV field: a quoted field that is followed by a comma or the end of the line,
 # else any run of non-commas.  The look-behind anchors every match at the start of
 # the line or right after a separating comma.
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive repeats never go back, so a long field takes no stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 CSV_FIELD_PATTERN = r'(?<![^,])(' + _QUOTED + r'(?=,|\z)|[^,]*)'
-_QUOTED_WHOLE = r'^"((?:[^"]|"")*)"\z'
+_QUOTED_WHOLE = r'^"([^"]*+(?:""[^"]*+)*+)"\z'
 
 
 def csv_tokens(line: Column | str = "line") -> Column:

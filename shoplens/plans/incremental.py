@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DecimalType, DoubleType, LongType, StringType, StructField, StructType,
+    DecimalType, LongType, StringType, StructField, StructType,
 )
 
 from shoplens.operators.catalog import CATALOG_COLUMNS, product_price_history
@@ -74,73 +74,67 @@ def price_history_table(spark: SparkSession, target: str) -> DataFrame:
 
 # ------------------------------------------------------ revenue totals, merged
 
-TOTALS_SCHEMA = StructType([
+# Sums per batch of arrival time, category and product.
+BATCH_SUMS_SCHEMA = StructType([
+    StructField("batch", LongType()),
     StructField("product_category", StringType()),
     StructField("product_id", StringType()),
     StructField("total_revenue", DecimalType(28, 2)),
     StructField("transactions", LongType()),
-    StructField("avg_revenue", DoubleType()),
 ])
 
-EPOCH = dt.datetime(1970, 1, 1)
-
-
-def merge_revenue_batch(spark: SparkSession, target: str, sales: DataFrame,
-                        low: dt.datetime, high: dt.datetime) -> int:
-    """Merge the sales that arrived in [low, high) into the totals at ``target``.
-
-    The batch is aggregated on its own (map-side combined), then added to the
-    stored sums per (category, product); the commit records ``high`` so the next
-    batch starts exactly there.
-    """
-    lo = F.lit(low.isoformat(sep=" ")).cast("timestamp_ntz")
-    hi = F.lit(high.isoformat(sep=" ")).cast("timestamp_ntz")
-    batch = (sales.where((F.col("arrived_ts") >= lo) & (F.col("arrived_ts") < hi)
-                         & F.col("product_category").isNotNull() & F.col("product_id").isNotNull()
-                         & F.col("revenue").isNotNull())
-             .groupBy("product_category", "product_id")
-             .agg(F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
-                  F.count(F.lit(1)).alias("transactions")))
-    current = read_current(spark, target, TOTALS_SCHEMA)
-    if current is not None:
-        batch = batch.unionByName(current.select("product_category", "product_id", "total_revenue",
-                                                 "transactions"))
-    merged = (batch.groupBy("product_category", "product_id")
-              .agg(F.sum("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
-                   F.sum("transactions").cast("bigint").alias("transactions"))
-              .withColumn("avg_revenue", F.col("total_revenue").cast("double") / F.col("transactions")))
-    return commit_generation(spark, target, merged, {"kind": "revenue_batch", "low": low.isoformat(),
-                                                      "high": high.isoformat()})
-
 
 def update_revenue_totals(spark: SparkSession, target: str, sales: DataFrame,
                           batch_days: int = 30, max_batches: int | None = None) -> int:
-    """Merge every not-yet-merged batch of sales into the totals at ``target``.
+    """Merge the sales that arrived since the last run into the sums at ``target``.
 
-    Batches are fixed ``batch_days``-long ranges of ``arrived_ts`` aligned to the
-    epoch.  The run resumes after the last committed batch, so a stopped run
-    neither repeats nor skips a batch.  Returns the number of batches merged.
+    Sums are kept per batch, a ``batch_days``-long range of ``arrived_ts`` aligned to the
+    epoch.  Sales may still arrive in the newest stored batch, so it is computed again from
+    ``sales``, which must hold all of that batch so far; earlier batches stay as they are.
+    A stopped run changes nothing.  All batches of a run take one pass over its sales.
+    Returns the number of batches computed, 0 when no sale has arrived since.
     """
-    bounds = sales.agg(F.min("arrived_ts").alias("lo"), F.max("arrived_ts").alias("hi")).first()
-    if bounds["hi"] is None:
-        return 0
-    step = dt.timedelta(days=batch_days)
     _, note = latest_generation(spark, target)
-    if note.get("high"):
-        low = dt.datetime.fromisoformat(note["high"])
-    else:
-        low = EPOCH + step * ((bounds["lo"] - EPOCH) // step)
-    merged = 0
-    while low <= bounds["hi"] and (max_batches is None or merged < max_batches):
-        merge_revenue_batch(spark, target, sales, low, low + step)
-        low += step
-        merged += 1
-    return merged
+    days = note.get("batch_days", batch_days)
+    day = F.datediff(F.col("arrived_ts").cast("date"), F.lit("1970-01-01").cast("date"))
+    batch = F.floor(day / days).cast("bigint")
+    fresh = sales.withColumn("batch", batch).where(F.col("batch") >= note.get("newest", -2**62))
+    arrived = {row["batch"]: row["n"] for row in
+               fresh.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}  # one row per batch
+    numbers = sorted(arrived)
+    if numbers and numbers[0] == note.get("newest") and arrived[numbers[0]] == note["rows"]:
+        numbers = numbers[1:]
+    if max_batches is not None:
+        numbers = numbers[:max_batches]
+    if not numbers:
+        return 0
+    sums = (fresh.where(F.col("batch").between(numbers[0], numbers[-1])
+                        & F.col("product_category").isNotNull() & F.col("product_id").isNotNull()
+                        & F.col("revenue").isNotNull())
+            .groupBy("batch", "product_category", "product_id")
+            .agg(F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
+                 F.count(F.lit(1)).alias("transactions")))
+    current = read_current(spark, target, BATCH_SUMS_SCHEMA)
+    if current is not None:
+        sums = current.where(F.col("batch") < numbers[0]).unionByName(sums)
+    commit_generation(spark, target, sums, {
+        "kind": "revenue_batches", "batch_days": days, "newest": numbers[-1], "rows": arrived[numbers[-1]],
+        "high": (EPOCH + dt.timedelta(days=days * (numbers[-1] + 1))).isoformat()})
+    return len(numbers)
+
+
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def revenue_totals_table(spark: SparkSession, target: str) -> DataFrame:
-    """The revenue totals as of the last merged batch."""
-    return read_current(spark, target, TOTALS_SCHEMA)
+    """The revenue totals over all merged batches; empty before the first."""
+    sums = read_current(spark, target, BATCH_SUMS_SCHEMA)
+    if sums is None:
+        sums = spark.createDataFrame([], BATCH_SUMS_SCHEMA)
+    return (sums.groupBy("product_category", "product_id")
+            .agg(F.sum("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
+                 F.sum("transactions").cast("bigint").alias("transactions"))
+            .withColumn("avg_revenue", F.col("total_revenue").cast("double") / F.col("transactions")))
 
 
 # ------------------------------------------------------------ file ingestion
@@ -155,11 +149,6 @@ def _ledger(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.option("basePath", ledger).parquet(f"{ledger}/run=*")
 
 
-def ingested_files(spark: SparkSession, target: str) -> DataFrame | None:
-    """Files recorded as ingested, with the run that ingested them."""
-    return _ledger(spark, target)
-
-
 def ingest_landed_files(spark: SparkSession, lines: DataFrame, target: str, feed: str,
                         parse, quarantine=None) -> str | None:
     """Ingest the files of ``feed`` that are not yet in the ledger at ``target``.
@@ -186,9 +175,12 @@ def ingest_landed_files(spark: SparkSession, lines: DataFrame, target: str, feed
     return run
 
 
-def ingested_table(spark: SparkSession, target: str, part: str = "rows") -> DataFrame:
-    """Rows of committed runs only.  The run list grows by one row per run;
+def ingested_table(spark: SparkSession, target: str, part: str = "rows",
+                   schema: StructType | None = None) -> DataFrame:
+    """Rows of committed runs only; before the first run, an empty table with ``schema``.  The run list grows by one row per run;
     adaptive execution broadcasts it while it is small."""
+    if schema is not None and _ledger(spark, target) is None:
+        return spark.createDataFrame([], schema)
     rows = spark.read.option("basePath", f"{target}/{part}").parquet(f"{target}/{part}/run=*")
     runs = _ledger(spark, target).select("run").distinct()
     return rows.join(runs, "run", "left_semi").drop("run")

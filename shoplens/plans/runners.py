@@ -498,15 +498,17 @@ def incremental_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
 def incremental_activity_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed activity feed files into a fresh typed activity table."""
     out = fresh_dir(spark, "activity-ingest")
-    incremental.ingest_activity_files(spark, t.landing_lines(spark, root), out)
-    return incremental.ingested_table(spark, out)
+    lines = t.landing_lines(spark, root)
+    incremental.ingest_activity_files(spark, lines, out)
+    return incremental.ingested_table(spark, out, schema=feeds.read_user_activity(lines).schema)
 
 
 def incremental_transaction_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed sales feed files into a fresh typed sales table."""
     out = fresh_dir(spark, "sales-ingest")
-    incremental.ingest_sales_files(spark, t.landing_lines(spark, root), out)
-    return incremental.ingested_table(spark, out)
+    lines = t.landing_lines(spark, root)
+    incremental.ingest_sales_files(spark, lines, out)
+    return incremental.ingested_table(spark, out, schema=feeds.read_transactions(lines).schema)
 
 
 HOURLY_COUNTS_TSV_LINES_SQL = """

@@ -35,7 +35,9 @@ def committed_generations(spark: SparkSession, path: str) -> dict[int, dict]:
             try:
                 reader = spark.sparkContext._jvm.java.io.BufferedReader(
                     spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                found[int(name[:-5])] = json.loads(reader.readLine() or "{}")
+                note = json.loads(reader.readLine() or "{}")
+                if "folder" in note:
+                    found[int(name[:-5])] = note
             finally:
                 stream.close()
     return found
@@ -67,16 +69,26 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
     return None if k is None else read_generation(spark, path, k, schema)
 
 
+def _next_number(spark: SparkSession, path: str) -> int:
+    """One more than the largest number in use, complete or not."""
+    fs, commits = _fs(spark, f"{path}/commits")
+    names = [x.getPath().getName() for x in fs.listStatus(commits)] if fs.exists(commits) else []
+    return max([int(name[:-5]) for name in names if name.endswith(".json")], default=-1) + 1
+
+
 def commit_generation(spark: SparkSession, path: str, df: DataFrame, note: dict | None = None) -> int:
     """Write ``df`` as the next generation and mark it committed."""
-    k, _ = latest_generation(spark, path)
-    nxt = 0 if k is None else k + 1
+    nxt = _next_number(spark, path)
     folder = f"generation={nxt:08d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(f"{path}/{folder}")
-    fs, marker = _fs(spark, f"{path}/commits/{nxt:08d}.json")
-    out = fs.create(marker, False)
+    # The note gets its name only when it is complete, so a stop leaves no half of one.
+    fs, draft = _fs(spark, f"{path}/commits/{nxt:08d}-{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(json.dumps({**(note or {}), "folder": folder}).encode("utf-8")))
     finally:
         out.close()
+    marker = _fs(spark, f"{path}/commits/{nxt:08d}.json")[1]
+    if not fs.rename(draft, marker):
+        raise RuntimeError(f"another run has committed generation {nxt} of {path}")
     return nxt

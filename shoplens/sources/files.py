@@ -24,24 +24,26 @@ def land_files(spark: SparkSession, base: str, pattern: str = "incoming/*/*/*.cs
     """Read the files matching ``pattern`` below ``base`` into
     ``file_name, line_no, line``, where ``file_name`` is relative to ``base``.
     Lines lose their ``\\n`` break only; a carriage return stays in the line."""
-    root = base.rstrip("/")
-    raw = (spark.read.text(f"{root}/{pattern}", wholetext=True)
-           .select(F.input_file_name().alias("path"), F.col("value")))
-    # A final line break ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = raw.select(
-        _relative_name(F.col("path")).alias("file_name"),
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return land_paths(spark, f"{base.rstrip('/')}/{pattern}")
+
 
+# A record of a quoted CSV file: fields up to a line break outside quotes.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\n]*+)'
+_RECORD = rf"(?:\A|\n)({_FIELD}(?:,{_FIELD})*+\r?)"
 
-def land_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Line table of the given CSV files (paths or globs)."""
+
+def land_paths(spark: SparkSession, paths: str | list[str], quoted: bool = False) -> DataFrame:
+    """Line table of the given CSV files (paths or globs).
+
+    With ``quoted``, a line break inside a quoted field does not end the line, and
+    ``line_no`` counts records.
+    """
     raw = (spark.read.text(paths, wholetext=True)
            .select(F.input_file_name().alias("path"), F.col("value")))
     body = F.regexp_replace("value", r"\n\z", "")
     lines = raw.select(_relative_name(F.col("path")).alias("file_name"),
-                       F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+                       F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD), 1) if quoted
+                                    else F.split(body, "\n", -1)).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
@@ -66,7 +68,7 @@ def read_products_files(spark: SparkSession, paths: str | list[str], by_header:
     line, so files may order them differently; a file whose header lacks a column
     gives null for it.  Otherwise the fields are taken in the standard order.
     """
-    lines = land_paths(spark, paths)
+    lines = land_paths(spark, paths, quoted=True)
     if not by_header:
         return feeds.parse_products(feeds.catalog_records(lines, feed_only=False))
     from shoplens.functions.fields import csv_fields

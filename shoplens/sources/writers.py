@@ -21,7 +21,8 @@ REPORT_KEYS = ("total_revenue_per_product", "average_revenue_per_product", "top3
 
 def json_value(c: Column) -> Column:
     """JSON text of one scalar value (a string is quoted and escaped)."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]\z", 1)
+    listed = F.to_json(F.array(c))
+    return F.substr(listed, F.lit(2), F.length(listed) - 2)
 
 
 def count_line(key: Column, count: Column) -> Column:
@@ -61,7 +62,7 @@ def write_lines(df: DataFrame, path: str, order: list | None = None, line: str =
 
 def read_lines(spark, path: str) -> DataFrame:
     """Read back text lines written by :func:`write_lines`, in file order."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def revenue_report_json(report: DataFrame) -> Column:
@@ -127,10 +128,11 @@ def write_keyed_json(df: DataFrame, path: str, key: str, value: Column,
 
 
 # ------------------------------------------------------------ reading back
+# A key may hold any character but a line feed, also other kinds of line breaks.
 
-_COUNT_LINE = r"^(.*)\t(-?[0-9]+)\z"
-_CATEGORY_HOUR = r"^(.*)@([0-9]{2})\z"
-_KEYED_JSON = r"^(.*?)\t(.*)\z"
+_COUNT_LINE = r"(?s)^(.*)\t(-?[0-9]+)\z"
+_CATEGORY_HOUR = r"(?s)^(.*)@([0-9]{2})\z"
+_KEYED_JSON = r"(?s)^(.*?)\t(.*)\z"
 
 
 def read_count_lines(spark, path: str, key: str, value: str) -> DataFrame:

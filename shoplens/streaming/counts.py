@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.activity import INTERACTION, PURCHASE, activity_class
-from shoplens.streaming.sinks import latest_values, path_exists, read_changelog, write_batch
+from shoplens.streaming.sinks import latest_values, newest_batch, write_batch
 
 
 def _start(updates: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -56,9 +56,9 @@ def start_top_engaged_users(activity_stream: DataFrame, counts_path: str, top_pa
         try:
             write_batch(updates, batch_id, counts_path)
             candidates = updates.select("user_id", "interactions")
-            previous = _previous_top(spark, top_path, batch_id)
+            previous = newest_batch(spark, top_path, before=batch_id)
             if previous is not None:
-                candidates = candidates.unionByName(previous)
+                candidates = candidates.unionByName(previous.select("user_id", "interactions"))
             best = (candidates.groupBy("user_id").agg(F.max("interactions").alias("interactions"))
                     .orderBy(F.desc("interactions"), F.asc("user_id")).limit(n))
             write_batch(best, batch_id, top_path)
@@ -67,19 +67,12 @@ def start_top_engaged_users(activity_stream: DataFrame, counts_path: str, top_pa
     return _start(user_count_updates(activity_stream), sink, checkpoint, available_now)
 
 
-def _previous_top(spark: SparkSession, top_path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, top_path):
-        return None
-    log = read_changelog(spark, top_path).where(F.col("batch_id") < batch_id)
-    return log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar()).select("user_id", "interactions")
-
-
 def top_engaged_users_table(spark: SparkSession, top_path: str) -> DataFrame:
     """The top list written by the latest batch."""
-    log = read_changelog(spark, top_path)
-    return (log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar())
-            .select("user_id", "interactions").distinct()
-            .orderBy(F.desc("interactions"), F.asc("user_id")))
+    latest = newest_batch(spark, top_path)
+    if latest is None:
+        return spark.createDataFrame([], "user_id string, interactions long")
+    return latest.select("user_id", "interactions").orderBy(F.desc("interactions"), F.asc("user_id"))
 
 
 # ------------------------------------------------------ category hour counts

@@ -24,12 +24,24 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*/attempt=*")
 
 
-def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str],
-                  before_batch: int | None = None) -> DataFrame:
+def newest_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest completely written batch, or of the newest one ``before`` a batch.
+
+    Only that batch's folder is read.  A write that stopped half way left no success
+    marker and is passed over.
+    """
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/attempt=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = {int(x.getPath().getParent().getParent().getName().split("=")[1]): x.getPath().getParent().toString()
+               for x in found}
+    numbers = [number for number in folders if before is None or number < before]
+    return spark.read.parquet(folders[max(numbers)]) if numbers else None
+
+
+def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
     """The current row of every key: its values from the latest batch."""
     log = read_changelog(spark, path)
-    if before_batch is not None:
-        log = log.where(F.col("batch_id") < before_batch)
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return (log.groupBy(*keys).agg(latest.alias("v"))
             .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]))

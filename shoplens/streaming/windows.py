@@ -2,9 +2,9 @@
 
 A row belongs to the one-hour window holding its event time.  It counts when it
 arrived no later than the window's end plus ``lateness``; otherwise it is late.
-That rule depends only on the row, so the result does not depend on how the
-stream was cut into micro-batches.  The watermark (event time minus ``lateness``
-plus a safety margin) only decides when a window's state may be dropped.
+That rule depends only on the row.  No watermark is set: it would drop rows that
+count when files are read in another order than they arrived.  The state is one
+row per window (and category), so it stays small over years.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.activity import is_interaction, is_purchase
-from shoplens.functions.times import as_instant, hour_start, later_than, parse_duration_micros
+from shoplens.functions.times import hour_start, later_than, parse_duration_micros
 from shoplens.streaming.sinks import latest_values, write_batch
 
 
@@ -25,13 +25,6 @@ def _window_start(ts: str):
     return hour_start(ts)
 
 
-def event_instant(ts: str):
-    """The zone-less time read as UTC, as a zoned timestamp.  Watermarks need a
-    zoned timestamp; reading the wall time as UTC keeps the result independent of
-    the session time zone."""
-    return as_instant(ts)
-
-
 def _is_late(ts: str, lateness: str):
     """Arrived more than ``lateness`` after the end of the row's one-hour window."""
     return later_than("arrived_ts", _window_start(ts), HOUR_MICROS + parse_duration_micros(lateness))
@@ -46,7 +39,7 @@ def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, mode: str
 
 def start_windowed_activity_counts(activity_stream: DataFrame, sink_path: str, late_path: str,
                                    checkpoint: str, lateness: str = "2 HOURS",
-                                   margin: str = "1 hour", available_now: bool = True) -> list[StreamingQuery]:
+                                   available_now: bool = True) -> list[StreamingQuery]:
     """Count activity per one-hour window; late rows go to a quarantine table.
 
     Two queries share the source: the window counts (written as a changelog of
@@ -55,10 +48,8 @@ def start_windowed_activity_counts(activity_stream: DataFrame, sink_path: str, l
     timed = activity_stream.where(F.col("activity_ts").isNotNull())
     late = _is_late("activity_ts", lateness)
     counted = (timed.where(~late)
-               .withColumn("event_time", event_instant("activity_ts"))
                .withColumn("window_start", _window_start("activity_ts"))
-               .withWatermark("event_time", _delay(lateness, margin))
-               .groupBy(F.window("event_time", "1 hour"), "window_start")
+               .groupBy("window_start")
                .agg(F.count(F.lit(1)).alias("events"),
                     F.count_if(is_interaction()).alias("interactions"),
                     F.count_if(is_purchase()).alias("purchases"))
@@ -89,16 +80,14 @@ def windowed_activity_counts_table(spark: SparkSession, sink_path: str, late_pat
 
 
 def start_windowed_category_sales(sales_stream: DataFrame, sink_path: str, checkpoint: str,
-                                  lateness: str = "2 HOURS", margin: str = "1 hour",
+                                  lateness: str = "2 HOURS",
                                   available_now: bool = True) -> StreamingQuery:
     """Sales count and revenue per (category, one-hour window); late rows dropped."""
     counted = (sales_stream
                .where(F.col("transaction_ts").isNotNull() & F.col("product_category").isNotNull()
                       & ~_is_late("transaction_ts", lateness))
-               .withColumn("event_time", event_instant("transaction_ts"))
                .withColumn("window_start", _window_start("transaction_ts"))
-               .withWatermark("event_time", _delay(lateness, margin))
-               .groupBy("product_category", F.window("event_time", "1 hour"), "window_start")
+               .groupBy("product_category", "window_start")
                .agg(F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue"))
                .select("product_category", "window_start", "sales", "revenue"))
     return _start(counted, lambda df, bid: write_batch(df, bid, sink_path), checkpoint, available_now)
@@ -109,13 +98,6 @@ def windowed_category_sales_table(spark: SparkSession, sink_path: str) -> DataFr
     return latest_values(spark, sink_path, ["product_category", "window_start"], ["sales", "revenue"])
 
 
-def _delay(lateness: str, margin: str) -> str:
-    """Watermark delay: the lateness bound plus a margin, so that no row the
-    lateness rule counts is ever behind the watermark."""
-    seconds = (parse_duration_micros(lateness) + parse_duration_micros(margin)) // 1_000_000
-    return f"{seconds} seconds"
-
-
 WINDOWED_ACTIVITY_COUNTS_SQL = """
 WITH r AS (
   SELECT date_trunc('hour', activity_ts) AS window_start, activity_type,

@@ -81,3 +81,35 @@ def test_a_stopped_merge_leaves_the_table_and_can_be_retried(spark, scratch):
     incremental.merge_catalog_batch(spark, scratch, second)
     assert bag(incremental.current_catalog_table(spark, scratch).collect()) == \
         bag(catalog.current_product_catalog(products).collect())
+
+
+def test_revenue_totals_with_cuts_inside_a_batch(spark, scratch):
+    sales = tables.shop_transactions(spark, data_dir("odd"))
+    cuts = [row[0] for row in sales.select(F.explode(F.percentile_approx(
+        F.unix_micros(F.col("arrived_ts").cast("timestamp")), [0.2, 0.21, 0.6, 1.0]))).collect()]
+    for cut in cuts:
+        part = sales.where(F.unix_micros(F.col("arrived_ts").cast("timestamp")) <= cut)
+        incremental.update_revenue_totals(spark, scratch, part)
+        got = incremental.revenue_totals_table(spark, scratch)
+        assert bag(got.collect()) == bag(revenue.product_revenue_totals(part).collect())
+    assert incremental.update_revenue_totals(spark, scratch, sales) == 0
+
+
+def test_empty_inputs_give_empty_tables(spark, scratch):
+    sales = tables.shop_transactions(spark, data_dir("odd")).limit(0)
+    assert incremental.update_revenue_totals(spark, scratch, sales) == 0
+    assert incremental.revenue_totals_table(spark, scratch).count() == 0
+    lines = tables.landing_lines(spark, data_dir("odd")).limit(0)
+    assert incremental.ingest_activity_files(spark, lines, scratch) is None
+    schema = feeds.read_user_activity(lines).schema
+    assert incremental.ingested_table(spark, scratch, schema=schema).schema == schema
+
+
+def test_half_written_commit_is_passed_over(spark, scratch):
+    import os
+    products = tables.products(spark, data_dir("odd"))
+    incremental.merge_catalog_batch(spark, scratch, products)
+    open(os.path.join(scratch, "commits", "00000001.json"), "w").close()
+    incremental.merge_catalog_batch(spark, scratch, products)
+    got = incremental.current_catalog_table(spark, scratch)
+    assert bag(got.collect()) == bag(catalog.current_product_catalog(products).collect())
