@@ -99,6 +99,8 @@ def blocks(html: str) -> list[Block]:
         if not tag["name"]:
             continue
         name, rest = tag["name"].lower(), tag["rest"]
+        if name == "br":
+            text(" ")
         if not tag["end"]:
             if name in _RAW_END and not rest.endswith("/"):  # its content is no markup
                 end = _RAW_END[name].search(html, at)

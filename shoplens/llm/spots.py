@@ -92,7 +92,7 @@ def with_following(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # several a task, so that tasks are even
     limits = rows.select("doc_id").approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n)
-    splits = [float("-inf"), *sorted(set(limits)), float("inf")]
+    splits = [float("-inf"), *sorted({0.0, *limits}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="id", outputCol="range", handleInvalid="keep").transform(
         rows.withColumn("id", F.col("doc_id").cast("double")))
     ranged = ranged.withColumn(
