@@ -31,7 +31,7 @@ PERCENT = 80
 #: More cells tell frequent shingles better from rare ones; the result is the same.
 COUNT_CELLS = 1 << 22
 _BLOCK = 1 << 16
-#: Prefix shingles that are matched together in one group, 24 bytes each; of all shingles, four times as many.
+#: Prefix shingles that are matched together in one group, 24 bytes each; of all shingles, twice as many.
 GROUP_SIZE = 1_000_000
 #: Texts whose counts of shared shingles are added up in one group.
 NODES = 50_000
@@ -106,8 +106,10 @@ def _dealt_shingles(groups: int):
         found = np.flatnonzero(shared)
         yield {"group": int(nodes[0] % groups), "nodes": nodes[found].tobytes(), "size": 0,
                "shared": shared[found].astype(np.int64).tobytes()}
+        text[several] = len(held)
         keep = ~several | new
-        tokens, text = tokens[keep], np.where(several, len(held), text)[keep]
+        tokens, text = tokens[keep], text[keep]
+        del order, several, keep
         group = (tokens % np.uint64(groups)).astype(np.int64)
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(groups + 1))
@@ -134,7 +136,7 @@ def _dealt_shingles(groups: int):
                         seen.add(node)
                         held.append((node, shingles))
                         size += len(shingles)
-                if size > 4 * GROUP_SIZE:
+                if size > GROUP_SIZE:
                     yield flushed()
                     held, seen, size = [], set(), 0
         if held:
@@ -201,7 +203,7 @@ def possible_nodes(documents: DataFrame, texts: DataFrame) -> DataFrame:
     """
     nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
     total, n_texts = texts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    groups, node_groups = int(total // (4 * GROUP_SIZE)) + 1, n_texts // NODES + 1
+    groups, node_groups = int(total // (2 * GROUP_SIZE)) + 1, n_texts // NODES + 1
     counts = (documents.select("text").mapInArrow(
         _dealt_shingles(groups), "group int, nodes binary, shared binary, tokens binary, texts binary, size long")
         .groupBy("group").applyInArrow(_group_shared(node_groups), "nodes int, ids binary, shared binary")
@@ -288,7 +290,7 @@ def _prefixes(levels: np.ndarray, groups: int):
                     prefix = shingles[np.argsort(level, kind="stable")[:length]]
                     held.append((prefix, np.full(length, node), np.full(length, n), np.arange(length)))
                     size += length
-                if size > 2 * GROUP_SIZE:
+                if size > GROUP_SIZE:
                     yield from flushed(held)
                     held, size, seen = [], 0, set()
         if held:
