@@ -38,20 +38,19 @@ def top_engaged_users(activity: DataFrame, n: int = 10) -> DataFrame:
 def engaged_user_purchases(activity: DataFrame, sales: DataFrame, n: int = 10) -> DataFrame:
     """For the ``n`` most engaged users, their sales rows, spend and purchase events.
 
-    The activity log is read once: purchase events are counted in the same
-    per-user aggregate that ranks the users.  The top list has at most ``n`` rows,
-    a proven bound, so it is broadcast to restrict the sales table before that is
-    aggregated.
+    Purchase events are counted in the same per-user aggregate that ranks the users.
+    The top list restricts the sales table before that is aggregated; it carries both
+    counts there too, so that both uses of the list share one pass over the log.
     """
     counts = (activity.where(F.col("user_id").isNotNull())
               .groupBy("user_id")
               .agg(F.count(F.lit(1)).alias("interactions"),
                    F.count_if(is_purchase()).alias("purchase_events")))
-    top = F.broadcast(top_n(counts, n))
-    bought = (sales.join(top.select("user_id"), "user_id", "left_semi")
-              .groupBy("user_id")
+    top = top_n(counts, n)
+    bought = (sales.select("user_id", "revenue").join(top, "user_id")
+              .groupBy(*top.columns)
               .agg(F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("spend")))
-    return (top.join(F.broadcast(bought), "user_id", "left")
+    return (top.join(bought, top.columns, "left")
             .select("user_id", "interactions",
                     F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"),
                     "spend", F.col("purchase_events").cast("bigint").alias("purchase_events")))

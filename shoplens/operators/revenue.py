@@ -89,30 +89,22 @@ def category_revenue_report(sales: DataFrame, catalog: DataFrame, k: int = 3) ->
 def nest_revenue_report(profit: DataFrame, k: int = 3) -> DataFrame:
     """Nest per-(category, product) profit rows into one report row per category.
 
-    One exchange by category feeds one aggregation; the product lists are sorted
-    inside the row (by product id, and by profit descending then product id for
-    the top ``k``).
+    Each category's products are gathered once, sorted by product id; the ``k`` most
+    profitable ones come from the flat ranking, which keeps ``k`` rows per category.
     """
-    items = F.sort_array(F.collect_list(F.struct(
-        "product_id", "total_revenue", "avg_revenue", "profit")))
-    ranked = F.sort_array(F.collect_list(F.struct(
-        (-F.col("profit")).alias("neg_profit"), "product_id", "total_revenue", "avg_revenue",
-        "profit")))
-    grouped = profit.groupBy("product_category").agg(items.alias("items"), ranked.alias("ranked"))
-    return grouped.select(
+    products = F.sort_array(F.collect_list(F.struct("product_id", "total_revenue", "avg_revenue")))
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "total_revenue", "product_id", "avg_revenue", "profit")))
+    lists = profit.groupBy("product_category").agg(products.alias("products"))
+    top = rank_products_by_profit(profit, k).groupBy("product_category").agg(ranked.alias("ranked"))
+
+    def listed(column: str, *fields: str):
+        return F.transform(column, lambda x: F.struct(*[x[name].alias(name) for name in fields]))
+
+    return lists.join(top, "product_category").select(
         "product_category",
-        F.transform("items", lambda x: F.struct(x["product_id"].alias("product_id"),
-                                                x["total_revenue"].alias("total_revenue")))
-        .alias("total_revenue_per_product"),
-        F.transform("items", lambda x: F.struct(x["product_id"].alias("product_id"),
-                                                x["avg_revenue"].alias("avg_revenue")))
-        .alias("average_revenue_per_product"),
-        F.transform(F.slice("ranked", 1, k),
-                    lambda x: F.struct(x["total_revenue"].alias("total_revenue"),
-                                       x["product_id"].alias("product_id"),
-                                       x["avg_revenue"].alias("avg_revenue"),
-                                       x["profit"].alias("profit")))
-        .alias("top_products"))
+        listed("products", "product_id", "total_revenue").alias("total_revenue_per_product"),
+        listed("products", "product_id", "avg_revenue").alias("average_revenue_per_product"),
+        listed("ranked", "total_revenue", "product_id", "avg_revenue", "profit").alias("top_products"))
 
 
 def unpriced_sold_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -199,21 +191,6 @@ SELECT product_category, revenue,
        END AS share
 FROM per_category"""
 
-# The nested report flattened to one row per list element, for comparison.
-CATEGORY_REVENUE_REPORT_FLAT_SQL = f"""WITH {_PROFIT_CTE},
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY product_category ORDER BY profit DESC, product_id) AS rank
-  FROM profit)
-SELECT product_category, 'total' AS list, product_id, CAST(total_revenue AS DOUBLE) AS value,
-       NULL::DOUBLE AS profit
-FROM profit
-UNION ALL
-SELECT product_category, 'average', product_id, avg_revenue, NULL FROM profit
-UNION ALL
-SELECT product_category, 'top' || rank, product_id, CAST(total_revenue AS DOUBLE),
-       CAST(profit AS DOUBLE)
-FROM ranked WHERE rank <= 3"""
-
 CATEGORY_REVENUE_REPORT_SQL = f"""WITH {_PROFIT_CTE},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY product_category ORDER BY profit DESC, product_id) AS rn

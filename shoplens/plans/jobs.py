@@ -17,6 +17,7 @@ from shoplens.functions.parsing import DECIMAL_PATTERN
 from shoplens.operators.engagement import top_n
 from shoplens.operators.hourly import peak_hours
 from shoplens.operators.revenue import nest_revenue_report
+from shoplens.session import stored
 from shoplens.sources import feeds
 from shoplens.sources.writers import (
     category_hour_key, conversion_rate_lines, count_line, read_category_hour_lines, read_count_lines,
@@ -64,10 +65,12 @@ def conversion_rates_from_lines(lines: DataFrame) -> DataFrame:
               .groupBy(field(f, 4).alias("product_id"))
               .agg(F.count_if(cls == INTERACTION).alias("interactions"),
                    F.count_if(cls == PURCHASE).alias("purchases")))
-    last_sale = F.max_by(field(f, 3), F.struct("file_name", "line_no"))
-    categories = (records.where(F.col("kind") == "transaction")
-                  .groupBy(field(f, 4).alias("product_id"))
-                  .agg(last_sale.alias("product_category")))
+    # The last line of each file first: a hash aggregate, after which few rows are left to rank.
+    last_lines = (records.where(F.col("kind") == "transaction")
+                  .groupBy(field(f, 4).alias("product_id"), field(f, 3).alias("product_category"), "file_name")
+                  .agg(F.max("line_no").alias("line_no")))
+    categories = last_lines.groupBy("product_id").agg(
+        F.max_by("product_category", F.struct("file_name", "line_no")).alias("product_category"))
     totals = (categories.join(counts, "product_id")
               .groupBy("product_category")
               .agg(F.sum("interactions").cast("bigint").alias("interactions"),
@@ -78,9 +81,9 @@ def conversion_rates_from_lines(lines: DataFrame) -> DataFrame:
 
 def conversion_rate_job(lines: DataFrame, out_path: str) -> DataFrame:
     """Write the label row, then ``JSON category<TAB>JSON rate`` per category.
-    The written lines hold no counts, so the rates are returned as computed;
-    :func:`read_conversion_rate_lines` parses the written file."""
-    rates = conversion_rates_from_lines(lines)
+    The written lines hold no counts, so the rates are returned from a table of their
+    own; :func:`read_conversion_rate_lines` parses the written file."""
+    rates = stored(conversion_rates_from_lines(lines), "conversion-rates")
     write_conversion_rate_lines(conversion_rate_lines(rates), out_path)
     return rates
 
@@ -187,7 +190,7 @@ def revenue_report_job(lines: DataFrame, out_path: str, quarantine_path: str,
     """Write ``JSON category<TAB>JSON report`` lines and the quarantined lines;
     return the written report parsed back."""
     report = revenue_report_from_lines(lines, k)
-    write_lines(revenue_report_lines(report), out_path, ["product_category"])
+    write_lines(revenue_report_lines(report), out_path, ["product_category"], single_file=False)
     revenue_quarantine(lines).write.mode("errorifexists").parquet(quarantine_path)
     return read_revenue_report_lines(lines.sparkSession, out_path)
 

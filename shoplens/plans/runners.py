@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import (
     approx, catalog as cat, conversion as conv, dedupe, engagement as eng, hourly, quality, revenue,
+    sessions,
 )
 from shoplens.operators.categories import product_category_map as build_category_map
 from shoplens.plans import incremental, jobs, reports
 from shoplens.schemas import TABLES
-from shoplens.session import fresh_dir
+from shoplens.session import fresh_dir, stored
 from shoplens.sources import feeds, tables as t
 from shoplens.sources.writers import (
     category_hour_key, conversion_rate_lines, count_line, revenue_report_lines,
@@ -53,6 +54,11 @@ def top_users_per_category(spark: SparkSession, root: str) -> DataFrame:
     return eng.top_users_per_category(t.activity_log(spark, root), t.shop_transactions(spark, root))
 
 
+def user_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, runs of activity without a pause of more than 30 minutes."""
+    return sessions.user_activity_sessions(t.activity_log(spark, root))
+
+
 def product_category_map(spark: SparkSession, root: str) -> DataFrame:
     """One row per sold product: ``product_id, product_category``."""
     return build_category_map(t.shop_transactions(spark, root))
@@ -319,7 +325,7 @@ def revenue_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_counts_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The hourly histogram as ``Category@HH<TAB>count`` lines, also written as text."""
-    counts = hourly.purchases_by_category_hour(t.shop_transactions(spark, root))
+    counts = stored(hourly.category_hour_counts(t.shop_transactions(spark, root)), "hourly-table")
     lines = counts.select(count_line(category_hour_key(F.col("product_category"), F.col("hour")),
                                      F.col("purchases")).alias("line"), "product_category", "hour")
     write_lines(lines, fresh_dir(spark, "hourly-counts"), ["product_category", "hour"])
@@ -328,7 +334,7 @@ def hourly_counts_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def engaged_users_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The top engaged users as ``user<TAB>count`` lines with their rank."""
-    top = eng.top_engaged_users(t.activity_log(spark, root))
+    top = stored(eng.top_engaged_users(t.activity_log(spark, root)), "engaged-users-table")
     order = [F.desc("interactions"), F.asc("user_id")]
     # The top list holds at most n rows, so a global window over it is bounded.
     lines = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -339,7 +345,8 @@ def engaged_users_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_rate_json_lines(spark: SparkSession, root: str) -> DataFrame:
     """The conversion rates as keyed JSON lines after one label row."""
-    rates = conv.category_conversion_rate(t.activity_log(spark, root), t.shop_transactions(spark, root))
+    rates = stored(conv.category_conversion_rate(t.activity_log(spark, root), t.shop_transactions(spark, root)),
+                   "conversion-table")
     lines = conversion_rate_lines(rates)
     write_conversion_rate_lines(lines, fresh_dir(spark, "conversion-lines"))
     return lines
@@ -348,8 +355,8 @@ def conversion_rate_json_lines(spark: SparkSession, root: str) -> DataFrame:
 def revenue_report_json_lines(spark: SparkSession, root: str) -> DataFrame:
     """The nested revenue report as ``JSON category<TAB>JSON report`` lines."""
     report = revenue.category_revenue_report(t.shop_transactions(spark, root), t.products(spark, root))
-    lines = revenue_report_lines(report)
-    write_lines(lines, fresh_dir(spark, "revenue-lines"), ["product_category"])
+    lines = stored(revenue_report_lines(report), "revenue-table")
+    write_lines(lines, fresh_dir(spark, "revenue-lines"), ["product_category"], single_file=False)
     return lines
 
 

@@ -28,12 +28,12 @@ def test_heavy_hitters_with_small_summaries(spark):
     exact_rows = duck(root).execute(approx.EXACT_USER_ROW_COUNTS_SQL).fetchall()
     n = exact_rows[0][2]
     exact = {u: c for u, c, _ in exact_rows}
-    for capacity in (50, 2000):
-        got = dict(approx.approx_top_engaged_users(activity, capacity=capacity).collect())
-        bound = n / (capacity + 1)
+    for tracked in (500, 20_000):
+        got = dict(approx.approx_top_engaged_users(activity, tracked=tracked).collect())
+        bound = 2.7 * n / tracked
         assert {u for u, c in exact.items() if c >= 0.01 * n} <= got.keys()
-        assert all(exact[u] - bound <= got[u] <= exact[u] for u in got)
-        assert all(exact[u] >= (0.01 - 1 / (capacity + 1)) * n for u in got)
+        assert all(exact[u] <= got[u] <= exact[u] + bound for u in got)
+        assert all(exact[u] >= 0.01 * n - bound for u in got)
 
 
 def test_quantile_ranks(spark):

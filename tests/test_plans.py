@@ -50,10 +50,27 @@ def test_no_python_in_relational_queries(spark):
 
 def test_grand_totals_are_scalar_subqueries_not_joins(spark):
     root = data_dir("sf0.001")
-    for name in ["category_revenue_share", "approx_top_engaged_users"]:
-        text = plan(getattr(runners, name)(spark, root))
-        assert "NestedLoopJoin" not in text and "Cartesian" not in text, name
-        assert "Subquery" in text, name
+    text = plan(runners.category_revenue_share(spark, root))
+    assert "NestedLoopJoin" not in text and "Cartesian" not in text
+    assert "Subquery" in text
+
+
+def test_heavy_hitters_take_one_pass_without_python(spark):
+    text = plan(runners.approx_top_engaged_users(spark, data_dir("sf0.001")))
+    assert text.count("Location:") == 1
+    assert "Python" not in text and "Pandas" not in text and "Join" not in text
+
+
+def test_engaged_users_share_one_pass_over_the_log(spark):
+    df = runners.engaged_user_purchases(spark, data_dir("sf0.001"))
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+
+
+def test_nested_report_gathers_products_once(spark):
+    text = plan(runners.category_revenue_report(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in text
 
 
 def test_small_catalog_is_broadcast_without_a_hint(spark):

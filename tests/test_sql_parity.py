@@ -8,6 +8,7 @@ from conftest import data_dir, duck
 from helpers import bag
 from shoplens.operators import (
     catalog, categories, conversion, dedupe, engagement, hourly, quality, revenue,
+    sessions,
 )
 from shoplens.plans import jobs, reports, runners
 from shoplens.sources import feeds
@@ -19,6 +20,7 @@ CASES = {
     "engaged_user_purchases": engagement.ENGAGED_USER_PURCHASES_SQL,
     "user_engagement_profile": engagement.USER_ENGAGEMENT_PROFILE_SQL,
     "top_users_per_category": engagement.TOP_USERS_PER_CATEGORY_SQL,
+    "user_activity_sessions": sessions.USER_ACTIVITY_SESSIONS_SQL,
     "product_category_map": categories.PRODUCT_CATEGORY_MAP_SQL,
     "classified_activity": conversion.CLASSIFIED_ACTIVITY_SQL,
     "product_activity_counts": conversion.PRODUCT_ACTIVITY_COUNTS_SQL,
