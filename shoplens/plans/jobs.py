@@ -8,7 +8,7 @@ the analyses alone, for callers that want the DataFrame without the write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.activity import INTERACTION, PURCHASE, activity_class
@@ -19,6 +19,7 @@ from shoplens.operators.hourly import peak_hours
 from shoplens.operators.revenue import nest_revenue_report
 from shoplens.session import stored
 from shoplens.sources import feeds
+from shoplens.sources.files import read_products_files
 from shoplens.sources.writers import (
     category_hour_key, conversion_rate_lines, count_line, read_category_hour_lines, read_count_lines,
     read_revenue_report_lines, revenue_report_lines, write_conversion_rate_lines, write_lines,
@@ -88,6 +89,15 @@ def conversion_rate_job(lines: DataFrame, out_path: str) -> DataFrame:
     return rates
 
 
+# --------------------------------------------------------------------- catalog
+
+def catalog_import_job(spark: SparkSession, paths: str | list[str], out_path: str) -> DataFrame:
+    """Read catalog CSV files, store each product's last entry as a table and return it."""
+    (read_products_files(spark, paths).select("product_id", "product_name", "product_category", "price")
+     .write.parquet(out_path))
+    return spark.read.parquet(out_path)
+
+
 # ---------------------------------------------------------------------- hourly
 
 def hourly_purchases_from_lines(lines: DataFrame) -> DataFrame:

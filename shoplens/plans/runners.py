@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import (
-    approx, catalog as cat, conversion as conv, dedupe, engagement as eng, hourly, quality, revenue,
-    sessions,
+    approx, attribution, baskets, catalog as cat, conversion as conv, dedupe, engagement as eng, hourly,
+    outliers, quality, retention, revenue, sessions,
 )
 from shoplens.operators.categories import product_category_map as build_category_map
-from shoplens.plans import incremental, jobs, reports
+from shoplens.plans import incremental, jobs, recommendations, reports
 from shoplens.schemas import TABLES
 from shoplens.session import fresh_dir, stored
 from shoplens.sources import feeds, tables as t
@@ -59,6 +59,33 @@ def user_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.user_activity_sessions(t.activity_log(spark, root))
 
 
+def weekly_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of first activity and later week, how many of its users were active again."""
+    return retention.weekly_user_retention(t.activity_log(spark, root))
+
+
+def sales_by_last_interaction(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per category and kind of the buyer's last event on the product before the sale."""
+    return attribution.sales_by_last_interaction(t.shop_transactions(spark, root), t.activity_log(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, the ten products most often bought by the same user on the same day."""
+    return baskets.products_bought_together(t.shop_transactions(spark, root))
+
+
+def revenue_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and refunds of more than 20 times their product's typical size."""
+    return outliers.revenue_outliers(t.shop_transactions(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products that each user is likely to buy next, learnt from the time before August 2024."""
+    chosen, _hits = recommendations.product_recommendations(t.activity_log(spark, root),
+                                                            t.shop_transactions(spark, root))
+    return chosen
+
+
 def product_category_map(spark: SparkSession, root: str) -> DataFrame:
     """One row per sold product: ``product_id, product_category``."""
     return build_category_map(t.shop_transactions(spark, root))

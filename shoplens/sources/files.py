@@ -27,23 +27,13 @@ def land_files(spark: SparkSession, base: str, pattern: str = "incoming/*/*/*.cs
     return land_paths(spark, f"{base.rstrip('/')}/{pattern}")
 
 
-# A record of a quoted CSV file: fields up to a line break outside quotes.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\n]*+)'
-_RECORD = rf"(?:\A|\n)({_FIELD}(?:,{_FIELD})*+\r?)"
-
-
-def land_paths(spark: SparkSession, paths: str | list[str], quoted: bool = False) -> DataFrame:
-    """Line table of the given CSV files (paths or globs).
-
-    With ``quoted``, a line break inside a quoted field does not end the line, and
-    ``line_no`` counts records.
-    """
+def land_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Line table of the given CSV files (paths or globs)."""
     raw = (spark.read.text(paths, wholetext=True)
            .select(F.input_file_name().alias("path"), F.col("value")))
     body = F.regexp_replace("value", r"\n\z", "")
     lines = raw.select(_relative_name(F.col("path")).alias("file_name"),
-                       F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD), 1) if quoted
-                                    else F.split(body, "\n", -1)).alias("pos", "line"))
+                       F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
@@ -61,28 +51,37 @@ def read_transactions_files(spark: SparkSession, paths: str | list[str]) -> Data
 CATALOG_HEADER_NAMES = ("ProductID", "ProductName", "ProductCategory", "Price")
 
 
-def read_products_files(spark: SparkSession, paths: str | list[str], by_header: bool = True) -> DataFrame:
-    """The last entry of each product from catalog CSV files (quoted CSV).
+def read_csv_records(spark: SparkSession, paths: str | list[str], names: tuple[str, ...]) -> DataFrame:
+    """The named columns of CSV files as text: ``file_name, line_no, values``.
 
-    With ``by_header`` the columns are found by the names in each file's first
-    line, so files may order them differently; a file whose header lacks a column
-    gives null for it.  Otherwise the fields are taken in the standard order.
+    Columns are found by each file's own header, so files may order them differently; a column
+    that a file lacks is null.  A quoted field may hold line breaks and a doubled quote stands for
+    one.  Spark reads each file as a stream, so no file is held whole.  ``line_no`` grows from
+    record to record of a file.  Records with another number of fields than the first file's
+    header are left out; empty fields are null.
     """
-    lines = land_paths(spark, paths, quoted=True)
-    if not by_header:
-        return feeds.parse_products(feeds.catalog_records(lines, feed_only=False))
-    from shoplens.functions.fields import csv_fields
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", *[F.array_position(csv_fields("line"), name).cast("int").alias(f"_pos{i}")
-                       for i, name in enumerate(CATALOG_HEADER_NAMES)])
-    values = F.col("values")
-    rows = (lines.where(F.col("line_no") > 1).join(headers, "file_name")
-            .withColumn("values", csv_fields("line"))
-            .where(F.size(values) == len(CATALOG_HEADER_NAMES)))
-    ordered = rows.select("file_name", "line_no", F.array(*[
-        F.when(F.col(f"_pos{i}") > 0, F.get(values, F.col(f"_pos{i}") - 1))
-        for i in range(len(CATALOG_HEADER_NAMES))]).alias("values"))
-    return feeds.parse_products(ordered)
+    def read(header: bool, schema: str | None = None) -> DataFrame:
+        return spark.read.csv(paths, schema=schema, header=header, multiLine=True, quote='"', escape='"',
+                              maxCharsPerColumn=-1, columnNameOfCorruptRecord="_malformed")
+
+    columns = read(header=False).columns
+    schema = ", ".join(f"`{name}` string" for name in [*columns, "_malformed"])
+    place = [F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no")]
+    headers = (read(header=False).select(*place, F.array(*columns).alias("header"))
+               .groupBy("file_name").agg(F.min_by("header", "line_no").alias("header")))
+    records = read(header=True, schema=schema).select(*place, F.array(*columns).alias("fields"), "_malformed")
+    values = F.array(*[F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
+                       for name in names])
+    return (records.where(F.col("_malformed").isNull()).join(headers, "file_name")
+            .select("file_name", "line_no", values.alias("values")))
+
+
+def read_products_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The last entry of each product from catalog CSV files, in order of file and record."""
+    records = read_csv_records(spark, paths, CATALOG_HEADER_NAMES)
+    # A missing product id is the empty text, as in the line feeds.
+    values = F.transform("values", lambda value, i: F.when(i == 0, F.coalesce(value, F.lit(""))).otherwise(value))
+    return feeds.parse_products(records.withColumn("values", values))
 
 
 def read_mixed_record_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

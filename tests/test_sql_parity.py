@@ -7,8 +7,8 @@ import pytest
 from conftest import data_dir, duck
 from helpers import bag
 from shoplens.operators import (
-    catalog, categories, conversion, dedupe, engagement, hourly, quality, revenue,
-    sessions,
+    attribution, baskets, catalog, categories, conversion, dedupe, engagement, hourly, outliers, quality,
+    retention, revenue, sessions,
 )
 from shoplens.plans import jobs, reports, runners
 from shoplens.sources import feeds
@@ -21,6 +21,10 @@ CASES = {
     "user_engagement_profile": engagement.USER_ENGAGEMENT_PROFILE_SQL,
     "top_users_per_category": engagement.TOP_USERS_PER_CATEGORY_SQL,
     "user_activity_sessions": sessions.USER_ACTIVITY_SESSIONS_SQL,
+    "weekly_user_retention": retention.WEEKLY_USER_RETENTION_SQL,
+    "sales_by_last_interaction": attribution.SALES_BY_LAST_INTERACTION_SQL,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "revenue_outliers": outliers.REVENUE_OUTLIERS_SQL,
     "product_category_map": categories.PRODUCT_CATEGORY_MAP_SQL,
     "classified_activity": conversion.CLASSIFIED_ACTIVITY_SQL,
     "product_activity_counts": conversion.PRODUCT_ACTIVITY_COUNTS_SQL,
