@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.activity import INTERACTION, PURCHASE, activity_class
-from shoplens.streaming.sinks import latest_values, newest_batch, write_batch
+from shoplens.streaming.sinks import latest_values, newest_batch, previous_batch, write_batch, write_changes
+
+# Keys and values of each changelog.
+USER_COUNTS = ["user_id"], ["interactions"]
+CATEGORY_HOURS = ["product_category", "hour"], ["purchases"]
+PRODUCT_STATE = ["product_id"], ["interactions", "purchases", "product_category"]
 
 
 def _start(updates: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -30,12 +35,12 @@ def start_user_interaction_counts(activity_stream: DataFrame, sink_path: str, ch
     """Keep per-user counts across micro-batches and write changed counts to the
     changelog at ``sink_path``."""
     return _start(user_count_updates(activity_stream),
-                  lambda df, bid: write_batch(df, bid, sink_path), checkpoint, available_now)
+                  lambda df, bid: write_changes(df, bid, sink_path, *USER_COUNTS), checkpoint, available_now)
 
 
 def user_interaction_counts_table(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current activity count of every user from the changelog."""
-    return latest_values(spark, sink_path, ["user_id"], ["interactions"])
+    return latest_values(spark, sink_path, *USER_COUNTS)
 
 
 # ------------------------------------------------- top users, kept per batch
@@ -54,9 +59,9 @@ def start_top_engaged_users(activity_stream: DataFrame, counts_path: str, top_pa
         spark = updates.sparkSession
         updates.persist()
         try:
-            write_batch(updates, batch_id, counts_path)
+            write_changes(updates, batch_id, counts_path, *USER_COUNTS)
             candidates = updates.select("user_id", "interactions")
-            previous = newest_batch(spark, top_path, before=batch_id)
+            previous = previous_batch(spark, top_path, batch_id)
             if previous is not None:
                 candidates = candidates.unionByName(previous.select("user_id", "interactions"))
             best = (candidates.groupBy("user_id").agg(F.max("interactions").alias("interactions"))
@@ -88,12 +93,12 @@ def start_category_hour_counts(sales_stream: DataFrame, sink_path: str, checkpoi
                                available_now: bool = True) -> StreamingQuery:
     """Keep running sales counts per (category, hour of day), late rows included."""
     return _start(category_hour_updates(sales_stream),
-                  lambda df, bid: write_batch(df, bid, sink_path), checkpoint, available_now)
+                  lambda df, bid: write_changes(df, bid, sink_path, *CATEGORY_HOURS), checkpoint, available_now)
 
 
 def category_hour_counts_table(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current sales count per (category, hour) from the changelog."""
-    return latest_values(spark, sink_path, ["product_category", "hour"], ["purchases"])
+    return latest_values(spark, sink_path, *CATEGORY_HOURS)
 
 
 # ------------------------------------------------------- conversion rate
@@ -127,7 +132,7 @@ def start_conversion_rate(activity_stream: DataFrame, sales_stream: DataFrame, s
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep per-product counts and categories; write changed products each batch."""
     return _start(product_state_updates(activity_stream, sales_stream),
-                  lambda df, bid: write_batch(df, bid, sink_path), checkpoint, available_now)
+                  lambda df, bid: write_changes(df, bid, sink_path, *PRODUCT_STATE), checkpoint, available_now)
 
 
 def conversion_rate_table(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -136,8 +141,7 @@ def conversion_rate_table(spark: SparkSession, sink_path: str) -> DataFrame:
     Each product counts under its current category only, so when a later sale
     moves a product to another category, its counts move with it.
     """
-    products = latest_values(spark, sink_path, ["product_id"],
-                             ["interactions", "purchases", "product_category"])
+    products = latest_values(spark, sink_path, *PRODUCT_STATE)
     totals = (products.where(F.col("product_category").isNotNull())
               .groupBy("product_category")
               .agg(F.sum("interactions").cast("bigint").alias("interactions"),

@@ -19,29 +19,56 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    """All changelog rows with their ``batch_id`` (and ``attempt``) columns."""
-    return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*/attempt=*")
+def finished_writes(spark: SparkSession, path: str, number: int | None = None) -> dict[int, str]:
+    """The folder of one complete write per batch, or of batch ``number`` alone.
 
-
-def newest_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest completely written batch, or of the newest one ``before`` a batch.
-
-    Only that batch's folder is read.  A write that stopped half way left no success
-    marker and is passed over.
+    A write that stopped half way left no success marker and is passed over.
     """
     jvm = spark.sparkContext._jvm
-    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/attempt=*/_SUCCESS")
+    batch = "*" if number is None else number
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch}/attempt=*/_SUCCESS")
     found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
-    folders = {int(x.getPath().getParent().getParent().getName().split("=")[1]): x.getPath().getParent().toString()
-               for x in found}
-    numbers = [number for number in folders if before is None or number < before]
-    return spark.read.parquet(folders[max(numbers)]) if numbers else None
+    return {int(x.getPath().getParent().getParent().getName().split("=")[1]): x.getPath().getParent().toString()
+            for x in found}
+
+
+def read_batches(spark: SparkSession, path: str, after: int = -1) -> DataFrame | None:
+    """The rows of all batches ``after`` one, each batch once, with their ``batch_id``."""
+    folders = [folder for number, folder in sorted(finished_writes(spark, path).items()) if number > after]
+    return spark.read.option("basePath", path).parquet(*folders) if folders else None
+
+
+def newest_batch(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the newest completely written batch; only that batch's folder is read."""
+    folders = finished_writes(spark, path)
+    return spark.read.parquet(folders[max(folders)]) if folders else None
+
+
+def previous_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows of the batch before ``batch_id``, whose folder is found without listing the others."""
+    folders = finished_writes(spark, path, batch_id - 1)
+    return spark.read.parquet(folders[batch_id - 1]) if folders else None
+
+
+#: A snapshot of all current values is written after so many batches.
+SNAPSHOT_EVERY = 50
+
+
+def write_changes(batch: DataFrame, batch_id: int, path: str, keys: list[str], values: list[str]) -> None:
+    """Append changed keys to the changelog, and at times a snapshot, so that readers need few batches."""
+    write_batch(batch, batch_id, f"{path}/changes")
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        write_batch(latest_values(batch.sparkSession, path, keys, values), batch_id, f"{path}/snapshots")
 
 
 def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current row of every key: its values from the latest batch."""
-    log = read_changelog(spark, path)
+    """The current row of every key: from the newest snapshot and the batches after it."""
+    snapshots = finished_writes(spark, f"{path}/snapshots")
+    newest = max(snapshots, default=-1)
+    log = read_batches(spark, f"{path}/changes", after=newest)
+    if snapshots:
+        snapshot = spark.read.parquet(snapshots[newest]).withColumn("batch_id", F.lit(newest))
+        log = snapshot if log is None else log.unionByName(snapshot, allowMissingColumns=True)
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return (log.groupBy(*keys).agg(latest.alias("v"))
             .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]))

@@ -1,10 +1,12 @@
 """Event-time windows over the activity and sales streams.
 
-A row belongs to the one-hour window holding its event time.  It counts when it
-arrived no later than the window's end plus ``lateness``; otherwise it is late.
-That rule depends only on the row.  No watermark is set: it would drop rows that
-count when files are read in another order than they arrived.  The state is one
-row per window (and category), so it stays small over years.
+A row belongs to the one-hour window holding its event time.  It counts when it arrived no later
+than the window's end plus ``lateness``; otherwise it is late.  That rule depends only on the row.
+
+A window closes, and is written once, when a row arrives that would be late for it.  Rows that
+count but are read after that, because files came in another order, are written as corrections.
+Readers add up closed windows, corrections and the windows that are still open, so nothing is lost
+in any order of files.  Only the open windows are carried from batch to batch.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.activity import is_interaction, is_purchase
 from shoplens.functions.times import hour_start, later_than, parse_duration_micros
-from shoplens.streaming.sinks import latest_values, write_batch
+from shoplens.streaming.sinks import newest_batch, previous_batch, read_batches, write_batch
 
 
 HOUR_MICROS = 3600 * 1_000_000
@@ -37,28 +39,74 @@ def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, mode: str
     return writer.start()
 
 
+def _window_sink(path: str, keys: list[str], values: list[str], lateness: str):
+    """A sink that adds ``values`` up per window and writes each window when it closes."""
+    allowed = HOUR_MICROS + parse_duration_micros(lateness)
+
+    def closed(clock):
+        return F.lit(False) if clock is None else later_than(F.lit(clock), "window_start", allowed)
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        types = dict(rows.dtypes)
+        return rows.groupBy(*keys).agg(*[F.sum(value).cast(types[value]).alias(value) for value in values])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = previous_batch(spark, f"{path}/open", batch_id)
+        last_clock = None if before is None else before.agg(F.max("clock")).first()[0]
+        rows = (batch.groupBy(*keys, "counts").agg(*[F.sum(value).alias(value) for value in values],
+                                                   F.max("arrived_ts").alias("clock")).persist())
+        try:
+            newest = rows.agg(F.max("clock")).first()[0]
+            clock = max((time for time in (last_clock, newest) if time is not None), default=None)
+            new = rows.where("counts").select(*keys, *values)
+            still_open = new.where(~closed(last_clock))
+            if before is not None:
+                still_open = still_open.union(before.where(F.col("window_start").isNotNull()).select(*keys, *values))
+            still_open = added_up(still_open)
+            written = still_open.where(closed(clock)).withColumn("correction", F.lit(False))
+            write_batch(written.union(new.where(closed(last_clock)).withColumn("correction", F.lit(True))),
+                        batch_id, f"{path}/closed")
+            # A row without a window keeps the clock when no window is open.
+            clock_row = spark.range(1).select(F.lit(clock).cast("timestamp_ntz").alias("clock"))
+            write_batch(still_open.where(~closed(clock)).unionByName(clock_row, allowMissingColumns=True),
+                        batch_id, f"{path}/open")
+        finally:
+            rows.unpersist()
+    return sink
+
+
+def _window_totals(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Closed windows with their corrections, and the windows still open."""
+    rows = read_batches(spark, f"{path}/closed").select(*keys, *values)
+    types = dict(rows.dtypes)
+    still_open = newest_batch(spark, f"{path}/open").where(F.col("window_start").isNotNull())
+    return (rows.union(still_open.select(*keys, *values)).groupBy(*keys)
+            .agg(*[F.sum(value).cast(types[value]).alias(value) for value in values]))
+
+
+ACTIVITY_VALUES = ["events", "interactions", "purchases"]
+SALES_KEYS, SALES_VALUES = ["product_category", "window_start"], ["sales", "revenue"]
+
+
 def start_windowed_activity_counts(activity_stream: DataFrame, sink_path: str, late_path: str,
                                    checkpoint: str, lateness: str = "2 HOURS",
                                    available_now: bool = True) -> list[StreamingQuery]:
     """Count activity per one-hour window; late rows go to a quarantine table.
 
-    Two queries share the source: the window counts (written as a changelog of
-    updated windows) and the late rows (appended to ``late_path``).
+    Two queries share the source: the window counts (each window written when it closes)
+    and the late rows (appended to ``late_path``).
     """
-    timed = activity_stream.where(F.col("activity_ts").isNotNull())
+    timed = (activity_stream.where(F.col("activity_ts").isNotNull())
+             .withColumn("window_start", _window_start("activity_ts")))
     late = _is_late("activity_ts", lateness)
-    counted = (timed.where(~late)
-               .withColumn("window_start", _window_start("activity_ts"))
-               .groupBy("window_start")
-               .agg(F.count(F.lit(1)).alias("events"),
-                    F.count_if(is_interaction()).alias("interactions"),
-                    F.count_if(is_purchase()).alias("purchases"))
-               .select("window_start", "events", "interactions", "purchases"))
-    quarantine = timed.where(late).withColumn("window_start", _window_start("activity_ts"))
+    counted = timed.select("window_start", "arrived_ts", (~late).alias("counts"), F.lit(1).cast("long").alias("events"),
+                           is_interaction().cast("long").alias("interactions"),
+                           is_purchase().cast("long").alias("purchases"))
     return [
-        _start(counted, lambda df, bid: write_batch(df, bid, sink_path), f"{checkpoint}/counts",
-               available_now),
-        _start(quarantine, late_path, f"{checkpoint}/late", available_now, mode="append"),
+        _start(counted, _window_sink(sink_path, ["window_start"], ACTIVITY_VALUES, lateness),
+               f"{checkpoint}/counts", available_now),
+        _start(timed.where(late), late_path, f"{checkpoint}/late", available_now, mode="append"),
     ]
 
 
@@ -66,36 +114,29 @@ def windowed_activity_counts_table(spark: SparkSession, sink_path: str, late_pat
     """Counted and late rows per window."""
     from shoplens.schemas import ACTIVITY_LOG
     from pyspark.sql.types import StructField, TimestampNTZType, StructType
-    counts = latest_values(spark, sink_path, ["window_start"], ["events", "interactions", "purchases"])
+    counts = _window_totals(spark, sink_path, ["window_start"], ACTIVITY_VALUES)
     late_schema = StructType(ACTIVITY_LOG.fields + [StructField("window_start", TimestampNTZType())])
     late = (spark.read.schema(late_schema).parquet(late_path)
             .groupBy("window_start").agg(F.count(F.lit(1)).alias("late_rows")))
     zero = F.lit(0).cast("bigint")
     return (counts.join(late, "window_start", "full")
-            .select("window_start",
-                    F.coalesce("events", zero).alias("events"),
-                    F.coalesce("interactions", zero).alias("interactions"),
-                    F.coalesce("purchases", zero).alias("purchases"),
-                    F.coalesce("late_rows", zero).alias("late_rows")))
+            .select("window_start", *[F.coalesce(value, zero).alias(value) for value in [*ACTIVITY_VALUES, "late_rows"]]))
 
 
 def start_windowed_category_sales(sales_stream: DataFrame, sink_path: str, checkpoint: str,
                                   lateness: str = "2 HOURS",
                                   available_now: bool = True) -> StreamingQuery:
     """Sales count and revenue per (category, one-hour window); late rows dropped."""
-    counted = (sales_stream
-               .where(F.col("transaction_ts").isNotNull() & F.col("product_category").isNotNull()
-                      & ~_is_late("transaction_ts", lateness))
-               .withColumn("window_start", _window_start("transaction_ts"))
-               .groupBy("product_category", "window_start")
-               .agg(F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue"))
-               .select("product_category", "window_start", "sales", "revenue"))
-    return _start(counted, lambda df, bid: write_batch(df, bid, sink_path), checkpoint, available_now)
+    counted = (sales_stream.where(F.col("transaction_ts").isNotNull() & F.col("product_category").isNotNull())
+               .select("product_category", _window_start("transaction_ts").alias("window_start"), "arrived_ts",
+                       (~_is_late("transaction_ts", lateness)).alias("counts"),
+                       F.lit(1).cast("long").alias("sales"), "revenue"))
+    return _start(counted, _window_sink(sink_path, SALES_KEYS, SALES_VALUES, lateness), checkpoint, available_now)
 
 
 def windowed_category_sales_table(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Current sales and revenue per (category, window) from the changelog."""
-    return latest_values(spark, sink_path, ["product_category", "window_start"], ["sales", "revenue"])
+    """Sales and revenue per (category, window)."""
+    return _window_totals(spark, sink_path, SALES_KEYS, SALES_VALUES)
 
 
 WINDOWED_ACTIVITY_COUNTS_SQL = """

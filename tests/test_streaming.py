@@ -10,7 +10,7 @@ from conftest import data_dir, duck
 from helpers import bag
 from shoplens.operators import conversion, engagement, hourly
 from shoplens.sources.tables import stream_table
-from shoplens.streaming import counts, windows
+from shoplens.streaming import counts, sinks, windows
 
 
 def split_by_arrival(table: str, folder: str, pieces: int) -> list[str]:
@@ -149,3 +149,28 @@ def test_windows_resume_after_a_stop(spark, chunks, scratch):
     got = windows.windowed_activity_counts_table(spark, f"{scratch}/sink", f"{scratch}/late")
     expected = duck(data_dir("odd")).execute(windows.WINDOWED_ACTIVITY_COUNTS_SQL).fetchall()
     assert bag(got.collect()) == bag(expected)
+
+
+@pytest.mark.parametrize("order", [[3, 2, 1, 0], [2, 0, 3, 1], [0, 1, 2, 3]])
+def test_windows_are_written_once_in_any_order_of_files(spark, chunks, scratch, order):
+    src = os.path.join(scratch, "src")
+    for number in order:  # one file per run, so the stream restarts each time
+        land([chunks["activity_log"][number]], src)
+        run(windows.start_windowed_activity_counts(stream_table(spark, src, "activity_log", 1),
+                                                   f"{scratch}/sink", f"{scratch}/late", f"{scratch}/ck"))
+    got = windows.windowed_activity_counts_table(spark, f"{scratch}/sink", f"{scratch}/late")
+    expected = duck(data_dir("odd")).execute(windows.WINDOWED_ACTIVITY_COUNTS_SQL).fetchall()
+    assert bag(got.collect()) == bag(expected)
+    closed = sinks.read_batches(spark, f"{scratch}/sink/closed").where("not correction")
+    assert closed.count() == closed.select("window_start").distinct().count() > 0
+
+
+def test_snapshots_keep_the_batches_to_read_few(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 3)
+    for batch in range(8):
+        rows = spark.createDataFrame([("all", batch), (f"only {batch}", batch)], "key string, n long")
+        sinks.write_changes(rows, batch, scratch, ["key"], ["n"])
+    os.makedirs(f"{scratch}/snapshots/batch_id=8/attempt=stopped")  # as a stop half way leaves it
+    latest = sinks.latest_values(spark, scratch, ["key"], ["n"])
+    assert bag(latest.collect()) == bag([("all", 7)] + [(f"only {batch}", batch) for batch in range(8)])
+    assert {name.split("/batch_id=")[1][0] for name in latest.inputFiles()} == {"5", "6", "7"}
