@@ -4,12 +4,17 @@ A page is cut into blocks at block-level tags.  The first pass classifies each b
 kind of element around it, its length, the share of its characters inside links and the
 share of common words.  Short blocks without a clear sign stay open; in the second pass they
 take the label of the nearest decided blocks.  The text of good blocks is the page's text.
+
+An element's tag, class or id may say that it stands beside the article.  Layout elements
+around a whole page have such names too ("has-sidebar"), so those that hold the page's text
+are told apart by how much they hold.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -37,6 +42,10 @@ ASIDE_NAMES = re.compile(
     r"sidebar|side-bar|nav\w*|menu|breadcrumbs?|toolbar|footer|masthead|header|complementary|contentinfo|search|"
     r"comments?|disqus|respond|replies|related|recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|"
     r"widget|pagination|pager|tags|skip)(?![a-z])")
+#: Those of them whose elements often hold more text than the article, unless they name a state.
+LONG_ASIDE_NAMES = re.compile(
+    r"(?<!no-)(?<!has-)(?<!with-)(?<![a-z])(comments?|disqus|respond|replies|related|recommend\w*|cookies?|consent|gdpr|"
+    r"popup|modal|newsletter)(?![a-z])(?!-(?:open|closed|on|off|enabled|disabled|accepted)(?![a-z]))")
 
 LONG_LINKS = 0.5
 MANY_COMMON = 0.2
@@ -52,34 +61,54 @@ _UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+class Aside:
+    """An element that seems to be no part of the article."""
+
+    __slots__ = ("kind", "inside", "holds")
+
+    #: Whether it may be a layout element around the page: easily, if it holds an article or title, or never.
+    LAYOUT, SECTION, FIXED = range(3)
+
+    def __init__(self, kind: int):
+        self.kind = kind
+        self.inside = False  # within an article
+        self.holds: set[str] = set()
+
+
 class Block:
     """A run of text between block-level tags, and what surrounds it."""
 
-    __slots__ = ("parts", "linked", "outside", "inside", "heading", "text", "good")
+    __slots__ = ("parts", "linked", "around", "inside", "heading", "text", "good")
 
-    def __init__(self, outside: bool, inside: bool, heading: bool):
+    def __init__(self, around: tuple[Aside, ...], inside: bool, heading: bool):
         self.parts: list[str] = []
         self.linked = 0
-        self.outside, self.inside, self.heading = outside, inside, heading
+        self.around, self.inside, self.heading = around, inside, heading
         self.text = ""
         self.good: bool | None = None
 
 
-def _is_aside(name: str, rest: str) -> bool:
+def _aside(name: str, rest: str) -> Aside | None:
+    if name in ("form", "fieldset"):
+        return Aside(Aside.FIXED if _UNSEEN.search(rest) else Aside.LAYOUT)
     if name in SURROUNDINGS or name in HIDDEN:
-        return True
+        return Aside(Aside.FIXED)
     if not rest or name in ("body", "html") or name in ARTICLE:
-        return False
+        return None
+    if _UNSEEN.search(rest):
+        return Aside(Aside.FIXED)
     named = " ".join(m[1] for m in _NAMED.finditer(rest)).lower().replace("_", "-")
-    return bool(named and ASIDE_NAMES.search(named)) or bool(_UNSEEN.search(rest))
+    if not named or not ASIDE_NAMES.search(named):
+        return None
+    return Aside(Aside.SECTION if LONG_ASIDE_NAMES.search(named) else Aside.LAYOUT)
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks with text, in page order."""
     found: list[Block] = []
-    open_tags: list[tuple[str, bool]] = []  # name, and whether it is no part of the article
-    outside = articles = links = 0
-    block = Block(False, False, False)
+    open_tags: list[tuple[str, tuple[Aside, ...]]] = []  # name, and the asides that its text is in
+    articles = links = 0
+    block = Block((), False, False)
     at = 0
 
     def text(value: str) -> None:
@@ -107,37 +136,73 @@ def blocks(html: str) -> list[Block]:
                 at = end.end() if end else at if name == "svg" else len(html)
                 continue
             if name == "body":  # whatever was left open before
-                open_tags, outside, articles, links = [], 0, 0, 0
+                open_tags, articles, links = [], 0, 0
+            around = open_tags[-1][1] if open_tags else ()
+            if name in ARTICLE or name == "h1":
+                for aside in around:
+                    aside.holds.add(name)
             if name == "a":
                 links = 1
-            elif name not in VOID and (name not in INLINE or _is_aside(name, rest)):
-                aside = _is_aside(name, rest)
-                open_tags.append((name, aside))
-                outside += aside
-                articles += name in ARTICLE
+            elif name not in VOID:
+                aside = _aside(name, rest)
+                if aside:
+                    aside.inside = articles > 0
+                    around += (aside,)
+                if aside or name not in INLINE:
+                    open_tags.append((name, () if name == "main" else around))  # a page has one main element
+                    articles += name in ARTICLE
         elif name == "a":
             links = 0
         else:
             place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
             # A stray end tag closes nothing, and none closes the elements around an article.
             if place is not None and (name not in ("p", "li", "td", "tr") or len(open_tags) - place <= 4):
-                for closed, aside in open_tags[place:]:
-                    outside -= aside
-                    articles -= closed in ARTICLE
+                articles -= sum(closed in ARTICLE for closed, _ in open_tags[place:])
                 del open_tags[place:]
         if name not in INLINE:
             found.append(block)
             links = links if name not in ("p", "div", "li") else 0
-            block = Block(outside > 0, articles > 0, name in HEADINGS and not tag["end"])
+            block = Block(open_tags[-1][1] if open_tags else (), articles > 0, name in HEADINGS and not tag["end"])
     found.append(block)
     for block in found:
         block.text = " ".join(unescape("".join(block.parts)).split())
     return [block for block in found if block.text]
 
 
+def _leave_layout(page: list[Block]) -> None:
+    """Take the layout elements around the page's text out of what surrounds its blocks.
+
+    Such an element holds an article or most of the text, and little text stands free beside
+    it.  Outer elements go first, so a long sidebar within one is compared with the article.
+    """
+    for kind in (Aside.LAYOUT, Aside.SECTION):
+        while True:
+            # Characters outside links, of the whole page and of its articles.
+            total, free, held = [0, 0], [0, 0], Counter()
+            for block in page:
+                if any(aside.kind > kind for aside in block.around):
+                    continue
+                size = max(0, len(block.text) - block.linked)
+                for scope in range(1 + block.inside):
+                    total[scope] += size
+                    free[scope] += 0 if block.around else size
+                if block.around:
+                    held[block.around[0]] += size
+            if kind == Aside.SECTION and free[0]:
+                return
+            layout = {
+                aside for aside, size in held.items() if size > 2 * free[aside.inside] and (
+                    aside.holds & ARTICLE or 2 * size > total[aside.inside] and (kind == Aside.LAYOUT or aside.holds))}
+            if not layout:
+                break
+            for block in page:
+                if block.around and block.around[0] in layout:
+                    block.around = block.around[1:]
+
+
 def _first_pass(block: Block, has_article: bool) -> bool | None:
     """Good, not good, or open."""
-    if block.outside or has_article and not block.inside:
+    if block.around or has_article and not block.inside:
         return False
     size = len(block.text)
     if block.linked > LONG_LINKS * size:
@@ -154,7 +219,8 @@ def _first_pass(block: Block, has_article: bool) -> bool | None:
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by line breaks; empty if the page has none."""
     page = blocks(html or "")
-    has_article = any(block.inside and not block.outside for block in page)
+    _leave_layout(page)
+    has_article = any(block.inside and not block.around for block in page)
     for block in page:
         block.good = _first_pass(block, has_article)
     decided = [i for i, block in enumerate(page) if block.good is not None]

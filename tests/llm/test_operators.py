@@ -174,6 +174,24 @@ def test_page_text():
     assert html_text.main_text("<nav>Menu</nav><article><h1>T</h1><p><b>One<br><p>Two</article><footer>F</footer>") == "T\nOne\nTwo"
 
 
+# Made-up pages: the article, comments that are longer, and a sidebar.
+PROSE = "The quick fox is in the garden and it was there for all of the day with the others."
+COMMENTS = "<div id='comments'>" + "<article><p>I think that this is the best of all and it was for me.</p></article>" * 9 + "</div>"
+SIDEBAR = "<div class='sidebar'><p>All of the news that is in the world and with you on this day.</p></div>"
+
+
+@pytest.mark.parametrize("wrapper", [
+    "div class='site no-sidebar'", "div class='has-sidebar'", "div id='header-fixed'", "div class='page comments-open'", "form"])
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_layout_elements_around_a_page_keep_its_text(wrapper, article):
+    inner = f"<nav>Menu</nav><{article}><p>{PROSE}</p><p>{PROSE}</p></{article}>{SIDEBAR}"
+    end = wrapper.split()[0]
+    expected = f"{PROSE}\n{PROSE}"
+    assert html_text.main_text(f"<body><{wrapper}>{inner}{COMMENTS}</{end}><footer>F</footer></body>") == expected
+    assert html_text.main_text(f"<body><{wrapper}>{inner}</{end}>{COMMENTS}</body>") == expected
+    assert html_text.main_text(f"<body><form><{wrapper}>{inner}</{end}></form></body>") == expected
+
+
 def test_fingerprints_follow_the_next_document(docs, texts):
     order = sorted(texts, reverse=True)
     got = by_id(spots.fingerprint_stability(docs))
