@@ -51,6 +51,8 @@ LONG_LINKS = 0.5
 MANY_COMMON = 0.2
 FEW_COMMON = 0.08
 SHORT_CHARS, LONG_CHARS = 70, 200
+#: Least share of a page's longer text in blocks with common words; below it the page's language has no list.
+LEAST_LISTED = 0.25
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<data>.*?)\]\]>|<[!?][^>]*>"
@@ -59,6 +61,8 @@ _RAW_END = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in HIDDEN - {"
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
+#: Chinese, Japanese and Korean characters; one says as much as about three letters.
+_DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 
 class Aside:
@@ -200,15 +204,36 @@ def _leave_layout(page: list[Block]) -> None:
                     block.around = block.around[1:]
 
 
-def _first_pass(block: Block, has_article: bool) -> bool | None:
-    """Good, not good, or open."""
+def _size(text: str) -> int:
+    """Length in letters."""
+    return len(text) if text.isascii() else len(text) + 2 * len(_DENSE.findall(text))
+
+
+def _common(text: str) -> float:
+    """Share of common words."""
+    words = [w.lower() for w in _WORD.findall(text)]
+    return sum(w in COMMON_WORDS for w in words) / max(1, len(words))
+
+
+def _has_listed_words(page: list[Block]) -> bool:
+    """Whether the page is in a language whose common words are known."""
+    sizes = [(_size(block.text), _common(block.text)) for block in page
+             if not block.around and block.linked <= LONG_LINKS * len(block.text)]
+    longer = [(size, common) for size, common in sizes if size >= SHORT_CHARS]
+    listed = sum(size for size, common in longer if common >= FEW_COMMON)
+    return listed >= LEAST_LISTED * sum(size for size, _ in longer)
+
+
+def _first_pass(block: Block, has_article: bool, listed: bool) -> bool | None:
+    """Good, not good, or open; without ``listed`` words by length and links alone."""
     if block.around or has_article and not block.inside:
         return False
-    size = len(block.text)
-    if block.linked > LONG_LINKS * size:
+    if block.linked > LONG_LINKS * len(block.text):
         return None if has_article else False
-    words = [w.lower() for w in _WORD.findall(block.text)]
-    common = sum(w in COMMON_WORDS for w in words) / max(1, len(words))
+    size = _size(block.text)
+    if not listed:
+        return True if size >= SHORT_CHARS else None
+    common = _common(block.text)
     if size >= SHORT_CHARS and common >= MANY_COMMON:
         return True
     if size >= LONG_CHARS:
@@ -221,8 +246,9 @@ def main_text(html: str | None) -> str:
     page = blocks(html or "")
     _leave_layout(page)
     has_article = any(block.inside and not block.around for block in page)
+    listed = has_article or _has_listed_words(page)
     for block in page:
-        block.good = _first_pass(block, has_article)
+        block.good = _first_pass(block, has_article, listed)
     decided = [i for i, block in enumerate(page) if block.good is not None]
     labels = {i: page[i].good for i in decided}
     for i, block in enumerate(page):

@@ -192,6 +192,14 @@ def test_layout_elements_around_a_page_keep_its_text(wrapper, article):
     assert html_text.main_text(f"<body><form><{wrapper}>{inner}</{end}></form></body>") == expected
 
 
+@pytest.mark.parametrize("sentence", [
+    "Быстрая лиса весь день гуляла по саду вместе с другими зверями. ", "敏捷的狐狸整天和其他动物一起在花园里散步。"])
+def test_pages_in_languages_without_listed_words_keep_their_text(sentence):
+    text = (sentence * 5).strip()
+    menu = "".join(f"<li><a href='/{i}'>{sentence}</a></li>" for i in range(5))
+    assert html_text.main_text(f"<body><ul>{menu}</ul><div><p>{text}</p><p>{text}</p></div></body>") == f"{text}\n{text}"
+
+
 def test_fingerprints_follow_the_next_document(docs, texts):
     order = sorted(texts, reverse=True)
     got = by_id(spots.fingerprint_stability(docs))
