@@ -4,7 +4,8 @@ All rolling word pairs of every text are joined with the word pairs of short lic
 phrases and notices.  A pair at word ``i`` of a text that is pair ``j`` of a template votes
 for the diagonal ``i - j``.  A phrase that stands in the text unbroken gets a vote from each
 of its pairs on one diagonal; a notice with words added or left out votes on diagonals next
-to each other, which are merged.  A label needs a span that holds enough of its template.
+to each other, which are merged.  A label needs a span that holds enough of its template;
+a pair of the template that a span has several times counts once.
 """
 
 from __future__ import annotations
@@ -98,14 +99,14 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         .join(F.broadcast(templates), "pair")  # as long as the constants above
         .groupBy(*text, "template", "label", "exact", "size",
                  (F.col("at") - 1 - F.col("place")).alias("diagonal"))
-        .agg(F.count("*").alias("votes")))
+        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places")))  # one bit for each place of the template
 
     in_order = Window.partitionBy(*text, "template").orderBy("diagonal")
     begins = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > SHIFT, F.lit(True))
     spans = (votes.withColumn("span", F.sum(begins.cast("int")).over(in_order))
              .groupBy(*text, "template", "label", "exact", "size", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-             .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("size"))))
+             .agg(F.bit_or("places").alias("places"), F.min("diagonal").alias("start"))
+             .withColumn("share", F.bit_count("places") / F.col("size")))
     verified = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE)
     base = F.col("exact") & verified
     joined = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")

@@ -128,6 +128,17 @@ def test_license_places(docs, texts):
         assert row.base_labels == ",".join(sorted({label for _, label in places}))
 
 
+def license_labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(docs))
+    return [found[i].labels for i in range(len(texts))]
+
+
+def test_repeated_words_count_once_for_a_license(spark):
+    assert license_labels(spark, ["CC BY, CC BY", "CC BY-NC, CC BY", "cc by cc by cc by cc by"]) == [
+        "cc-by", "cc-by,cc-by-nc", "cc-by"]
+
+
 def test_likelihood_base_and_held_out_gain(docs, texts):
     import zlib
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in texts}
