@@ -26,7 +26,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Further labels: names of licenses and the openings of their notices.
+#: Further labels: names of licenses, and the openings and later clauses of their notices.
 NOTICES = [
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"),
     ("lgpl", "gnu lesser general public license"),
@@ -43,6 +43,48 @@ NOTICES = [
     ("cc-by-sa", "cc by sa"),
     ("cc0", "cc0 1 0 universal"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("apache", "unless required by applicable law or agreed to in writing software distributed under the license is "
+               "distributed on an as is basis without warranties or conditions of any kind"),
+    ("apache", "see the license for the specific language governing permissions and limitations under the license"),
+    ("apache", "you may reproduce and distribute copies of the work or derivative works thereof in any medium with or "
+               "without modifications and in source or object form"),
+    ("mit", "to deal in the software without restriction including without limitation the rights to use copy modify "
+            "merge publish distribute sublicense and or sell copies of the software"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the software"),
+    ("mit", "in no event shall the authors or copyright holders be liable for any claim damages or other liability"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the "
+            "following disclaimer"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+            "following disclaimer in the documentation and or other materials provided with the distribution"),
+    ("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+            "promote products derived from this software without specific prior written permission"),
+    ("bsd", "this software is provided by the copyright holders and contributors as is and any express or implied "
+            "warranties including but not limited to the implied warranties of merchantability"),
+    ("bsd", "in no event shall the copyright holder or contributors be liable for any direct indirect incidental "
+            "special exemplary or consequential damages"),
+    ("mpl", "covered software is provided under this license on an as is basis without warranty of any kind either "
+            "expressed implied or statutory"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
+    ("isc", "the software is provided as is and the author disclaims all warranties with regard to this software"),
+    ("cc-by", "you must give appropriate credit provide a link to the license and indicate if changes were made"),
+    ("cc-by-nc", "you may not use the material for commercial purposes"),
+    ("cc-by-nd", "if you remix transform or build upon the material you may not distribute the modified material"),
+    ("cc-by-sa", "if you remix transform or build upon the material you must distribute your contributions under the "
+                 "same license as the original"),
+    ("cc0", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders "
+            "all of affirmer s copyright and related rights"),
+    ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software either in source "
+                  "code form or as a compiled binary for any purpose"),
+    ("unlicense", "we make this dedication for the benefit of the public at large and to the detriment of our heirs "
+                  "and successors"),
+]
+#: Clauses that other licenses have too: they give their usual license's label to texts without another one.
+SHARED = [
+    ("gpl", "this program is distributed in the hope that it will be useful but without any warranty without even the "
+            "implied warranty of merchantability or fitness for a particular purpose"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied"),
 ]
 #: Words in a row that are hashed together; the shortest phrases have two.
 PAIR = 2
@@ -55,14 +97,15 @@ LEAST_SHARE = 0.75
 _TEXT_ITSELF = -1
 
 
-def template_pairs() -> list[tuple[int, int, int, int, str, bool]]:
-    """(hash, template, place, number of pairs, label, whether it must stand word for word)."""
-    templates = [(label, phrase, True) for phrase, label in PHRASES.items()]
-    templates += [(label, notice, False) for label, notice in NOTICES]
-    rows = [(_TEXT_ITSELF, _TEXT_ITSELF, 0, 1, None, False)]
-    for number, (label, text, exact) in enumerate(templates):
+def template_pairs() -> list[tuple[int, int, int, int, str, bool, bool]]:
+    """(hash, template, place, number of pairs, label, whether it must stand word for word, whether it is shared)."""
+    templates = [(label, phrase, True, False) for phrase, label in PHRASES.items()]
+    templates += [(label, notice, False, False) for label, notice in NOTICES]
+    templates += [(label, clause, False, True) for label, clause in SHARED]
+    rows = [(_TEXT_ITSELF, _TEXT_ITSELF, 0, 1, None, False, False)]
+    for number, (label, text, exact, shared) in enumerate(templates):
         keys = grams(Texts(pa.array([text]), LOWER, LETTER_BYTE).hashes(), PAIR).view(np.int64)
-        rows += [(int(key), number, place, len(keys), label, exact) for place, key in enumerate(keys)]
+        rows += [(int(key), number, place, len(keys), label, exact, shared) for place, key in enumerate(keys)]
     return rows
 
 
@@ -85,11 +128,12 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """License mentions of every row of ``documents`` (doc_id, text).
 
     ``n_base`` counts all places of the word-for-word phrases, ``labels`` adds the notices,
+    or the shared clauses if there is nothing else,
     and ``score`` is the largest share of a template found in one span.  A null or empty text
     has no words and no mentions; repeated rows are scanned each; further columns are ignored.
     """
     templates = documents.sparkSession.createDataFrame(
-        template_pairs(), "pair long, template int, place int, size int, label string, exact boolean")
+        template_pairs(), "pair long, template int, place int, size int, label string, exact boolean, shared boolean")
     texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                              F.col("text").cast("binary").alias("text"))
     text = ("row", "doc_id", "n_words")
@@ -97,14 +141,14 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         texts.mapInArrow(_paired, "row long, doc_id long, n_words long, pairs array<long>")
         .select(*text, F.posexplode("pairs").alias("at", "pair"))
         .join(F.broadcast(templates), "pair")  # as long as the constants above
-        .groupBy(*text, "template", "label", "exact", "size",
+        .groupBy(*text, "template", "label", "exact", "shared", "size",
                  (F.col("at") - 1 - F.col("place")).alias("diagonal"))
         .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places")))  # one bit for each place of the template
 
     in_order = Window.partitionBy(*text, "template").orderBy("diagonal")
     begins = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > SHIFT, F.lit(True))
     spans = (votes.withColumn("span", F.sum(begins.cast("int")).over(in_order))
-             .groupBy(*text, "template", "label", "exact", "size", "span")
+             .groupBy(*text, "template", "label", "exact", "shared", "size", "span")
              .agg(F.bit_or("places").alias("places"), F.min("diagonal").alias("start"))
              .withColumn("share", F.bit_count("places") / F.col("size")))
     verified = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE)
@@ -115,6 +159,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         .agg(F.count_if(base).alias("n_base"),
              F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
              F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
-             joined(base).alias("base_labels"), joined(verified).alias("labels"),
+             joined(base).alias("base_labels"),
+             F.coalesce(F.nullif(joined(verified & ~F.col("shared")), F.lit("")), joined(verified)).alias("labels"),
              F.coalesce(F.max(F.when(verified & F.col("label").isNotNull(), F.col("share"))), F.lit(0.0)).alias("score"))
         .drop("row"))

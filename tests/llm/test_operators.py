@@ -139,6 +139,21 @@ def test_repeated_words_count_once_for_a_license(spark):
         "cc-by", "cc-by,cc-by-nc", "cc-by"]
 
 
+def test_later_clauses_alone_name_their_license(spark):
+    warranty = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.'
+    assert license_labels(spark, [
+        warranty, f"{warranty} Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+        "either in source code form or as a compiled binary, for any purpose.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND.',
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+        "The warranty of this kettle is void if the above notice is removed."]) == [
+            "mit", "unlicense", "bsd", "apache", "gpl", ""]
+
+
 def test_likelihood_base_and_held_out_gain(docs, texts):
     import zlib
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in texts}
