@@ -19,7 +19,7 @@ from shoplens.operators.hourly import peak_hours
 from shoplens.operators.revenue import nest_revenue_report
 from shoplens.session import stored
 from shoplens.sources import feeds
-from shoplens.sources.files import read_products_files
+from shoplens.sources.files import csv_rejects, read_products_files
 from shoplens.sources.writers import (
     category_hour_key, conversion_rate_lines, count_line, read_category_hour_lines, read_count_lines,
     read_revenue_report_lines, revenue_report_lines, write_conversion_rate_lines, write_lines,
@@ -91,11 +91,14 @@ def conversion_rate_job(lines: DataFrame, out_path: str) -> DataFrame:
 
 # --------------------------------------------------------------------- catalog
 
-def catalog_import_job(spark: SparkSession, paths: str | list[str], out_path: str) -> DataFrame:
-    """Read catalog CSV files, store each product's last entry as a table and return it."""
+def catalog_import_job(spark: SparkSession, paths: str | list[str], out_path: str,
+                       rejects_path: str) -> tuple[DataFrame, DataFrame]:
+    """Read catalog CSV files and store each product's last entry as a table; return it and,
+    as a second table, the records whose number of fields differs from their file's header."""
     (read_products_files(spark, paths).select("product_id", "product_name", "product_category", "price")
      .write.parquet(out_path))
-    return spark.read.parquet(out_path)
+    csv_rejects(spark, paths).write.parquet(rejects_path)
+    return spark.read.parquet(out_path), spark.read.parquet(rejects_path)
 
 
 # ---------------------------------------------------------------------- hourly

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.fields import csv_fields
 from shoplens.sources import feeds
 
 
@@ -51,14 +52,11 @@ def read_transactions_files(spark: SparkSession, paths: str | list[str]) -> Data
 CATALOG_HEADER_NAMES = ("ProductID", "ProductName", "ProductCategory", "Price")
 
 
-def read_csv_records(spark: SparkSession, paths: str | list[str], names: tuple[str, ...]) -> DataFrame:
-    """The named columns of CSV files as text: ``file_name, line_no, values``.
+def _csv_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Records of CSV files with their file's header: ``file_name, line_no, header, fields, record``.
 
-    Columns are found by each file's own header, so files may order them differently; a column
-    that a file lacks is null.  A quoted field may hold line breaks and a doubled quote stands for
-    one.  Spark reads each file as a stream, so no file is held whole.  ``line_no`` grows from
-    record to record of a file.  Records with another number of fields than the first file's
-    header are left out; empty fields are null.
+    ``record`` is the raw text of records with another number of fields than the first file's
+    header, which Spark does not split whole; it is null for the others.
     """
     def read(header: bool, schema: str | None = None) -> DataFrame:
         return spark.read.csv(paths, schema=schema, header=header, multiLine=True, quote='"', escape='"',
@@ -66,16 +64,38 @@ def read_csv_records(spark: SparkSession, paths: str | list[str], names: tuple[s
 
     columns = read(header=False).columns
     schema = ", ".join(f"`{name}` string" for name in [*columns, "_malformed"])
-    place = [F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no")]
-    headers = (read(header=False).select(*place, F.array(*columns).alias("header"))
-               .groupBy("file_name").agg(F.min_by("header", "line_no").alias("header")))
-    records = read(header=True, schema=schema).select(*place, F.array(*columns).alias("fields"), "_malformed")
+
+    def records(header: bool) -> DataFrame:
+        whole = F.when(F.col("_malformed").isNull(), F.array(*columns)).otherwise(csv_fields(F.col("_malformed")))
+        return read(header, schema).select(
+            F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no"),
+            whole.alias("fields"), F.col("_malformed").alias("record"))
+
+    headers = records(header=False).groupBy("file_name").agg(F.min_by("fields", "line_no").alias("header"))
+    return records(header=True).join(headers, "file_name")
+
+
+def read_csv_records(spark: SparkSession, paths: str | list[str], names: tuple[str, ...]) -> DataFrame:
+    """The named columns of CSV files as text: ``file_name, line_no, values``.
+
+    Columns are found by each file's own header, so files may order them differently and have
+    further ones; a column that a file lacks is null.  A quoted field may hold line breaks and a
+    doubled quote stands for one.  Spark reads each file as a stream, so no file is held whole.
+    ``line_no`` grows from record to record of a file.  Records with another number of fields than
+    their file's header are in :func:`csv_rejects` instead; empty fields are null.
+    """
     values = F.array(*[F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
                        for name in names])
-    return (records.where(F.col("_malformed").isNull()).join(headers, "file_name")
+    return (_csv_records(spark, paths).where(F.size("fields") == F.size("header"))
             .select("file_name", "line_no", values.alias("values")))
 
 
+def csv_rejects(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Records of CSV files with more or fewer fields than their file's header: ``file_name, line_no, fields``."""
+    return (_csv_records(spark, paths).where(F.size("fields") != F.size("header"))
+            .select("file_name", "line_no", "fields"))
+
+
 def read_products_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The last entry of each product from catalog CSV files, in order of file and record."""
     records = read_csv_records(spark, paths, CATALOG_HEADER_NAMES)

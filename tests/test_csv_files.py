@@ -9,6 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoplens.operators import conversion, engagement, hourly, revenue
+from shoplens.plans import jobs
+from shoplens.session import fresh_dir
 from shoplens.sources import feeds
 from shoplens.sources.files import (
     land_paths, read_mixed_record_files, read_products_files, read_transactions_files,
@@ -166,10 +168,27 @@ def test_catalog_files_bind_columns_by_header(spark, tmp_path):
     assert got == {"p1": ("Kite, red", "Toys", "12.50"), "p2": ("Atlas", "Books", "3.00")}
 
 
+def test_catalog_files_with_different_headers(spark, tmp_path):
+    # Made-up catalog files: the usual columns, a further one, and one too few; some records are broken on purpose.
+    files = {
+        "a.csv": 'ProductID,ProductName,ProductCategory,Price\np1,Atlas,Books,3.00\np2,"Kite,\n""red""",Toys,4.00\nx1,short\n',
+        "b.csv": 'Brand,ProductID,ProductName,ProductCategory,Price\nAcme,p3,"Ball,\n""big""",Toys,5.00\n,p1,Atlas 2,Books,6.00\n'
+                 'x2,Lamp,Home,7.00\n',
+        "c.csv": 'ProductID,ProductName,Price\r\np4,Rope,8.00\r\np5,"Tent\n2",\r\nx3,Oar,Boats,9.00'}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    for paths in (str(tmp_path), [str(tmp_path / name) for name in reversed(files)]):
+        catalog, rejects = jobs.catalog_import_job(spark, paths, fresh_dir(spark, "catalog"), fresh_dir(spark, "rejects"))
+        assert {r.product_id: (r.product_name, r.product_category, r.price and str(r.price)) for r in catalog.collect()} == {
+            "p1": ("Atlas 2", "Books", "6.00"), "p2": ('Kite,\n"red"', "Toys", "4.00"),
+            "p3": ('Ball,\n"big"', "Toys", "5.00"), "p4": ("Rope", None, "8.00"), "p5": ("Tent\n2", None, None)}
+        assert {(r.file_name[-5:], *[x for x in r.fields if x]) for r in rejects.collect()} == {
+            ("a.csv", "x1", "short"), ("b.csv", "x2", "Lamp", "Home", "7.00"), ("c.csv", "x3", "Oar", "Boats", "9.00")}
+
+
 def test_landing_dirty_files_round_trips_exactly(spark, tmp_path):
     from conftest import data_dir
     from helpers import bag
-    from shoplens.plans import jobs
     from shoplens.sources import tables
     from shoplens.sources.files import land_files
     lines = tables.landing_lines(spark, data_dir("odd"))
