@@ -24,10 +24,21 @@ def user_products(activity: DataFrame, sales: DataFrame, before: str) -> DataFra
 
 
 def best_sellers(known: DataFrame) -> DataFrame:
-    """All products with their rank by sales; ties go by product."""
-    order = Window.orderBy(F.desc("product_sales"), "product_id")
-    return (known.groupBy("product_id").agg(F.sum("sales").alias("product_sales"))
-            .withColumn("place", F.row_number().over(order)))
+    """All products with their rank by sales; ties go by product.
+
+    The products are dealt into ranges of the ranking.  A product's rank is its place within its
+    range behind all products of the ranges before, so no task sorts the whole catalog.
+    """
+    order = F.desc("product_sales"), F.col("product_id")
+    # Stored, as ranges dealt a second time could have other limits.
+    ranges = stored(known.groupBy("product_id").agg(F.sum("sales").alias("product_sales"))
+                    .repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranged-products")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    sizes = (ranges.groupBy("range").agg(F.count(F.lit(1)).alias("size"))
+             .select("range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("products_before")))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    return (ranges.withColumn("within", within).join(F.broadcast(sizes), "range")
+            .select("product_id", "product_sales", (F.col("products_before") + F.col("within")).alias("place")))
 
 
 def best_sellers_not_bought(known: DataFrame, k: int) -> DataFrame:

@@ -4,7 +4,9 @@ import math
 import random
 from datetime import datetime
 
-from shoplens.plans.recommendations import product_recommendations
+from pyspark.sql import functions as F
+
+from shoplens.plans.recommendations import best_sellers, product_recommendations
 
 BEFORE, AFTER = datetime(2024, 7, 1), datetime(2024, 8, 1)
 
@@ -45,5 +47,21 @@ def test_matches_scoring_every_pair(spark):
         assert recommend(spark, events, sales, k) == by_hand(events, sales, k)
 
 
+def test_products_are_ranked_in_several_tasks(spark):
+    known = spark.range(3000).select(F.format_string("p%04d", F.col("id") % 1000).alias("product_id"),
+                                     (F.col("id") * 7 % 5).alias("sales"))
+    total = {}
+    for row in known.collect():
+        total[row.product_id] = total.get(row.product_id, 0) + row.sales
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = best_sellers(known).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [r.product_id for r in sorted(got, key=lambda r: r.place)] == sorted(total, key=lambda p: (-total[p], p))
+    assert sorted(r.place for r in got) == list(range(1, 1001))
+    assert len({r.task for r in got}) > 1
+
+
 def test_without_rows(spark):
     assert recommend(spark, [], [], 3) == ([], (0, 0))
