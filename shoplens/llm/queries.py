@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    bpe, html_text, jaccard, licenses, likelihood, mixing, quality, repeats, spots,
+    bpe, html_text, infill, jaccard, licenses, likelihood, mixing, packing, quality, repeats, spots,
 )
 
 
@@ -63,3 +63,19 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that every document loses because an earlier document has the same passage."""
     return repeats.repeat_digests(documents(spark, sf_dir))
+
+
+def fill_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text rebuilt from it."""
+    filled = infill.fill_in_middle(documents(spark, sf_dir))
+    original = infill.original_text(F.col("output"), F.col("form"))
+    return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                         F.sha2("output", 256).alias("output_sha256"), F.sha2(original, 256).alias("restored_sha256"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack_documents(documents(spark, sf_dir), tokenizer)
+    return packed.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
