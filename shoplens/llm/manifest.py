@@ -204,7 +204,8 @@ def with_witnesses(documents: DataFrame, fields: tuple[str, ...] = FIELDS, also:
     leaves = documents.select(
         name.alias("tree"), F.col("doc_id").cast("long").alias("doc_id"),
         row_digest(*map(F.col, fields)).alias("digest"), F.struct(F.lit(0), *also).alias("also"))
-    proofs = _witnessed(numbered(leaves, [F.col("doc_id"), F.col("digest")]), lambda roots: _dataset(roots, height), height)
+    # Written first: sorting samples its input, and the texts are to be read and hashed only once.
+    proofs = _witnessed(numbered(saved(leaves, "digests"), [F.col("doc_id"), F.col("digest")]), lambda roots: _dataset(roots, height), height)
     source = F.when(F.col("tree") != "", F.substring("tree", 2, 1 << 30))
     return proofs.select("doc_id", source.alias("source"), F.col("digest").alias("leaf"), "subroot", "root", "witness",
                          *[F.col("also").getField(column).alias(column) for column in also])
