@@ -9,8 +9,6 @@ in the end is filled by cutting, so no sequence needs padding.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,8 +17,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from shoplens.llm.bpe import Codec, read_ranks
 from shoplens.llm.tokens import pieces
 
 #: Tokens of a sequence.
@@ -29,11 +27,6 @@ SIZE = 1024
 MOST_OPEN = 4096
 #: The id behind every document.
 END = 0
-#: Texts are encoded in parts of about this many characters.
-PART = 200_000
-
-# No token reaches from another character into a space.
-_BOUNDARY = re.compile(r"(?<=\S)(?= )")
 
 PACKED = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -149,17 +142,6 @@ class Packer:
                         yield window
 
 
-def token_ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    """The ids of a text and the end id; very long texts are encoded in parts, with the same ids."""
-    found, at = [], 0
-    while at < len(text):
-        cut = _BOUNDARY.search(text, at + PART)
-        stop = cut.start() if cut else len(text)
-        found.append(np.array(tokenizer.encode(text[at:stop], add_special_tokens=False).ids, "<u4"))
-        at = stop
-    return np.concatenate([*found, np.array([END], "<u4")])
-
-
 def _rows(windows: Iterator[list[Piece]], first: int) -> Iterator[tuple]:
     for number, window in enumerate(windows, first):
         offset = 0
@@ -168,7 +150,7 @@ def _rows(windows: Iterator[list[Piece]], first: int) -> Iterator[tuple]:
             offset += len(piece.ids)
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = SIZE) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks_path: str, size: int = SIZE) -> DataFrame:
     """Sequences of at most ``size`` token ids from ``documents`` (doc_id, text), a row per piece.
 
     Every document's ids, and id 0 behind them, lie in one or more pieces: ``start`` counts the
@@ -176,22 +158,19 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = SIZE)
     32-bit numbers, lowest byte first.  Sequences are full, or as long as a smaller power of
     two, of which each task leaves a few.  Null and empty texts are a document of one id.
     Repeated rows are packed each, null ids are passed on, special tokens in texts are
-    ordinary text, and further columns are ignored.
+    ordinary text, and further columns are ignored.  The rank file is a ``.tiktoken`` one.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
+        codec = Codec(ranks.value)
         packer = Packer(size)
 
         def windows() -> Iterator[list[Piece]]:
             for batch in batches:
                 for part in pieces(batch, "text", 1 << 20):
                     for doc_id, text in zip(*(part.column(name).to_pylist() for name in ("doc_id", "text"))):
-                        ids = token_ids(tokenizer, (text or b"").decode("utf-8", "replace"))
+                        ids = np.array([*codec.encode((text or b"").decode("utf-8", "replace")), END], "<u4")
                         yield from packer.add(Piece(doc_id, 0, ids, len(ids)))
             yield from packer.finish()
 

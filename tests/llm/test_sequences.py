@@ -14,6 +14,7 @@ from rows import documents, with_odd_ids
 from shoplens.llm import infill, manifest, packing
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module")
@@ -117,7 +118,9 @@ def test_windows_are_placed_where_the_squares_stay_smallest():
 def test_packed_documents_are_whole(spark, docs):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     tokenizer.encode_special_tokens = True
-    packed = packing.pack_documents(docs, TOKENIZER, 256)
+    more = [("It's  12 naïve\n\n  words .. .\x1c x.\x85 z\u3000 y \n don't\t\t 'll " * 40), "<|endoftext|> " + " " * 2000 + "\n\n" * 900 + "b"]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(700 + i, text) for i, text in enumerate(more)], "doc_id long, text string"))
+    packed = packing.pack_documents(docs, RANKS, 256)
     got = {}
     for row in packed.orderBy("start").collect():
         ids = np.frombuffer(row.ids, "<u4").tolist()
@@ -133,15 +136,6 @@ def test_packed_documents_are_whole(spark, docs):
     assert all(size == 256 or size & (size - 1) == 0 for size in places.values())
 
 
-def test_long_texts_get_the_ids_of_the_whole_text(monkeypatch):
-    tokenizer = Tokenizer.from_file(TOKENIZER)
-    text = "It's  12 naïve\n\n  words .. \x1c x　 y " * 40
-    whole = tokenizer.encode(text, add_special_tokens=False).ids + [0]
-    for part in (1, 7, 50):
-        monkeypatch.setattr(packing, "PART", part)
-        assert packing.token_ids(tokenizer, text).tolist() == whole
-
-
 def digest(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
@@ -188,6 +182,6 @@ def test_odd_and_empty_tables(docs):
     for operator in (infill.fill_in_middle, manifest.with_witnesses):
         assert operator(odd).count() == odd.count()
         assert operator(docs.limit(0)).count() == 0
-    packed = packing.pack_documents(odd, TOKENIZER)
+    packed = packing.pack_documents(odd, RANKS)
     assert packed.where("start = 0").count() == odd.count()
-    assert packing.pack_documents(docs.limit(0), TOKENIZER).count() == 0
+    assert packing.pack_documents(docs.limit(0), RANKS).count() == 0
