@@ -19,9 +19,6 @@ def classified_activity(activity: DataFrame) -> DataFrame:
             .where(F.col("activity_class").isNotNull()))
 
 
-classify_activity = classified_activity
-
-
 def categories_with_interactions(totals: DataFrame) -> DataFrame:
     """Category totals with at least one interaction (purchase-only categories
     have no rate and are left out)."""

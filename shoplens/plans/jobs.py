@@ -8,12 +8,11 @@ the analyses alone, for callers that want the DataFrame without the write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.activity import INTERACTION, PURCHASE, activity_class
 from shoplens.functions.fields import comma_fields, field
-from shoplens.functions.parsing import DECIMAL_PATTERN
 from shoplens.operators.engagement import top_n
 from shoplens.operators.hourly import peak_hours
 from shoplens.operators.revenue import nest_revenue_report
@@ -143,32 +142,47 @@ def peak_hours_job(lines: DataFrame, out_path: str) -> DataFrame:
 
 # --------------------------------------------------------------------- revenue
 
-def revenue_sale_lines(lines: DataFrame) -> DataFrame:
-    """Sales feed lines other than headers, with their split and a quarantine
-    ``reason`` ('field_count' or 'revenue') or null when the line is usable."""
-    parts = comma_fields("line")
-    reason = (F.when(F.size(parts) != feeds.SALES_FIELDS, F.lit("field_count"))
-              .when(~F.coalesce(field(parts, 6).rlike(DECIMAL_PATTERN), F.lit(False)),
-                    F.lit("revenue")))
-    return (feeds.feed_lines(lines, feeds.SALES_FEED).where(~F.col("line").contains("TransactionID"))
-            .select("file_name", "line_no", "line", parts.alias("fields"), reason.alias("reason")))
+def revenue_records(lines: DataFrame) -> DataFrame:
+    """What the revenue job takes from the sales and catalog feeds, a row per line.
 
+    A usable line has its product, ``amount`` (a sale's revenue or a catalog price) and, for a
+    sale, the category.  Any other line, headers apart, has a ``reason`` and its text instead.
+    """
+    def parsed(checked: DataFrame, fields: str, category: Column, product: int, amount: int) -> DataFrame:
+        fine = F.col("reason").isNull()
+        return checked.select("file_name", "line_no", "reason", F.when(~fine, F.col("line")).alias("line"),
+                              F.when(fine, category).alias("product_category"),
+                              F.when(fine, field(F.col(fields), product)).alias("product_id"),
+                              F.when(fine, field(F.col(fields), amount).try_cast("decimal(38,10)")).alias("amount"))
 
-def revenue_catalog_lines(lines: DataFrame) -> DataFrame:
-    """Catalog records other than headers, with a quarantine ``reason``
-    ('field_count' or 'price') or null when the entry is usable."""
-    v = F.col("values")
-    reason = (F.when(F.size(v) != feeds.CATALOG_FIELDS, F.lit("field_count"))
-              .when(~F.coalesce(field(v, 4).rlike(DECIMAL_PATTERN), F.lit(False)), F.lit("price")))
-    return feeds.catalog_records(lines).withColumn("reason", reason)
+    sales = parsed(feeds.checked_sale_lines(lines), "fields", field(F.col("fields"), 3), 4, 6)
+    catalog = parsed(feeds.checked_catalog_records(lines), "values", F.lit(None).cast("string"), 1, 4)
+    return (sales.withColumn("feed", F.lit(feeds.SALES_FEED))
+            .unionByName(catalog.withColumn("feed", F.lit(feeds.CATALOG_FEED))))
+
+
+def _set_aside(records: DataFrame) -> DataFrame:
+    return records.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
 def revenue_quarantine(lines: DataFrame) -> DataFrame:
     """Sale and catalog lines the revenue job sets aside, with the reason."""
-    sales = revenue_sale_lines(lines).where(F.col("reason").isNotNull())
-    catalog = revenue_catalog_lines(lines).where(F.col("reason").isNotNull())
-    cols = ["file_name", "line_no", "reason", "line"]
-    return sales.select(*cols).unionByName(catalog.select(*cols))
+    return _set_aside(revenue_records(lines))
+
+
+def _revenue_report(records: DataFrame, k: int) -> DataFrame:
+    usable = records.where(F.col("reason").isNull())
+    totals = (usable.where(F.col("feed") == feeds.SALES_FEED)
+              .groupBy("product_category", "product_id")
+              .agg(F.sum("amount").cast("decimal(28,2)").alias("total_revenue"),
+                   F.count(F.lit(1)).alias("transactions"))
+              .withColumn("avg_revenue", F.col("total_revenue").cast("double") / F.col("transactions")))
+    prices = (usable.where(F.col("feed") == feeds.CATALOG_FEED).groupBy("product_id")
+              .agg(F.max_by("amount", F.struct("file_name", "line_no")).cast("decimal(18,2)").alias("price")))
+    profit = (totals.join(prices, "product_id", "left")
+              .withColumn("price", F.coalesce("price", F.lit(0).cast("decimal(18,2)")))
+              .withColumn("profit", (F.col("total_revenue") - F.col("price")).cast("decimal(29,2)")))
+    return nest_revenue_report(profit, k)
 
 
 def revenue_report_from_lines(lines: DataFrame, k: int = 3, strict: bool = False) -> DataFrame:
@@ -179,32 +193,17 @@ def revenue_report_from_lines(lines: DataFrame, k: int = 3, strict: bool = False
     the query fail."""
     if strict:
         feeds.validate_transactions(lines).write.format("noop").mode("overwrite").save()
-    sales = revenue_sale_lines(lines).where(F.col("reason").isNull())
-    f = F.col("fields")
-    totals = (sales.select(field(f, 3).alias("product_category"), field(f, 4).alias("product_id"),
-                           field(f, 6).try_cast("decimal(38,10)").alias("revenue"))
-              .groupBy("product_category", "product_id")
-              .agg(F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
-                   F.count(F.lit(1)).alias("transactions"))
-              .withColumn("avg_revenue", F.col("total_revenue").cast("double") / F.col("transactions")))
-    v = F.col("values")
-    entries = revenue_catalog_lines(lines).where(F.col("reason").isNull())
-    prices = (entries.groupBy(field(v, 1).alias("product_id"))
-              .agg(F.max_by(field(v, 4).try_cast("decimal(38,10)"), F.struct("file_name", "line_no"))
-                   .cast("decimal(18,2)").alias("price")))
-    profit = (totals.join(prices, "product_id", "left")
-              .withColumn("price", F.coalesce("price", F.lit(0).cast("decimal(18,2)")))
-              .withColumn("profit", (F.col("total_revenue") - F.col("price")).cast("decimal(29,2)")))
-    return nest_revenue_report(profit, k)
+    return _revenue_report(revenue_records(lines), k)
 
 
 def revenue_report_job(lines: DataFrame, out_path: str, quarantine_path: str,
                        k: int = 3) -> DataFrame:
     """Write ``JSON category<TAB>JSON report`` lines and the quarantined lines;
-    return the written report parsed back."""
-    report = revenue_report_from_lines(lines, k)
-    write_lines(revenue_report_lines(report), out_path, ["product_category"], single_file=False)
-    revenue_quarantine(lines).write.mode("errorifexists").parquet(quarantine_path)
+    return the written report parsed back.  The feeds are parsed once, into a table
+    that both are made from."""
+    records = stored(revenue_records(lines), "revenue-records")
+    write_lines(revenue_report_lines(_revenue_report(records, k)), out_path, ["product_category"], single_file=False)
+    _set_aside(records).write.mode("errorifexists").parquet(quarantine_path)
     return read_revenue_report_lines(lines.sparkSession, out_path)
 
 

@@ -151,18 +151,22 @@ def validate_transactions(lines: DataFrame) -> DataFrame:
     return drop_header_rows(feed_lines(lines, SALES_FEED), "TransactionID", "contains").where(checked)
 
 
-def transaction_validation_errors(lines: DataFrame) -> DataFrame:
-    """Sales feed lines that the revenue job cannot sum: ``field_count`` when the
-    line has not exactly seven fields, ``revenue`` when field 6 is not decimal."""
+def checked_sale_lines(lines: DataFrame) -> DataFrame:
+    """Sales feed lines other than headers with their ``fields`` and the ``reason`` why the
+    revenue job cannot sum them: ``field_count`` when the line has not exactly seven fields,
+    ``revenue`` when field 6 is not decimal, or null."""
     parts = comma_fields("line")
-    count = F.size(parts)
-    reason = (F.when(count != SALES_FIELDS, F.lit("field_count"))
+    reason = (F.when(F.size(parts) != SALES_FIELDS, F.lit("field_count"))
               .when(~F.coalesce(field(parts, 6).rlike(DECIMAL_PATTERN), F.lit(False)),
                     F.lit("revenue")))
     return (feed_lines(lines, SALES_FEED).where(_not_sales_header())
-            .select("file_name", "line_no", reason.alias("reason"),
-                    count.cast("int").alias("field_count"), "line")
-            .where(F.col("reason").isNotNull()))
+            .select("file_name", "line_no", "line", parts.alias("fields"), reason.alias("reason")))
+
+
+def transaction_validation_errors(lines: DataFrame) -> DataFrame:
+    """Sales feed lines that the revenue job cannot sum, with the reason."""
+    return (checked_sale_lines(lines).where(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "reason", F.size("fields").alias("field_count"), "line"))
 
 
 def hourly_sales_fields(lines: DataFrame) -> DataFrame:
@@ -223,14 +227,18 @@ def read_products(lines: DataFrame) -> DataFrame:
     return parse_products(catalog_records(lines))
 
 
-def catalog_validation_errors(lines: DataFrame) -> DataFrame:
-    """Catalog feed lines the revenue job cannot use: ``field_count`` unless the
-    record has exactly four fields, else ``price`` when the price is not decimal."""
+def checked_catalog_records(lines: DataFrame) -> DataFrame:
+    """Catalog records with the ``reason`` why the revenue job cannot use them: ``field_count``
+    unless the record has exactly four fields, ``price`` when the price is not decimal, or null."""
     v = F.col("values")
     reason = (F.when(F.size(v) != CATALOG_FIELDS, F.lit("field_count"))
               .when(~F.coalesce(field(v, 4).rlike(DECIMAL_PATTERN), F.lit(False)), F.lit("price")))
-    return (catalog_records(lines).withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
+    return catalog_records(lines).withColumn("reason", reason)
+
+
+def catalog_validation_errors(lines: DataFrame) -> DataFrame:
+    """Catalog feed lines the revenue job cannot use, with the reason."""
+    return (checked_catalog_records(lines).where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "reason", "line"))
 
 

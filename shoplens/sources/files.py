@@ -2,16 +2,18 @@
 
 A feed file arrives as ``incoming/<feed>/<yyyy-mm-dd>/chunk-<n>.csv``.  The line
 table keeps each line with its file and 1-based line number, which the jobs need
-to pick the last entry of a product and to report rejects.  A file is read as one
-unit (chunks are bounded in size), split into lines, and numbered in file order.
+to pick the last entry of a product and to report rejects.  Spark splits large files
+among many tasks.  A line's number is its place within its split, plus the number of
+lines in the file's earlier splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.fields import csv_fields
+from shoplens.session import stored
 from shoplens.sources import feeds
 
 
@@ -29,13 +31,20 @@ def land_files(spark: SparkSession, base: str, pattern: str = "incoming/*/*/*.cs
 
 
 def land_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Line table of the given CSV files (paths or globs)."""
-    raw = (spark.read.text(paths, wholetext=True)
-           .select(F.input_file_name().alias("path"), F.col("value")))
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = raw.select(_relative_name(F.col("path")).alias("file_name"),
-                       F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    """Line table of the given CSV files (paths or globs), stored in the shared folder.
+
+    The files are read once.  Places are counted on the stored lines, since a second scan
+    might split the files elsewhere.  A file without content has no lines.
+    """
+    lines = stored(spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), "landed-lines")
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+              .withColumn("earlier", F.coalesce(F.sum("lines").over(earlier), F.lit(0))))
+    number = F.col("earlier") + F.col("place") - F.col("first") + 1
+    return (lines.join(splits.drop("lines"), ["path", "split"])
+            .select(_relative_name(F.col("path")).alias("file_name"), number.cast("int").alias("line_no"), "line"))
 
 
 def read_user_activity_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

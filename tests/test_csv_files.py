@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from decimal import Decimal
 
 import pytest
@@ -205,3 +206,39 @@ def test_landing_dirty_files_round_trips_exactly(spark, tmp_path):
     from_files = jobs.engaged_users_from_lines(landed).collect()
     from_table = jobs.engaged_users_from_lines(lines.dropDuplicates(["file_name", "line_no"])).collect()
     assert [tuple(r) for r in from_files] == [tuple(r) for r in from_table]
+
+
+def test_large_files_are_split_and_numbered_as_a_plain_reader_does(spark, tmp_path):
+    # Made-up lines: empty ones, carriage returns, long characters and one line longer than several splits.
+    draw = random.Random(4)
+    texts = {"a.csv": ["é" * draw.randint(0, 30) + draw.choice(["", ",x", "\r"]) for _ in range(3000)],
+             "b.csv": ["1", "", "y" * 9000, "", "", "2"], "c.csv": [""], "d.csv": ["only"]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode() + (b"" if name in ("a.csv", "d.csv") else b"\n"))
+    (tmp_path / "empty.csv").write_bytes(b"")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert spark.read.text(str(tmp_path / "a.csv"), lineSep="\n").rdd.getNumPartitions() > 8
+        got = land_paths(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    texts["a.csv"] = "\n".join(texts["a.csv"]).removesuffix("\n").split("\n")
+    assert sorted((os.path.basename(row.file_name), row.line_no, row.line) for row in got) == [
+        (name, number, line) for name in sorted(texts) for number, line in enumerate(texts[name], 1)]
+
+
+def test_revenue_job_parses_each_feed_once(spark, scratch):
+    from conftest import data_dir
+    from shoplens.sources import tables
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    lines = tables.landing_lines(spark, data_dir("sf0.001"))
+    seen = lines.mapInArrow(counted, lines.schema)
+    jobs.revenue_report_job(seen, f"{scratch}/report", f"{scratch}/quarantine").collect()
+    assert parsed.value <= 2 * lines.count()  # a scan for each of the two feeds
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == jobs.revenue_quarantine(lines).count()

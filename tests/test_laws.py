@@ -68,7 +68,7 @@ def test_rejects_and_accepted_lines_partition_the_feed(spark, odd):
     engaged = jobs.engaged_user_counts_from_lines(lines)
     assert engaged.agg(F.sum("interactions")).first()[0] == kept
     sales = feeds.feed_lines(lines, feeds.SALES_FEED).where(~F.col("line").contains("TransactionID"))
-    summed = jobs.revenue_sale_lines(lines).where("reason IS NULL").count()
+    summed = feeds.checked_sale_lines(lines).where("reason IS NULL").count()
     assert summed + feeds.transaction_validation_errors(lines).count() == sales.count()
 
 
