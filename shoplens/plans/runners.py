@@ -25,7 +25,7 @@ from shoplens.sources.writers import (
     category_hour_key, conversion_rate_lines, count_line, revenue_report_lines,
     write_conversion_rate_lines, write_lines,
 )
-from shoplens.streaming import counts, windows
+from shoplens.streaming import carts, counts, windows
 
 
 def top_engaged_users(spark: SparkSession, root: str) -> DataFrame:
@@ -573,3 +573,10 @@ def streaming_late_transaction_rows(spark: SparkSession, root: str) -> DataFrame
     _await(windows.start_late_sale_quarantine(_stream(spark, root, "shop_transactions"), f"{out}/late",
                                               f"{out}/checkpoint"))
     return windows.late_sale_quarantine_table(spark, f"{out}/late")
+
+
+def streaming_abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Products put in the cart but not bought within two hours."""
+    out = fresh_dir(spark, "stream-carts")
+    _await(carts.start_abandoned_carts(_stream(spark, root, "activity_log"), f"{out}/sink", f"{out}/checkpoint"))
+    return carts.abandoned_carts_table(spark, f"{out}/sink")

@@ -1,6 +1,7 @@
 """Streams over a table delivered as several files in arrival order, processed
 one file per micro-batch and restarted from the checkpoint half way."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -9,8 +10,9 @@ import pytest
 from conftest import data_dir, duck
 from helpers import bag
 from shoplens.operators import conversion, engagement, hourly
+from shoplens.schemas import ACTIVITY_LOG
 from shoplens.sources.tables import stream_table
-from shoplens.streaming import counts, sinks, windows
+from shoplens.streaming import carts, counts, sinks, windows
 
 
 def split_by_arrival(table: str, folder: str, pieces: int) -> list[str]:
@@ -174,3 +176,35 @@ def test_snapshots_keep_the_batches_to_read_few(spark, scratch, monkeypatch):
     latest = sinks.latest_values(spark, scratch, ["key"], ["n"])
     assert bag(latest.collect()) == bag([("all", 7)] + [(f"only {batch}", batch) for batch in range(8)])
     assert {name.split("/batch_id=")[1][0] for name in latest.inputFiles()} == {"5", "6", "7"}
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 2, 1, 0], [2, 0, 3, 1]])
+def test_abandoned_carts_in_any_order_of_files(spark, chunks, scratch, order):
+    src = os.path.join(scratch, "src")
+    for number in order:  # one file per run, so the stream restarts each time
+        land([chunks["activity_log"][number]], src)
+        run(carts.start_abandoned_carts(stream_table(spark, src, "activity_log", 1), f"{scratch}/sink", f"{scratch}/ck"))
+    got = carts.abandoned_carts_table(spark, f"{scratch}/sink")
+    expected = duck(data_dir("odd")).execute(carts.ABANDONED_CARTS_SQL).fetchall()
+    assert bag(got.collect()) == bag(expected)
+
+
+def test_carts_are_settled_written_once_and_forgotten(spark, scratch):
+    # Made-up events, each (user, label, minute of the event, minute of arrival); the last number is the run.
+    events = [("a", "add_to_cart", 0, 1, 0), ("a", "add_to_cart", 0, 2, 0), ("b", "add_to_cart", 0, 1, 0), ("b", "purchase", 120, 121, 1),
+              ("c", "add_to_cart", 0, 1, 0), ("c", "purchase", 121, 122, 1), ("d", "purchase", 5, 6, 0), ("d", "add_to_cart", 4, 90, 1),
+              ("e", "add_to_cart", 0, 200, 1), ("f", "Add_To_Cart", 0, 1, 0), ("x", "browse", 240, 241, 2), ("g", "add_to_cart", 500, 501, 3),
+              ("a", "purchase", 1, 3, 4), ("h", "add_to_cart", 7, 8, 4), ("d", "add_to_cart", 5, 9, 4)]
+    start = datetime.datetime(2024, 3, 31, 0, 30)
+    written, carried = [], []
+    for number in range(5):
+        rows = [(f"{i}", user, label, "p", start + datetime.timedelta(minutes=at), start + datetime.timedelta(minutes=arrived))
+                for i, (user, label, at, arrived, run_number) in enumerate(events) if run_number == number]
+        spark.createDataFrame(rows, ACTIVITY_LOG).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        run(carts.start_abandoned_carts(stream_table(spark, f"{scratch}/src", "activity_log"), f"{scratch}/sink", f"{scratch}/ck"))
+        written.append(sorted(row.user_id for row in sinks.read_batches(spark, f"{scratch}/sink/abandoned").collect()))
+        carried.append(sorted(row.user_id for row in sinks.newest_batch(spark, f"{scratch}/sink/open").where("at is not null").collect()))
+    assert written == [[], [], ["a", "c"], ["a", "c"], ["a", "c", "h"]]
+    assert carried == [["a", "b", "c", "d"], ["a", "b", "c", "c"], ["c"], ["g"], ["g"]]
+    # In the last run older files turned up: a purchase takes back one cart, and another cart was never bought.
+    assert sorted(row.user_id for row in carts.abandoned_carts_table(spark, f"{scratch}/sink").collect()) == ["c", "g", "h"]
