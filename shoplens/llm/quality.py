@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from shoplens.llm.tokens import SAME, WORD_BYTE, Texts, covered, mixed, pieces, windows
 
 #: Largest share of a text's word characters inside n-grams that occur more than once.
-#: Longer repeats are rarer in ordinary prose, so less of them is allowed.
-MOST_REPEATED = {5: 0.25, 7: 0.22, 10: 0.21}
-#: Largest share of word characters on lines that repeat an earlier line.
+#: Longer repeats are rarer in ordinary prose, so less of them is allowed.  The short ones
+#: find phrases that come again and again between other words.  Texts labelled as good stay
+#: below 0.25, 0.25, 0.21, 0.21, 0.21 and 0.18.
+MOST_REPEATED = {2: 0.35, 3: 0.30, 4: 0.25, 5: 0.25, 7: 0.22, 10: 0.21}
+#: Largest share of word characters on lines that repeat an earlier line; good texts stay below 0.11.
 MOST_IN_REPEATED_LINES = 0.20
 #: Largest number of symbols per word.
 MOST_SYMBOLS = 0.5
@@ -141,5 +143,8 @@ def _passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that pass the rules, with all their columns."""
+    """The rows of ``documents`` that pass the rules, with all their columns.
+
+    Null and empty texts fail, and repeated rows stay or go together.
+    """
     return documents.mapInArrow(_passed, documents.schema)

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ WINDOW = 50
 SEED = 8
 #: A minimiser of more documents than this is not gathered in one task; its windows are
 #: joined one by one with the smallest doc_id that has them.
-MOST_DOCUMENTS = 50_000
+MOST_DOCUMENTS = 2_000
 #: Second set of word hashes; two 64-bit hashes together identify a window.
 OTHER = 1
 
@@ -257,14 +258,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(texts), [None, pa.py_buffer(sizes.astype(np.int64)),
                                                 pa.py_buffer(texts.data[keep].tobytes())])
-            yield pa.RecordBatch.from_arrays([piece.column("row"), kept.cast(pa.string())], ["row", "kept"])
+            kept = pc.if_else(piece.column("text").is_valid(), kept.cast(pa.string()), None)
+            yield pa.RecordBatch.from_arrays([piece.column("row"), kept], ["row", "text"])
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` without the repeated words; other columns stay, and ``n_chars`` follows the text."""
-    rows = _with_spans(documents, F.struct("*").alias("row"))
+    """``documents`` without the repeated words; a column ``n_chars`` is the new text's length, others stay.
+
+    Null texts stay null, and texts without repeats stay as they are.
+    """
+    others = [name for name in documents.columns if name not in ("text", "n_chars")]
+    rows = _with_spans(documents, F.struct(F.lit(0), *others).alias("row"))  # the text is sent but once
     row_type = rows.schema["row"].dataType.simpleString()
-    cut = rows.select("row", "text", "spans").mapInArrow(_cut, f"row {row_type}, kept string")
-    text = F.when(F.col("row.text").isNotNull(), F.col("kept"))
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return cut.select(*[changed.get(name, F.col("row").getField(name)).alias(name) for name in documents.columns])
+    cut = rows.select("row", "text", "spans").mapInArrow(_cut, f"row {row_type}, text string")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*[(changed[name] if name in changed else F.col("row").getField(name)).alias(name)
+                        for name in documents.columns])

@@ -101,10 +101,30 @@ def test_quality_measures(docs, texts):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (
             len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(inside))
         assert row.base_failed == (len(found) < 10 or 100 * len(inside) > 20 * len(found))
+        chars = sum(map(len, found)) or 1
+        for n, share in row.repeated_share.items():
+            grams = [tuple(found[k:k + n]) for k in range(len(found) - n + 1)]
+            count = Counter(grams)
+            places = {k + j for k, gram in enumerate(grams) if count[gram] > 1 for j in range(n)}
+            assert math.isclose(share, sum(len(found[k]) for k in places) / chars)
+        again = [line for k, line in enumerate(lines) if line in lines[:k]]
+        assert math.isclose(row.repeated_line_share, sum(len(word) for line in again for word in words(line)) / chars)
         assert not (row.kept and row.base_failed)
         assert row.kept or row.base_failed or i == 91  # all in capitals
 
 
+def test_repetition_that_no_five_words_show_is_rejected(spark):
+    names = [f"word{i}" for i in range(200)]
+    phrases = " ".join(f"buy it now {name}" for name in names[:20])
+    lines = "\n".join(f"{' '.join(names[3 * i:3 * i + 3])}\nRead more here" for i in range(20))
+    prose = " ".join(names) + " buy it now"
+    rows = spark.createDataFrame(list(enumerate([phrases, lines, prose])), "doc_id long, text string")
+    found = by_id(quality.quality_rules(rows))
+    assert not any(row.base_failed for row in found.values())
+    assert [found[i].kept for i in range(3)] == [False, False, True]
+    assert [row.doc_id for row in quality.keep_good(rows).collect()] == [2]
+
+
 def test_encoding_equals_the_library_and_decodes(spark):
     codec = bpe.Codec(bpe.read_ranks(RANKS))
     spaces = " " * 600
