@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -26,7 +26,9 @@ from shoplens.llm.anchors import COMMON_WORDS
 from shoplens.llm.tokens import pieces
 
 #: Elements whose content is never shown as text.
-HIDDEN = frozenset("script style template noscript iframe object svg math canvas audio video head title".split())
+HIDDEN = frozenset("script style template noscript iframe object svg math canvas audio video title".split())
+#: Those of them that hide the rest of the page if they have no end tag; the others then hide nothing.
+CODE = frozenset("script style".split())
 #: Elements around a page's article, and controls.
 SURROUNDINGS = frozenset("nav header footer aside form menu dialog button select textarea fieldset".split())
 ARTICLE = frozenset("article main".split())
@@ -53,11 +55,15 @@ FEW_COMMON = 0.08
 SHORT_CHARS, LONG_CHARS = 70, 200
 #: Least share of a page's longer text in blocks with common words; below it the page's language has no list.
 LEAST_LISTED = 0.25
+#: Least share of a page's text, without links and short blocks, in its article elements; below it they are teasers.
+LEAST_IN_ARTICLE = 0.4
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<data>.*?)\]\]>|<[!?][^>]*>"
-    r"|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
-_RAW_END = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in HIDDEN - {"head"}}
+    # A quote without its partner ends with the tag.
+    r"|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)"
+    r"(?:(?P<rest>(?:[^>\"']|\"[^\"]*\"(?=[\s/>])|'[^']*'(?=[\s/>]))*+)>|(?P<odd>[^>]*)(?:>|\Z))", re.S)
+_RAW_END = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in HIDDEN}
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
@@ -68,55 +74,101 @@ _DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 class Aside:
     """An element that seems to be no part of the article."""
 
-    __slots__ = ("kind", "inside", "holds")
+    __slots__ = ("kind", "worst", "parent", "children", "inside", "holds", "own", "held", "layout")
 
     #: Whether it may be a layout element around the page: easily, if it holds an article or title, or never.
     LAYOUT, SECTION, FIXED = range(3)
 
-    def __init__(self, kind: int):
-        self.kind = kind
-        self.inside = False  # within an article
+    def __init__(self, kind: int, parent: "Aside | None", inside: bool):
+        self.kind, self.parent = kind, parent
+        self.worst = max(kind, parent.worst) if parent else kind
+        self.children: list[Aside] = []
+        self.inside = inside  # within an article
         self.holds: set[str] = set()
+        self.own, self.held = [0, 0], 0
+        self.layout = False
+        if parent:
+            parent.children.append(self)
 
 
 class Block:
-    """A run of text between block-level tags, and what surrounds it."""
+    """A run of text between block-level tags, and the innermost aside around it."""
 
     __slots__ = ("parts", "linked", "around", "inside", "heading", "text", "good")
 
-    def __init__(self, around: tuple[Aside, ...], inside: bool, heading: bool):
+    def __init__(self, around: Aside | None, inside: bool, heading: bool):
         self.parts: list[str] = []
         self.linked = 0
         self.around, self.inside, self.heading = around, inside, heading
         self.text = ""
         self.good: bool | None = None
 
+    @property
+    def aside(self) -> bool:
+        return self.around is not None and not self.around.layout
 
-def _aside(name: str, rest: str) -> Aside | None:
+    @property
+    def size(self) -> int:
+        """Characters outside links."""
+        return max(0, len(self.text) - self.linked)
+
+
+@lru_cache(4096)
+def _aside_kind(name: str, rest: str) -> int | None:
     if name in ("form", "fieldset"):
-        return Aside(Aside.FIXED if _UNSEEN.search(rest) else Aside.LAYOUT)
-    if name in SURROUNDINGS or name in HIDDEN:
-        return Aside(Aside.FIXED)
+        return Aside.FIXED if _UNSEEN.search(rest) else Aside.LAYOUT
+    if name in SURROUNDINGS:
+        return Aside.FIXED
     if not rest or name in ("body", "html") or name in ARTICLE:
         return None
     if _UNSEEN.search(rest):
-        return Aside(Aside.FIXED)
+        return Aside.FIXED
     named = " ".join(m[1] for m in _NAMED.finditer(rest)).lower().replace("_", "-")
     if not named or not ASIDE_NAMES.search(named):
         return None
-    return Aside(Aside.SECTION if LONG_ASIDE_NAMES.search(named) else Aside.LAYOUT)
+    return Aside.SECTION if LONG_ASIDE_NAMES.search(named) else Aside.LAYOUT
+
+
+class OpenTags:
+    """The elements that are open, each with the innermost aside that its text is in."""
+
+    def __init__(self) -> None:
+        self.tags: list[tuple[str, Aside | None]] = []
+        self.places: dict[str, list[int]] = {}
+        self.articles = 0
+
+    def around(self) -> Aside | None:
+        return self.tags[-1][1] if self.tags else None
+
+    def open(self, name: str, around: Aside | None) -> None:
+        self.places.setdefault(name, []).append(len(self.tags))
+        self.tags.append((name, around))
+        self.articles += name in ARTICLE
 
+    def close(self, name: str) -> None:
+        """A stray end tag closes nothing, and none closes the elements around an article."""
+        if not self.places.get(name):
+            return
+        place = self.places[name][-1]
+        if name in ("p", "li", "td", "tr") and len(self.tags) - place > 4:
+            return
+        while len(self.tags) > place:
+            closed, _ = self.tags.pop()
+            self.places[closed].pop()
+            self.articles -= closed in ARTICLE
 
-def blocks(html: str) -> list[Block]:
-    """The page's blocks with text, in page order."""
+
+def blocks(html: str) -> tuple[list[Block], list[Aside]]:
+    """The page's blocks with text, and its asides, both in page order."""
     found: list[Block] = []
-    open_tags: list[tuple[str, tuple[Aside, ...]]] = []  # name, and the asides that its text is in
-    articles = links = 0
-    block = Block((), False, False)
-    at = 0
+    asides: list[Aside] = []
+    tags = OpenTags()
+    endless: set[str] = set()
+    links = at = 0
+    block = Block(None, False, False)
 
     def text(value: str) -> None:
-        if value and not (open_tags and any(name in HIDDEN for name, _ in open_tags[-3:])):
+        if value:
             block.parts.append(value)
             if links and not value.isspace():
                 block.linked += len(" ".join(unescape(value).split()))
@@ -131,77 +183,82 @@ def blocks(html: str) -> list[Block]:
             text(tag["data"].replace("&", "&amp;"))
         if not tag["name"]:
             continue
-        name, rest = tag["name"].lower(), tag["rest"]
+        name, rest = tag["name"].lower(), tag["rest"] if tag["odd"] is None else tag["odd"]
         if name == "br":
             text(" ")
-        if not tag["end"]:
-            if name in _RAW_END and not rest.endswith("/"):  # its content is no markup
+        if name in HIDDEN:
+            if not tag["end"] and not rest.endswith("/") and name not in endless:  # its content is no markup
                 end = _RAW_END[name].search(html, at)
-                at = end.end() if end else at if name == "svg" else len(html)
-                continue
+                if end or name in CODE:
+                    at = end.end() if end else len(html)
+                else:
+                    endless.add(name)
+            continue
+        if not tag["end"]:
             if name == "body":  # whatever was left open before
-                open_tags, articles, links = [], 0, 0
-            around = open_tags[-1][1] if open_tags else ()
-            if name in ARTICLE or name == "h1":
-                for aside in around:
-                    aside.holds.add(name)
+                tags, links = OpenTags(), 0
+            around = tags.around()
+            if around and (name in ARTICLE or name == "h1"):
+                around.holds.add(name)
             if name == "a":
                 links = 1
             elif name not in VOID:
-                aside = _aside(name, rest)
-                if aside:
-                    aside.inside = articles > 0
-                    around += (aside,)
-                if aside or name not in INLINE:
-                    open_tags.append((name, () if name == "main" else around))  # a page has one main element
-                    articles += name in ARTICLE
+                kind = _aside_kind(name, rest)
+                if kind is not None:
+                    around = Aside(kind, around, tags.articles > 0)
+                    asides.append(around)
+                if kind is not None or name not in INLINE:
+                    tags.open(name, None if name == "main" else around)  # a page has one main element
         elif name == "a":
             links = 0
         else:
-            place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            # A stray end tag closes nothing, and none closes the elements around an article.
-            if place is not None and (name not in ("p", "li", "td", "tr") or len(open_tags) - place <= 4):
-                articles -= sum(closed in ARTICLE for closed, _ in open_tags[place:])
-                del open_tags[place:]
+            tags.close(name)
         if name not in INLINE:
             found.append(block)
             links = links if name not in ("p", "div", "li") else 0
-            block = Block(open_tags[-1][1] if open_tags else (), articles > 0, name in HEADINGS and not tag["end"])
+            block = Block(tags.around(), tags.articles > 0, name in HEADINGS and not tag["end"])
     found.append(block)
     for block in found:
         block.text = " ".join(unescape("".join(block.parts)).split())
-    return [block for block in found if block.text]
+    for aside in reversed(asides):
+        if aside.parent:
+            aside.parent.holds |= aside.holds
+    return [block for block in found if block.text], asides
 
 
-def _leave_layout(page: list[Block]) -> None:
-    """Take the layout elements around the page's text out of what surrounds its blocks.
+def _mark_layout(page: list[Block], asides: list[Aside]) -> None:
+    """Find the asides that are layout elements around the page's text.
 
     Such an element holds an article or most of the text, and little text stands free beside
     it.  Outer elements go first, so a long sidebar within one is compared with the article.
+    Text is added up once per element, from the innermost ones outwards.
     """
     for kind in (Aside.LAYOUT, Aside.SECTION):
-        while True:
-            # Characters outside links, of the whole page and of its articles.
-            total, free, held = [0, 0], [0, 0], Counter()
-            for block in page:
-                if any(aside.kind > kind for aside in block.around):
-                    continue
-                size = max(0, len(block.text) - block.linked)
-                for scope in range(1 + block.inside):
-                    total[scope] += size
-                    free[scope] += 0 if block.around else size
-                if block.around:
-                    held[block.around[0]] += size
-            if kind == Aside.SECTION and free[0]:
-                return
-            layout = {
-                aside for aside, size in held.items() if size > 2 * free[aside.inside] and (
-                    aside.holds & ARTICLE or 2 * size > total[aside.inside] and (kind == Aside.LAYOUT or aside.holds))}
-            if not layout:
-                break
-            for block in page:
-                if block.around and block.around[0] in layout:
-                    block.around = block.around[1:]
+        # Characters outside links, of the whole page and of its articles.
+        total, free = [0, 0], [0, 0]
+        for aside in asides:
+            aside.own, aside.held = [0, 0], 0
+        for block in page:
+            if block.aside and block.around.worst > kind:
+                continue
+            for scope in range(1 + block.inside):
+                total[scope] += block.size
+                (block.around.own if block.aside else free)[scope] += block.size
+        for aside in reversed(asides):
+            aside.held += aside.own[0]
+            if aside.parent:
+                aside.parent.held += aside.held
+        if kind == Aside.SECTION and free[0]:
+            return
+        outer = [aside for aside in asides if not aside.layout and (aside.parent is None or aside.parent.layout)]
+        while outer:  # what stands free only grows, so each element is judged once
+            layout = [
+                aside for aside in outer if aside.held > 2 * free[aside.inside] and (
+                    aside.holds & ARTICLE or 2 * aside.held > total[aside.inside] and (kind == Aside.LAYOUT or aside.holds))]
+            for aside in layout:
+                aside.layout = True
+                free = [a + b for a, b in zip(free, aside.own)]
+            outer = [child for aside in layout for child in aside.children]
 
 
 def _size(text: str) -> int:
@@ -218,7 +275,7 @@ def _common(text: str) -> float:
 def _has_listed_words(page: list[Block]) -> bool:
     """Whether the page is in a language whose common words are known."""
     sizes = [(_size(block.text), _common(block.text)) for block in page
-             if not block.around and block.linked <= LONG_LINKS * len(block.text)]
+             if not block.aside and block.linked <= LONG_LINKS * len(block.text)]
     longer = [(size, common) for size, common in sizes if size >= SHORT_CHARS]
     listed = sum(size for size, common in longer if common >= FEW_COMMON)
     return listed >= LEAST_LISTED * sum(size for size, _ in longer)
@@ -226,7 +283,7 @@ def _has_listed_words(page: list[Block]) -> bool:
 
 def _first_pass(block: Block, has_article: bool, listed: bool) -> bool | None:
     """Good, not good, or open; without ``listed`` words by length and links alone."""
-    if block.around or has_article and not block.inside:
+    if block.aside or block.inside != has_article:
         return False
     if block.linked > LONG_LINKS * len(block.text):
         return None if has_article else False
@@ -243,9 +300,11 @@ def _first_pass(block: Block, has_article: bool, listed: bool) -> bool | None:
 
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by line breaks; empty if the page has none."""
-    page = blocks(html or "")
-    _leave_layout(page)
-    has_article = any(block.inside and not block.around for block in page)
+    page, asides = blocks(html or "")
+    _mark_layout(page, asides)
+    inside = sum(block.size for block in page if block.inside and not block.aside)
+    outside = sum(block.size for block in page if not block.inside and not block.aside and block.size >= SHORT_CHARS)
+    has_article = inside > 0 and inside >= LEAST_IN_ARTICLE * (inside + outside)
     listed = has_article or _has_listed_words(page)
     for block in page:
         block.good = _first_pass(block, has_article, listed)

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -246,6 +247,32 @@ def test_pages_in_languages_without_listed_words_keep_their_text(sentence):
     assert html_text.main_text(f"<body><ul>{menu}</ul><div><p>{text}</p><p>{text}</p></div></body>") == f"{text}\n{text}"
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div>{}</div><article><h3>Other story of the day</h3><p>A few words.</p></article></body>",
+    "<html><head><title>T</title><meta charset=utf-8><p>{}</p>",
+    "<body><canvas width=3><p>{}</p>", "<body><object data=x><div>{}</div>", "<iframe src=x /><p>{}</p>",
+    '<body><p title="x>{}</p><p class="menu"><a href="y">Menu</a></p>', "<body><p title='it's'>{}</p>",
+    '<p data-html="<b>no</b>" class="x">{}</p>'])
+def test_broken_or_unusual_markup_costs_no_text(page):
+    article = " ".join([PROSE] * 4)
+    assert html_text.main_text(page.format(article)) == article
+
+
+@pytest.mark.parametrize("element", ["<div class='ad'>", "<li>x", "<article>", "<aside>", "<canvas>", "<p title='x>", "<li>x</b></i>", "<a "])
+def test_many_unclosed_elements_take_little_time(element):
+    begin = time.process_time()
+    html_text.main_text(element * 100_000 + f"<p>{PROSE}</p>")
+    assert time.process_time() - begin < 10  # about a second; minutes if it grew with the square
+
+
+def test_odd_and_empty_page_tables(spark):
+    rows = spark.createDataFrame([(1, "u", f"<p>{PROSE * 3}</p>", "x"), (1, "u", f"<p>{PROSE * 3}</p>", "x"), (None, None, None, None),
+                                  (2, "v", "", "y")], "page_id long, url string, html string, text string")
+    assert [(r.page_id, r.url, r.text, r.n_chars) for r in html_text.extract_text(rows).collect()] == [
+        (1, "u", PROSE * 3, len(PROSE * 3))] * 2 + [(None, None, "", 0), (2, "v", "", 0)]
+    assert html_text.extract_text(rows.limit(0)).count() == 0
+
+
 def test_fingerprints_follow_the_next_document(docs, texts):
     order = sorted(texts, reverse=True)
     got = by_id(spots.fingerprint_stability(docs))
