@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import (
-    approx, attribution, baskets, catalog as cat, conversion as conv, dedupe, engagement as eng, hourly,
+    approx, attribution, audience, baskets, catalog as cat, conversion as conv, dedupe, engagement as eng, hourly,
     outliers, quality, retention, revenue, sessions,
 )
 from shoplens.operators.categories import product_category_map as build_category_map
@@ -429,6 +429,12 @@ def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_revenue_quantiles(t.shop_transactions(spark, root))
 
 
+def category_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated users active in both of two categories, per month, from stored daily summaries."""
+    daily = stored(audience.daily_audiences(t.activity_log(spark, root), t.shop_transactions(spark, root)), "audiences")
+    return (audience.audience_overlap(daily, F.trunc("day", "month")).withColumnRenamed("period", "month"))
+
+
 # ----------------------------------------------------------------- streaming
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
