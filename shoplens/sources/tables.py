@@ -7,8 +7,6 @@ filters down to the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.schemas import TABLES
@@ -54,8 +52,8 @@ def stream_table(spark: SparkSession, path: str, name: str,
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    plain = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(plain):
-        folder, file_name = os.path.split(plain)
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) and files.getFileStatus(target).isFile():
+        return reader.option("pathGlobFilter", target.getName()).parquet(target.getParent().toString())
     return reader.parquet(path)
