@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import (
-    approx, attribution, audience, baskets, catalog as cat, conversion as conv, dedupe, engagement as eng, hourly,
-    outliers, quality, retention, revenue, sessions,
+    approx, attribution, audience, baskets, catalog as cat, conversion as conv, dedupe, discounts, engagement as eng,
+    hourly, levels, outliers, paths, quality, retention, revenue, sessions,
 )
 from shoplens.operators.categories import product_category_map as build_category_map
 from shoplens.plans import incremental, jobs, recommendations, reports
@@ -64,6 +64,26 @@ def weekly_user_retention(spark: SparkSession, root: str) -> DataFrame:
     return retention.weekly_user_retention(t.activity_log(spark, root))
 
 
+def time_to_next_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Share of buyers still to return, by days since their purchase."""
+    return retention.time_to_next_purchase(t.shop_transactions(spark, root))
+
+
+def purchase_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of up to three site events that at least 1% of all sales follow within a day."""
+    return paths.purchase_paths(t.shop_transactions(spark, root), t.activity_log(spark, root))
+
+
+def sales_level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of at least 14 days in which a category's daily sales keep one level."""
+    return levels.sales_level_changes(t.shop_transactions(spark, root))
+
+
+def category_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per category against its value at the list prices of the day of sale."""
+    return discounts.category_discounts(t.shop_transactions(spark, root), _lines(spark, root))
+
+
 def sales_by_last_interaction(spark: SparkSession, root: str) -> DataFrame:
     """Sales per category and kind of the buyer's last event on the product before the sale."""
     return attribution.sales_by_last_interaction(t.shop_transactions(spark, root), t.activity_log(spark, root))

@@ -206,18 +206,21 @@ def catalog_records(lines: DataFrame, feed_only: bool = True) -> DataFrame:
     return drop_header_rows(source, CATALOG_HEADER, "equal").withColumn("values", csv_fields("line"))
 
 
-def parse_products(records: DataFrame) -> DataFrame:
-    """Keep each product's last four-field catalog record by (file_name, line_no);
-    ``records`` come from :func:`catalog_records`.  ``price`` is null unless the
-    field is money text with at most two decimals."""
+def catalog_entries(records: DataFrame) -> DataFrame:
+    """All four-field catalog records, typed; ``records`` come from :func:`catalog_records`.
+    ``price`` is null unless the field is money text with at most two decimals."""
     v = F.col("values")
-    kept = (records.where(F.size(v) == CATALOG_FIELDS)
+    return (records.where(F.size(v) == CATALOG_FIELDS)
             .select(field(v, 1).alias("product_id"), field(v, 2).alias("product_name"),
                     field(v, 3).alias("product_category"),
                     parse_money(field(v, 4)).alias("price"), "file_name", "line_no"))
+
+
+def parse_products(records: DataFrame) -> DataFrame:
+    """Each product's last entry in the catalog by (file_name, line_no)."""
     last = F.max_by(F.struct("product_name", "product_category", "price", "file_name", "line_no"),
                     F.struct("file_name", "line_no"))
-    return (kept.groupBy("product_id").agg(last.alias("r"))
+    return (catalog_entries(records).groupBy("product_id").agg(last.alias("r"))
             .select("product_id", "r.product_name", "r.product_category", "r.price",
                     "r.file_name", "r.line_no"))
 
@@ -352,20 +355,21 @@ def _csv_field_sql(i: int) -> str:
 
 _CSV_COUNT_SQL = "len(string_split(regexp_replace(line, '\"(?:[^\"]|\"\")*\"', '', 'g'), ','))"
 
+# All four-field catalog records, as a common table expression.
+CATALOG_ENTRIES_CTE = f"""catalog_entries AS (
+  SELECT file_name, line_no, product_id, product_name, product_category,
+         CASE WHEN regexp_full_match(price_text, '-?\\d+(\\.\\d{{1,2}})?') THEN TRY_CAST(price_text AS DECIMAL(18,2)) END AS price
+  FROM (SELECT file_name, line_no, {_csv_field_sql(1)} AS product_id, {_csv_field_sql(2)} AS product_name,
+               {_csv_field_sql(3)} AS product_category, {_csv_field_sql(4)} AS price_text
+        FROM landing_lines
+        WHERE starts_with(file_name, 'incoming/products/') AND line <> '{CATALOG_HEADER}'
+          AND regexp_full_match(line, '{_CSV_RECORD4_RE2[1:-1]}')))"""
+
 READ_PRODUCTS_SQL = f"""
-WITH r AS (
-  SELECT file_name, line_no, {_csv_field_sql(1)} AS product_id, {_csv_field_sql(2)} AS product_name,
-         {_csv_field_sql(3)} AS product_category, {_csv_field_sql(4)} AS price_text
-  FROM landing_lines
-  WHERE starts_with(file_name, 'incoming/products/') AND line <> '{CATALOG_HEADER}'
-    AND regexp_full_match(line, '{_CSV_RECORD4_RE2[1:-1]}')),
+WITH {CATALOG_ENTRIES_CTE},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY file_name DESC, line_no DESC) AS rn
-           FROM r)
-SELECT product_id, product_name, product_category,
-       CASE WHEN regexp_full_match(price_text, '-?\\d+(\\.\\d{{1,2}})?') THEN TRY_CAST(price_text AS DECIMAL(18,2)) END
-         AS price,
-       file_name, line_no
-FROM ranked WHERE rn = 1"""
+           FROM catalog_entries)
+SELECT product_id, product_name, product_category, price, file_name, line_no FROM ranked WHERE rn = 1"""
 
 CATALOG_VALIDATION_ERRORS_SQL = f"""
 SELECT file_name, line_no,

@@ -7,8 +7,8 @@ import pytest
 from conftest import data_dir, duck
 from helpers import bag
 from shoplens.operators import (
-    attribution, baskets, catalog, categories, conversion, dedupe, engagement, hourly, outliers, quality,
-    retention, revenue, sessions,
+    attribution, baskets, catalog, categories, conversion, dedupe, discounts, engagement, hourly, outliers,
+    paths, quality, retention, revenue, sessions,
 )
 from shoplens.plans import jobs, reports, runners
 from shoplens.sources import feeds
@@ -22,6 +22,9 @@ CASES = {
     "top_users_per_category": engagement.TOP_USERS_PER_CATEGORY_SQL,
     "user_activity_sessions": sessions.USER_ACTIVITY_SESSIONS_SQL,
     "weekly_user_retention": retention.WEEKLY_USER_RETENTION_SQL,
+    "time_to_next_purchase": retention.TIME_TO_NEXT_PURCHASE_SQL,
+    "purchase_paths": paths.PURCHASE_PATHS_SQL,
+    "category_discounts": discounts.CATEGORY_DISCOUNTS_SQL,
     "sales_by_last_interaction": attribution.SALES_BY_LAST_INTERACTION_SQL,
     "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "revenue_outliers": outliers.REVENUE_OUTLIERS_SQL,
