@@ -160,6 +160,15 @@ def test_repeated_words_count_once_for_a_license(spark):
         "cc-by", "cc-by,cc-by-nc", "cc-by"]
 
 
+def test_short_names_are_read_to_their_end(spark):
+    assert license_labels(spark, [
+        "CC BY 4.0", "CC BY-NC 4.0", "CC BY-ND", "CC-BY-SA-4.0", "under CC BY-NC-SA 4.0", "CC BY-NC-ND",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "BSD 3-Clause License", "it is CC0", "CC0",
+        "Apache-2.0", "GPLv3 or GPL-2.0", "CC BY-NC-SA and CC BY-NC", "cc", "apache 2.4"]) == [
+        "cc-by", "cc-by,cc-by-nc", "cc-by,cc-by-nd", "cc-by,cc-by-sa", "cc-by,cc-by-nc-sa", "cc-by,cc-by-nc-nd",
+        "cc-by-nc-sa", "bsd", "cc0", "cc0", "apache", "gpl", "cc-by,cc-by-nc,cc-by-nc-sa", "", ""]
+
+
 def test_later_clauses_alone_name_their_license(spark):
     warranty = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.'
     assert license_labels(spark, [
