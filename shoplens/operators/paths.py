@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.times import MICROS_PER_DAY, epoch_micros
@@ -30,31 +33,56 @@ def _timeline(sales: DataFrame, activity: DataFrame, window: int) -> DataFrame:
               .select("user_id", "activity_type", epoch_micros("activity_ts").alias("at")).distinct()
               .withColumn("part", F.explode(F.array(part("at"), part("at") + window)))
               .join(sold.select("user_id", "part").distinct(), ["user_id", "part"], "left_semi"))
-    return sold.unionByName(events, allowMissingColumns=True)
+    return sold.unionByName(events, allowMissingColumns=True).fillna(0, ["sales"])
 
 
-def _followed(timeline: DataFrame, paths: list[Path], window: int) -> dict[Path, int]:
-    """How many sales follow each of ``paths``.
+def _sales_per_path(rows: pd.DataFrame, paths: list[Path], window: int) -> np.ndarray:
+    """How many sales of whole groups, in order of time, follow each of ``paths``.
 
-    For every row and path, the latest start of the path that is complete before the row is carried
-    along; a sale follows the path if this start lies within the window.
+    For every path, the latest start of an occurrence that is complete before a row is carried
+    along as a running maximum; a sale follows the path if this start lies within the window.
     """
+    at, sales = rows["at"].to_numpy(), rows["sales"].to_numpy()
+    begins = (rows["user_id"] != rows["user_id"].shift()) | (rows["part"] != rows["part"].shift())
+    # Times are counted from two windows times the group's number, so that no group sees the one before it.
+    clock = 2 * window * np.cumsum(begins.to_numpy()) + at - rows["part"].to_numpy() + window
+    earlier = np.searchsorted(clock, clock)  # rows before this row's time
+    happened = {step: np.flatnonzero(rows["activity_type"].to_numpy() == step) for path in paths for step in path}
+    sold = np.flatnonzero(sales > 0)
+    starts: dict[Path, np.ndarray] = {}
+
+    def latest_start(path: Path) -> np.ndarray:
+        if path not in starts:
+            found = np.full(len(rows) + 1, -1)
+            events = happened[path[-1]]
+            found[events + 1] = latest_start(path[:-1])[earlier[events]] if path[:-1] else clock[events]
+            starts[path] = np.maximum.accumulate(found)
+        return starts[path]
+
+    return np.array([sales[sold[latest_start(p)[earlier[sold]] >= clock[sold] - window]].sum() for p in paths])
+
+
+def _followed(timeline: DataFrame, paths: list[Path], window: int) -> dict[Path, int]:
+    """How many of all sales follow each of ``paths``."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, held = np.zeros(len(paths), np.int64), []
+        for batch in batches:
+            # The last group may go on in the next batch.
+            last = batch.iloc[-1]
+            ends = len(batch) - int(((batch["user_id"] == last["user_id"]) & (batch["part"] == last["part"])).sum())
+            if ends or (held and tuple(held[-1].iloc[-1][["user_id", "part"]]) != tuple(last[["user_id", "part"]])):
+                total += _sales_per_path(pd.concat([*held, batch.iloc[:ends]], ignore_index=True), paths, window)
+                held = []
+            held.append(batch.iloc[ends:])
+        if held:
+            total += _sales_per_path(pd.concat(held, ignore_index=True), paths, window)
+        yield pd.DataFrame({"path": np.arange(len(paths)), "sales": total})
+
     if not paths:
         return {}
-    before = (Window.partitionBy("user_id", "part").orderBy("at")
-              .rangeBetween(Window.unboundedPreceding, -1))
-    names: dict[Path, str] = {}
-    for length in range(1, len(paths[0]) + 1):
-        starts = {}
-        for path in sorted({p[:length] for p in paths}):
-            names[path] = f"start_{len(names)}"
-            start = F.col(names[path[:-1]]) if length > 1 else F.col("at")
-            starts[names[path]] = F.max(F.when(F.col("activity_type") == F.lit(path[-1]), start)).over(before)
-        timeline = timeline.withColumns(starts)
-    counts = timeline.where(F.col("sales").isNotNull()).agg(*[
-        F.coalesce(F.sum(F.when(F.col(names[p]) >= F.col("at") - window, F.col("sales"))), F.lit(0)).alias(names[p])
-        for p in paths]).first()
-    return {p: counts[names[p]] for p in paths}
+    in_order = timeline.repartition("user_id", "part").sortWithinPartitions("user_id", "part", "at")
+    sums = in_order.mapInPandas(counted, "path int, sales long").groupBy("path").agg(F.sum("sales").alias("sales"))
+    return {paths[row.path]: row.sales for row in sums.collect()}
 
 
 def purchase_paths(sales: DataFrame, activity: DataFrame, longest: int = 3, min_share: float = 0.01,
@@ -73,7 +101,7 @@ def purchase_paths(sales: DataFrame, activity: DataFrame, longest: int = 3, min_
             .select(F.explode("types").alias("type"), "sales").groupBy("type").agg(F.sum("sales").alias("sales"))
             .where(F.col("sales") / F.lit(total) >= min_share) if total else None)
     types = sorted(row.type for row in near.collect()) if near else []
-    timeline = timeline.where(F.col("sales").isNotNull() | F.col("activity_type").isin(types))
+    timeline = timeline.where((F.col("sales") > 0) | F.col("activity_type").isin(types))
 
     found: dict[Path, int] = {}
     candidates: list[Path] = [(t,) for t in types]

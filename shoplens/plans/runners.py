@@ -17,7 +17,7 @@ from shoplens.operators import (
     hourly, levels, outliers, paths, quality, retention, revenue, sessions,
 )
 from shoplens.operators.categories import product_category_map as build_category_map
-from shoplens.plans import incremental, jobs, recommendations, reports
+from shoplens.plans import buyers, forecast, incremental, jobs, recommendations, reports, segments
 from shoplens.schemas import TABLES
 from shoplens.session import fresh_dir, stored
 from shoplens.sources import feeds, tables as t
@@ -79,6 +79,21 @@ def sales_level_changes(spark: SparkSession, root: str) -> DataFrame:
     return levels.sales_level_changes(t.shop_transactions(spark, root))
 
 
+def category_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected daily sales per category for four weeks, learnt from the sales before them."""
+    return forecast.category_sales_forecast(t.shop_transactions(spark, root))[0]
+
+
+def likely_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's chance to buy within four weeks, learnt from activity and sales before them."""
+    return buyers.likely_buyers(t.activity_log(spark, root), t.shop_transactions(spark, root))[0]
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """All buyers in five groups by how recently, how often and for how much they bought."""
+    return segments.customer_segments(t.shop_transactions(spark, root))
+
+
 def category_discounts(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category against its value at the list prices of the day of sale."""
     return discounts.category_discounts(t.shop_transactions(spark, root), _lines(spark, root))
