@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from shoplens.session import stored
 
 
+def daily_baskets(sales: DataFrame) -> DataFrame:
+    """(user_id, day, product_id): the different products that each user bought on each calendar day."""
+    return (sales.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("transaction_ts").isNotNull())
+            .select("user_id", F.to_date("transaction_ts").alias("day"), "product_id").distinct())
+
+
+def shared_baskets(baskets: DataFrame) -> DataFrame:
+    """How many baskets two products share; each pair once, the smaller id first."""
+    others = baskets.withColumnRenamed("product_id", "other_product_id")
+    return (baskets.join(others, ["user_id", "day"]).where(F.col("product_id") < F.col("other_product_id"))
+            .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("shared_baskets")))
+
+
 def products_bought_together(sales: DataFrame, k: int = 10) -> DataFrame:
     """Per product, the ``k`` products that share most baskets with it, and their lift.
 
@@ -16,15 +29,11 @@ def products_bought_together(sales: DataFrame, k: int = 10) -> DataFrame:
     the shared baskets with those that chance would give.  Sales without user, product or time
     are ignored.
     """
-    baskets = stored(sales.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
-                                 & F.col("transaction_ts").isNotNull())
-                     .select("user_id", F.to_date("transaction_ts").alias("day"), "product_id").distinct(), "baskets")
+    baskets = stored(daily_baskets(sales), "baskets")
     n_baskets = baskets.select("user_id", "day").distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
     holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("baskets"))
 
-    others = baskets.withColumnRenamed("product_id", "other_product_id")
-    pairs = (baskets.join(others, ["user_id", "day"]).where(F.col("product_id") < F.col("other_product_id"))
-             .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("shared_baskets")))
+    pairs = shared_baskets(baskets)
     both = F.explode(F.array(F.struct("product_id", "other_product_id"),
                              F.struct(F.col("other_product_id").alias("product_id"),
                                       F.col("product_id").alias("other_product_id"))))

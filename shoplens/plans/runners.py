@@ -17,7 +17,7 @@ from shoplens.operators import (
     hourly, levels, outliers, paths, quality, retention, revenue, sessions,
 )
 from shoplens.operators.categories import product_category_map as build_category_map
-from shoplens.plans import buyers, forecast, incremental, jobs, recommendations, reports, segments
+from shoplens.plans import buyers, communities, forecast, incremental, jobs, recommendations, reports, segments
 from shoplens.schemas import TABLES
 from shoplens.session import fresh_dir, stored
 from shoplens.sources import feeds, tables as t
@@ -94,6 +94,11 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return segments.customer_segments(t.shop_transactions(spark, root))
 
 
+def product_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of products that are mostly bought with each other."""
+    return communities.product_communities(t.shop_transactions(spark, root))[0]
+
+
 def category_discounts(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category against its value at the list prices of the day of sale."""
     return discounts.category_discounts(t.shop_transactions(spark, root), _lines(spark, root))
