@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import product
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -36,52 +37,74 @@ def _timeline(sales: DataFrame, activity: DataFrame, window: int) -> DataFrame:
     return sold.unionByName(events, allowMissingColumns=True).fillna(0, ["sales"])
 
 
-def _sales_per_path(rows: pd.DataFrame, paths: list[Path], window: int) -> np.ndarray:
-    """How many sales of whole groups, in order of time, follow each of ``paths``.
+def _sales_per_path(rows: pd.DataFrame, paths: list[Path], window: int, open_starts: dict[Path, int]) -> np.ndarray:
+    """How many sales of ``rows``, which are in order of time, follow each of ``paths``, themselves in order.
 
     For every path, the latest start of an occurrence that is complete before a row is carried
     along as a running maximum; a sale follows the path if this start lies within the window.
+    ``open_starts`` holds these starts for the first row's group and is left holding the last one's.
     """
-    at, sales = rows["at"].to_numpy(), rows["sales"].to_numpy()
+    at, part, sales = rows["at"].to_numpy(), rows["part"].to_numpy(), rows["sales"].to_numpy()
     begins = (rows["user_id"] != rows["user_id"].shift()) | (rows["part"] != rows["part"].shift())
     # Times are counted from two windows times the group's number, so that no group sees the one before it.
-    clock = 2 * window * np.cumsum(begins.to_numpy()) + at - rows["part"].to_numpy() + window
+    base = 2 * window * np.cumsum(begins.to_numpy())
+    clock = base + at - part + window
     earlier = np.searchsorted(clock, clock)  # rows before this row's time
-    happened = {step: np.flatnonzero(rows["activity_type"].to_numpy() == step) for path in paths for step in path}
+    happened = {step: np.flatnonzero(rows["activity_type"].to_numpy() == step) for step in {s for p in paths for s in p}}
     sold = np.flatnonzero(sales > 0)
-    starts: dict[Path, np.ndarray] = {}
-
-    def latest_start(path: Path) -> np.ndarray:
-        if path not in starts:
+    counts = np.zeros(len(paths), np.int64)
+    starts: list[np.ndarray] = []  # of the current path's first step, first two steps and so on
+    for number, path in enumerate(paths):
+        shared = len(commonprefix([path, paths[number - 1]])) if number else 0
+        del starts[shared:]
+        for length in range(shared + 1, len(path) + 1):
             found = np.full(len(rows) + 1, -1)
-            events = happened[path[-1]]
-            found[events + 1] = latest_start(path[:-1])[earlier[events]] if path[:-1] else clock[events]
-            starts[path] = np.maximum.accumulate(found)
-        return starts[path]
-
-    return np.array([sales[sold[latest_start(p)[earlier[sold]] >= clock[sold] - window]].sum() for p in paths])
+            found[0] = base[0] + open_starts[path[:length]] if path[:length] in open_starts else -1
+            events = happened[path[length - 1]]
+            found[events + 1] = starts[-1][earlier[events]] if starts else clock[events]
+            starts.append(np.maximum.accumulate(found))
+            open_starts.pop(path[:length], None)
+            if starts[-1][-1] >= base[-1]:
+                open_starts[path[:length]] = int(starts[-1][-1] - base[-1])
+        counts[number] = sales[sold[starts[-1][earlier[sold]] >= clock[sold] - window]].sum()
+    return counts
+
+
+def _path_counter(paths: list[Path], window: int):
+    """Adds up the sales that follow each of ``paths``; a group may be longer than any batch."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, held, group = np.zeros(len(paths), np.int64), None, None
+        open_starts: dict[Path, int] = {}
 
+        def add(rows: pd.DataFrame) -> None:
+            nonlocal total, group
+            if group != (rows["user_id"].iloc[0], rows["part"].iloc[0]):
+                open_starts.clear()
+            total = total + _sales_per_path(rows, paths, window, open_starts)
+            group = (rows["user_id"].iloc[-1], rows["part"].iloc[-1])
 
-def _followed(timeline: DataFrame, paths: list[Path], window: int) -> dict[Path, int]:
-    """How many of all sales follow each of ``paths``."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, held = np.zeros(len(paths), np.int64), []
         for batch in batches:
-            # The last group may go on in the next batch.
-            last = batch.iloc[-1]
-            ends = len(batch) - int(((batch["user_id"] == last["user_id"]) & (batch["part"] == last["part"])).sum())
-            if ends or (held and tuple(held[-1].iloc[-1][["user_id", "part"]]) != tuple(last[["user_id", "part"]])):
-                total += _sales_per_path(pd.concat([*held, batch.iloc[:ends]], ignore_index=True), paths, window)
-                held = []
-            held.append(batch.iloc[ends:])
-        if held:
-            total += _sales_per_path(pd.concat(held, ignore_index=True), paths, window)
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            # Rows of the last moment may go on in the next batch.
+            moment = rows[["user_id", "part", "at"]]
+            ends = len(rows) - int((moment == moment.iloc[-1]).all(axis=1).sum())
+            if ends:
+                add(rows.iloc[:ends])
+            held = rows.iloc[ends:]
+        if held is not None:
+            add(held)
         yield pd.DataFrame({"path": np.arange(len(paths)), "sales": total})
 
+    return counted
+
+
+def _followed(timeline: DataFrame, paths: list[Path], window: int) -> dict[Path, int]:
+    """How many of all sales follow each of ``paths``."""
     if not paths:
         return {}
     in_order = timeline.repartition("user_id", "part").sortWithinPartitions("user_id", "part", "at")
-    sums = in_order.mapInPandas(counted, "path int, sales long").groupBy("path").agg(F.sum("sales").alias("sales"))
+    sums = (in_order.mapInPandas(_path_counter(paths, window), "path int, sales long")
+            .groupBy("path").agg(F.sum("sales").alias("sales")))
     return {paths[row.path]: row.sales for row in sums.collect()}
 
 
