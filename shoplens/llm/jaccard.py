@@ -21,8 +21,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import connected_components, saved
+from shoplens.llm.tables import saved
 from shoplens.llm.tokens import Texts, grams, mixed, pieces
+from shoplens.operators.components import connected_components
 
 WORDS = 5
 #: Least intersection over union, in percent.

@@ -1,9 +1,8 @@
-"""Intermediate tables and connected components."""
+"""Intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoplens.session import fresh_dir
 
@@ -16,25 +15,3 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node in ``links`` (a, b): the smallest node that it is linked to.
-
-    In every pass a node takes the smallest label among its neighbours, then its label's own
-    label.  The passes needed grow with the logarithm of the longest chain, not with its length.
-    """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = saved(both, "links")
-    labels = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")), "labels")
-    while True:
-        near = (both.join(labels.select(F.col("a").alias("b"), "label"), "b")
-                .groupBy("a").agg(F.min("label").alias("near")))
-        lower = labels.join(near, "a").select("a", "label", F.least("label", "near").alias("lower"))
-        jump = labels.select(F.col("a").alias("lower"), F.col("label").alias("jump"))
-        step = saved(lower.join(jump, "lower").select(
-            "a", F.least("lower", "jump").alias("label"), (F.least("lower", "jump") < F.col("label")).alias("moved")),
-            "labels")
-        labels = step.select("a", "label")
-        if step.where("moved").isEmpty():
-            return labels.select(F.col("a").alias("node"), F.col("label").alias("component"))
