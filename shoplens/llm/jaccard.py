@@ -7,7 +7,7 @@ only those prefixes are joined.  Sizes, positions and the spread of the remainin
 rule out most pairs; the others are compared once, exactly.
 
 Texts with equal sets are one node from the start.  Shared prefix shingles connect the nodes
-to candidate groups, and each group is searched for links from text to text: a text already
+to candidate groups, unless they are too few for a pair to be similar, and each group is searched for links from text to text: a text already
 reached is not compared again, so a large group of near copies does not cost all its pairs.
 """
 
@@ -42,7 +42,8 @@ FILTER_BITS = 1 << 26
 #: Bits of a shingle's hash that count when looking for shared ones; equal bits by chance only
 #: leave a text in that has no link.
 TOKEN_BITS = 44
-#: A task sends at most so many texts of one shingle to the shingle's group.
+#: A task sends at most so many texts of one shingle to the shingle's group.  Texts that share a
+#: shingle with no more than so many are compared in pairs before they form groups.
 FEW = 8
 #: Shingles of the texts that one task compares with each other at a time.
 BLOCK_SHINGLES = 2_000_000
@@ -444,15 +445,34 @@ def _linked(table: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
 
 
+def candidate_links(matches: DataFrame) -> DataFrame:
+    """(a, b): pairs that connect all texts which may be similar.
+
+    All texts of a shingle that many share are connected.  Other shingles are mostly shared by
+    chance, and in a large collection such chances would join nearly all texts to one group.
+    Their pairs are counted, and a pair stays only if what it shares up to its last common
+    prefix shingle, and all that follows in the shorter rest, can be enough.
+    """
+    shingles = matches.groupBy("token").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("texts"))
+    entries = matches.join(shingles, "token")
+    many = entries.where((F.col("texts") > FEW) & (F.col("a") != F.col("node"))).select("a", F.col("node").alias("b"))
+    few = (entries.where(F.col("texts") <= FEW).groupBy("token")
+           .agg(F.sort_array(F.collect_list(F.struct("node", "n", "place"))).alias("texts")))
+    one = few.select("texts", F.posexplode("texts").alias("at", "one"))
+    pairs = one.select("one", F.explode(F.expr("slice(texts, at + 2, size(texts))")).alias("two"))
+    rest = F.least(*(F.min(f"{text}.n") - 1 - F.max(f"{text}.place") for text in ("one", "two")))
+    counted = (pairs.groupBy(F.col("one.node").alias("a"), F.col("two.node").alias("b"))
+               .agg((F.count(F.lit(1)) + rest).alias("common"), F.min(F.col("one.n") + F.col("two.n")).alias("total")))
+    return many.union(counted.where((100 + PERCENT) * F.col("common") >= PERCENT * F.col("total")).select("a", "b")).distinct()
+
+
 def linked_nodes(matches: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, component) of all nodes that have links.
 
     Shingles in common prefixes connect texts to candidate groups; links exist only within
     these.  Whole groups are dealt into blocks, and each block is searched by one task.
     """
-    hubs = matches.groupBy("token").agg(F.min("node").alias("a"))
-    near = matches.join(hubs, "token").where("a <> node").select("a", F.col("node").alias("b")).distinct()
-    groups = connected_components(near).withColumnRenamed("component", "candidates").join(sizes, "node")
+    groups = connected_components(candidate_links(matches)).withColumnRenamed("component", "candidates").join(sizes, "node")
     totals = groups.groupBy("candidates").agg(F.sum("n").alias("total"))
     groups = saved(groups.join(totals, "candidates")
                    .withColumn("parts", F.ceil(F.col("total") / BLOCK_SHINGLES)), "candidates")
