@@ -179,15 +179,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                                             F.count("*").alias("n")).where("low < high").select("key", "n"),
                    "common-minimisers")
     few = F.col("n") <= MOST_DOCUMENTS
-    wanted = (seeds.join(common, "key").groupBy("place")
-              .agg(F.collect_set(F.when(few, F.col("key"))).alias("few"),
-                   F.collect_set(F.when(~few, F.col("key"))).alias("many")))
-    found = rows.withColumn("digest", F.xxhash64("text")).join(wanted, "place")
-    spans = (found.mapInArrow(_packed, "key long, text binary, place long, digest long, start long")
+
+    def found(keys: Column, name: str) -> DataFrame:
+        """Texts that have some of these minimisers, with the list of them."""
+        wanted = seeds.join(common.where(keys), "key").groupBy("place").agg(F.collect_set("key").alias(name))
+        return rows.withColumn("digest", F.xxhash64("text")).join(wanted, "place")
+
+    spans = (found(few, "few").mapInArrow(_packed, "key long, text binary, place long, digest long, start long")
              .repartition("key").sortWithinPartitions("key")
              .mapInArrow(_repeated, "place long, digest long, start long, stop long"))
     if not common.where(~few).isEmpty():
-        single = found.mapInArrow(_single_windows, "one long, two long, place long, digest long, start long")
+        # Used twice below; the texts are read and hashed once.
+        single = saved(found(~few, "many").mapInArrow(
+            _single_windows, "one long, two long, place long, digest long, start long"), "single-windows")
         smallest = single.groupBy("one", "two").agg(F.min("place").alias("smallest"))
         spans = spans.union(
             single.join(smallest, ["one", "two"]).where("place > smallest")
