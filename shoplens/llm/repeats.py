@@ -5,7 +5,8 @@ minimiser; equal windows have equal minimisers, and neighbouring windows mostly
 Minimisers that occur in a single document are set aside.  For the others, each stretch of
 windows that share one travels as a single piece of text to the minimiser's task, where the
 windows of all its pieces are sorted: equal ones come together, and all but those of the
-smallest doc_id are repeats.
+smallest doc_id are repeats.  The whole texts are shuffled once: the search for repeats and
+their removal read the same shuffle.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from shoplens.llm.tokens import SAME, Texts, grams, pieces, windows
 WINDOW = 50
 #: Words whose hash can be a window's minimiser.
 SEED = 8
-#: A minimiser of more documents than this is not gathered in one task; its windows are
-#: joined one by one with the smallest doc_id that has them.
+#: A minimiser of more documents than this is not gathered in one task; its windows travel
+#: one by one, as hashes.
 MOST_DOCUMENTS = 2_000
 #: Second set of word hashes; two 64-bit hashes together identify a window.
 OTHER = 1
@@ -62,58 +63,59 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner, keys = owner[order], keys[order]
             new = np.ones(len(keys), bool)
             new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+            who = pa.array(owner[new])
             yield pa.RecordBatch.from_arrays(
-                [piece.column("place").take(pa.array(owner[new])), pa.array(keys[new].view(np.int64))], ["place", "key"])
+                [piece.column("place").take(who), piece.column("digest").take(who), pa.array(keys[new].view(np.int64))],
+                ["place", "digest", "key"])
 
 
-def _stretches(piece: pa.RecordBatch, wanted: str) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows whose minimiser is in the text's ``wanted`` list: text, first word, minimiser."""
-    texts = Texts(piece.column("text"), SAME)
-    hashes = texts.hashes()
-    starts, keys = minimisers(texts, hashes)
-    owner = np.searchsorted(texts.last, starts, "right")
-    lists = piece.column(wanted)
+def _listed(owner: np.ndarray, keys: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Places of the windows whose minimiser is in their text's list."""
     listed = np.zeros(len(keys), bool)
-    ends = np.searchsorted(owner, np.arange(piece.num_rows + 1))
+    ends = np.searchsorted(owner, np.arange(len(lists) + 1))
     for i, own in enumerate(lists):
         if own.is_valid and len(own.values):
             part = slice(ends[i], ends[i + 1])
             listed[part] = np.isin(keys[part], own.values.to_numpy().view(np.uint64))
-    return texts, owner[listed], starts[listed], keys[listed]
+    return np.flatnonzero(listed)
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One piece of text for each stretch of neighbouring windows with the same minimiser."""
-    for batch in batches:
-        for piece in pieces(batch, "text"):
-            texts, owner, starts, keys = _stretches(piece, "few")
-            if not len(keys):
-                continue
-            new = np.ones(len(keys), bool)
-            new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1])
-            first = np.flatnonzero(new)
-            final = np.append(first[1:], len(keys)) - 1
-            begin, end = texts.starts[starts[first]], texts.ends[starts[final] + WINDOW - 1]
-            data = texts.data.tobytes()
-            who = pa.array(owner[first])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[first].view(np.int64)), pa.array([data[i:j] for i, j in zip(begin, end)], pa.binary()),
-                 piece.column("place").take(who), piece.column("digest").take(who),
-                 pa.array(starts[first] - texts.first[owner[first]])],
-                ["key", "text", "place", "digest", "start"])
-
+    """What the search for equal windows needs of every text.
 
-def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both hashes of every window of the most frequent minimisers."""
+    One piece of text for each stretch of neighbouring windows with the same minimiser, under
+    that minimiser; for the most frequent minimisers each window, without text, under its two hashes.
+    """
+    names = ["key", "other", "text", "place", "digest", "start"]
     for batch in batches:
         for piece in pieces(batch, "text"):
-            texts, owner, starts, _ = _stretches(piece, "many")
-            if len(starts):
-                who = pa.array(owner)
+            texts = Texts(piece.column("text"), SAME)
+            hashes = texts.hashes()
+            starts, keys = minimisers(texts, hashes)
+            owner = np.searchsorted(texts.last, starts, "right")
+
+            def origin(at: np.ndarray) -> list[pa.Array]:
+                who = pa.array(owner[at])
+                return [piece.column("place").take(who), piece.column("digest").take(who),
+                        pa.array(starts[at] - texts.first[owner[at]])]
+
+            few = _listed(owner, keys, piece.column("few"))
+            if len(few):
+                new = np.ones(len(few), bool)
+                new[1:] = ((keys[few][1:] != keys[few][:-1]) | (starts[few][1:] != starts[few][:-1] + 1)
+                           | (owner[few][1:] != owner[few][:-1]))
+                first = few[new]
+                final = few[np.append(np.flatnonzero(new)[1:], len(few)) - 1]
+                begin, end = texts.starts[starts[first]], texts.ends[starts[final] + WINDOW - 1]
+                data = texts.data.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first].view(np.int64)), pa.array(np.zeros(len(first), np.int64)),
+                     pa.array([data[i:j] for i, j in zip(begin, end)], pa.binary()), *origin(first)], names)
+            many = _listed(owner, keys, piece.column("many"))
+            if len(many):
+                one, two = (grams(own, WINDOW)[starts[many]].view(np.int64) for own in (hashes, texts.hashes(OTHER)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(grams(texts.hashes(seed), WINDOW)[starts].view(np.int64)) for seed in (0, OTHER)),
-                     piece.column("place").take(who), piece.column("digest").take(who),
-                     pa.array(starts - texts.first[owner])], ["one", "two", "place", "digest", "start"])
+                    [pa.array(one), pa.array(two), pa.nulls(len(many), pa.binary()), *origin(many)], names)
 
 
 def _sorted_windows(table: pa.RecordBatch) -> pa.RecordBatch:
@@ -142,21 +144,45 @@ def _sorted_windows(table: pa.RecordBatch) -> pa.RecordBatch:
         ["place", "digest", "start", "stop"])
 
 
+def _later_windows(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Word ranges of the windows that a smaller doc_id has too, and the last window's first row.
+
+    The rows are single windows, sorted by both hashes and place.
+    """
+    one, two, place = (rows.column(name).to_numpy() for name in ("key", "other", "place"))
+    new = np.ones(len(one), bool)
+    new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    first = np.flatnonzero(new)
+    later = rows.filter(pa.array(place > place[first][np.cumsum(new) - 1]))
+    return pa.RecordBatch.from_arrays(
+        [later.column("place"), later.column("digest"), later.column("start"), pc.add(later.column("start"), WINDOW)],
+        ["place", "digest", "start", "stop"]), rows.slice(first[-1], 1)
+
+
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Handles the pieces, which come sorted by minimiser, some whole groups at a time."""
+    """Handles the pieces, which come sorted by minimiser, some whole groups at a time.
+
+    Of single windows, which come between them, only the first row of the last one is kept.
+    """
     held: list[pa.RecordBatch] = []
     size = 0
+    window: list[pa.RecordBatch] = []
 
-    def joined() -> pa.RecordBatch:
-        return pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
 
     for batch in batches:
-        for piece in pieces(batch, "text", 4 << 20):
+        single = batch.filter(batch.column("text").is_null())
+        if single.num_rows:
+            spans, last = _later_windows(joined([*window, single]))
+            window = [last]
+            yield spans
+        for piece in pieces(batch.filter(batch.column("text").is_valid()), "text", 4 << 20):
             held.append(piece)
             size += piece.column("text").nbytes
             if size < 4 << 20:
                 continue
-            rows = joined()
+            rows = joined(held)
             keys = rows.column("key").to_numpy()
             cut = int(np.searchsorted(keys, keys[-1]))
             if cut:
@@ -164,7 +190,29 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held = [rows.slice(cut)]
                 size = held[0].column("text").nbytes * (len(keys) - cut) // len(keys)
     if held:
-        yield _sorted_windows(joined())
+        yield _sorted_windows(joined(held))
+
+
+def _placed(documents: DataFrame, *columns: Column) -> DataFrame:
+    """The texts as bytes with ``place`` and ``digest``, and further columns."""
+    rows = documents.select(*columns, _order(F.col("doc_id")).alias("place"), F.col("text").cast("binary").alias("text"))
+    return rows.withColumn("digest", F.xxhash64("text"))
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    seeds = saved(rows.select("place", "digest", "text").mapInArrow(_seeds, "place long, digest long, key long"),
+                  "minimisers")
+    common = (seeds.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.count("*").alias("n"))
+              .where("low < high").select("key", (F.col("n") <= MOST_DOCUMENTS).alias("rare")))
+    wanted = saved(seeds.join(common, "key").groupBy("place", "digest").agg(
+        F.collect_set(F.when(F.col("rare"), F.col("key"))).alias("few"),
+        F.collect_set(F.when(~F.col("rare"), F.col("key"))).alias("many")), "common-minimisers")
+    # All columns of the rows go along, so that Spark can use this join's shuffle of them again.
+    found = rows.join(wanted, ["place", "digest"]).mapInArrow(
+        _packed, "key long, other long, text binary, place long, digest long, start long")
+    return (found.repartition("key", "other").sortWithinPartitions("key", "other", "place")
+            .mapInArrow(_repeated, "place long, digest long, start long, stop long")
+            .groupBy("place", "digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -173,38 +221,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     ``place`` is the doc_id, or the largest number for null; with ``digest``, the text's hash,
     it tells apart different texts under one id.
     """
-    rows = documents.select(_order(F.col("doc_id")).alias("place"), F.col("text").cast("binary").alias("text"))
-    seeds = saved(rows.mapInArrow(_seeds, "place long, key long"), "minimisers")
-    common = saved(seeds.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high"),
-                                            F.count("*").alias("n")).where("low < high").select("key", "n"),
-                   "common-minimisers")
-    few = F.col("n") <= MOST_DOCUMENTS
-
-    def found(keys: Column, name: str) -> DataFrame:
-        """Texts that have some of these minimisers, with the list of them."""
-        wanted = seeds.join(common.where(keys), "key").groupBy("place").agg(F.collect_set("key").alias(name))
-        return rows.withColumn("digest", F.xxhash64("text")).join(wanted, "place")
-
-    spans = (found(few, "few").mapInArrow(_packed, "key long, text binary, place long, digest long, start long")
-             .repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_repeated, "place long, digest long, start long, stop long"))
-    if not common.where(~few).isEmpty():
-        # Used twice below; the texts are read and hashed once.
-        single = saved(found(~few, "many").mapInArrow(
-            _single_windows, "one long, two long, place long, digest long, start long"), "single-windows")
-        smallest = single.groupBy("one", "two").agg(F.min("place").alias("smallest"))
-        spans = spans.union(
-            single.join(smallest, ["one", "two"]).where("place > smallest")
-            .select("place", "digest", "start", (F.col("start") + WINDOW).alias("stop")))
-    return spans.groupBy("place", "digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return _spans(_placed(documents))
 
 
 def _with_spans(documents: DataFrame, *columns: Column) -> DataFrame:
-    spans = repeated_spans(documents).alias("s")
-    rows = documents.select(*columns, _order(F.col("doc_id")).alias("place"), F.col("text").cast("binary").alias("text"))
-    rows = rows.withColumn("digest", F.xxhash64("text")).alias("d")
-    return rows.join(spans, (F.col("d.place") == F.col("s.place")) & (F.col("d.digest") == F.col("s.digest")),
-                     "left").select("d.*", "spans").drop("place", "digest")
+    rows = _placed(documents, *columns)
+    return rows.join(_spans(rows), ["place", "digest"], "left").drop("place", "digest")
 
 
 def removed_words(texts: Texts, spans: pa.Array) -> np.ndarray:
