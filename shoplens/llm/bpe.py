@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokens import pieces
+from shoplens.llm.tokens import gives_memory_back, pieces
 
 #: How a text is split before its bytes are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,10 +91,11 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
+    @gives_memory_back
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(ranks.value)
         for batch in batches:
-            for piece in pieces(batch, "text", 4 << 20):
+            for piece in pieces(batch, "text"):  # ids as Python numbers take many times a text's size
                 ids = [codec.encode(_text(x)) for x in piece.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
@@ -107,6 +108,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ids and the decoded bytes of every row of ``tokens`` (doc_id, ids); null ids give no bytes."""
     ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
+    @gives_memory_back
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(ranks.value)
         for batch in batches:
@@ -123,6 +125,7 @@ def encoding_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Per row: number of ids, SHA-256 of the ids in decimal, and of the bytes decoded from them."""
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
+    @gives_memory_back
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(ranks.value)
         names = [str(i) for i in range(codec.split.n_vocab)]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import saved
-from shoplens.llm.tokens import Texts, grams, mixed, pieces
+from shoplens.llm.tokens import Texts, gives_memory_back, grams, mixed, pieces
 from shoplens.operators.components import connected_components
 
 WORDS = 5
@@ -69,6 +69,7 @@ def _least_common(n):
     return -(-PERCENT * n // 100)
 
 
+@gives_memory_back
 def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Node and number of shingles of every text."""
     for batch in batches:
@@ -123,6 +124,7 @@ def _dealt_shingles(groups: int):
             yield {"group": int(number), "nodes": own.tobytes(), "tokens": _planes(steps),
                    "texts": _planes(place.astype(np.uint32)), "size": len(at)}
 
+    @gives_memory_back
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, np.ndarray]] = []
         seen: set[int] = set()
@@ -153,6 +155,7 @@ _DEALT = pa.schema([("group", pa.int32()), ("nodes", pa.binary()), ("shared", pa
 
 def _group_shared(node_groups: int):
     """How many of each node's shingles in one group other nodes have too, packed by groups of nodes."""
+    @gives_memory_back
     def counted(table: pa.Table) -> pa.Table:
         tokens, nodes, found, counts = [], [], [], []
         for part in table.select(["nodes", "shared", "tokens", "texts", "size"]).to_pylist():
@@ -190,6 +193,7 @@ def _group_shared(node_groups: int):
 _COUNTED = pa.schema([("nodes", pa.int32()), ("ids", pa.binary()), ("shared", pa.binary())])
 
 
+@gives_memory_back
 def _sums_by_node(table: pa.Table) -> pa.Table:
     """Shared shingles of each node over all groups of shingles."""
     ids = [np.frombuffer(x, np.int64) for x in table["ids"].to_pylist()]
@@ -213,6 +217,7 @@ def possible_nodes(documents: DataFrame, texts: DataFrame) -> DataFrame:
     return nodes.join(counts, "node").where(100 * F.col("shared") >= PERCENT * F.col("n")).drop("shared")
 
 
+@gives_memory_back
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The task's shingle counts in blocks of cells."""
     counts = np.zeros(COUNT_CELLS, np.uint32)
@@ -235,6 +240,7 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.Array]:
                        pa.large_binary())
 
 
+@gives_memory_back
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds up the counts of each block that arrives in this task."""
     total: dict[int, np.ndarray] = {}
@@ -276,6 +282,7 @@ def _prefixes(levels: np.ndarray, groups: int):
             at = order[ends[group]:ends[group + 1]]
             yield packed(int(group), False, (token[rows[at]], node[rows[at]], n[at], place[rows[at]]))
 
+    @gives_memory_back
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         seen: set[int] = set()
@@ -301,6 +308,7 @@ def _prefixes(levels: np.ndarray, groups: int):
     return prefixes
 
 
+@gives_memory_back
 def _matched(table: pa.Table) -> pa.Table:
     """The prefix entries of one group whose shingle is in the prefix of another text too."""
     parts, known = [], []
@@ -354,6 +362,7 @@ def _picked(documents: DataFrame, possible: DataFrame) -> DataFrame:
     size = max([len(bits) for _, bits in blocks], default=1)
     parts = documents.sparkSession.sparkContext.broadcast({block: bytes(bits) for block, bits in blocks})
 
+    @gives_memory_back
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = np.zeros(FILTER_BITS // 8 + 2 * size, np.uint8)
         for block, bits in parts.value.items():
@@ -368,6 +377,7 @@ def _picked(documents: DataFrame, possible: DataFrame) -> DataFrame:
         F.bitmap_bit_position(bit).alias("at")).mapInArrow(picked, "doc_id long, text binary")
 
 
+@gives_memory_back
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The compressed text of each node; rows whose id belongs to another text are left out."""
     packer = zstandard.ZstdCompressor(level=3)
@@ -437,6 +447,7 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
+@gives_memory_back
 def _linked(table: pa.Table) -> pa.Table:
     """Links among the texts of one block."""
     nodes = table["node"].to_numpy()

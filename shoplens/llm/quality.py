@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokens import SAME, WORD_BYTE, Texts, covered, mixed, pieces, windows
+from shoplens.llm.tokens import SAME, WORD_BYTE, Texts, covered, gives_memory_back, mixed, pieces, windows
 
 #: Largest share of a text's word characters inside n-grams that occur more than once.
 #: Longer repeats are rarer in ordinary prose, so less of them is allowed.  The short ones
@@ -108,6 +108,7 @@ def measured(column: pa.Array) -> dict[str, np.ndarray]:
     return out
 
 
+@gives_memory_back
 def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lengths = list(MOST_REPEATED)
     for batch in batches:
@@ -136,6 +137,7 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(_judged, SCHEMA)
 
 
+@gives_memory_back
 def _passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import saved
-from shoplens.llm.tokens import SAME, Texts, grams, pieces, windows
+from shoplens.llm.tokens import SAME, Texts, gives_memory_back, grams, pieces, windows
 
 WINDOW = 50
 #: Words whose hash can be a window's minimiser.
@@ -52,6 +52,7 @@ def minimisers(texts: Texts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.minimum(least[starts], least[starts + span - width])
 
 
+@gives_memory_back
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different minimisers of every text."""
     for batch in batches:
@@ -80,6 +81,7 @@ def _listed(owner: np.ndarray, keys: np.ndarray, lists: pa.Array) -> np.ndarray:
     return np.flatnonzero(listed)
 
 
+@gives_memory_back
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What the search for equal windows needs of every text.
 
@@ -159,6 +161,7 @@ def _later_windows(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch
         ["place", "digest", "start", "stop"]), rows.slice(first[-1], 1)
 
 
+@gives_memory_back
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Handles the pieces, which come sorted by minimiser, some whole groups at a time.
 
@@ -240,6 +243,7 @@ def removed_words(texts: Texts, spans: pa.Array) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+@gives_memory_back
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
@@ -268,6 +272,7 @@ def repeat_digests(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(_digests, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
+@gives_memory_back
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):

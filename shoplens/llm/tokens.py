@@ -8,7 +8,9 @@ once; no Python object is made for a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+import inspect
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -135,3 +137,27 @@ def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Ite
         stop = max(at + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
         yield batch.slice(at, stop - at)
         at = stop
+
+
+def gives_memory_back(task: Callable) -> Callable:
+    """``task``, a function of Arrow batches or of one table, that leaves no freed memory in its process.
+
+    Python workers wait for further tasks, often more of them than an executor has cores.
+    Without this, each would keep the most that any of its tasks has needed.
+    """
+    def give_back() -> None:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()  # also what numpy and Python have freed
+
+    @functools.wraps(task)
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        give_back()
+
+    @functools.wraps(task)
+    def over_table(table: pa.Table) -> pa.Table:
+        result = task(table)
+        give_back()
+        return result
+
+    return over_batches if inspect.isgeneratorfunction(task) else over_table
