@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import deque
 
 import pyarrow as pa
 import pytest
@@ -24,12 +25,13 @@ def texts(rows: int) -> pa.RecordBatch:
 @pytest.mark.parametrize("task", [quality._passed, jaccard._dealt_shingles(3)])
 def test_tasks_give_their_memory_back(task):
     batch = texts(6000)
-    for _ in task(iter([batch.slice(0, 10)])):
-        pass
+    deque(task(iter([batch.slice(0, 10)])), maxlen=0)
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
     before = resident_mb()
-    for _ in task(iter([batch])):
-        pass
-    del _
-    assert resident_mb() - before < 10
+    deque(task(iter([batch])), maxlen=0)  # no result is held while the task ends
+    after = resident_mb()
+    assert after - before < 10
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    assert after - resident_mb() < 0.5  # nothing was left to give back
